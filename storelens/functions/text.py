@@ -108,7 +108,7 @@ def java_string_hash(c) -> Column:
     """
     hexed = F.hex(F.encode(_col(c), "UTF-16BE"))
     units = F.transform(
-        F.sequence(F.lit(0), F.length(hexed) / 4 - 1).cast("array<int>"),
+        F.sequence(F.lit(0), (F.length(hexed) / 4 - 1).cast("int")),
         lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("long"),
     )
     folded = F.aggregate(

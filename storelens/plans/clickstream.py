@@ -354,7 +354,7 @@ def profile_updates(logs: DataFrame, every: int = 5, tz: str = BUSINESS_TZ) -> D
 def profile_documents(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """(_id, doc): one JSON document per user profile."""
     p = user_profiles(logs, tz)
-    doc = F.to_json(F.struct(*p.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"})
+    doc = F.to_json(F.struct(*p.columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"})
     return p.select(F.col("user_id").alias("_id"), doc.alias("doc"))
 
 
