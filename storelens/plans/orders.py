@@ -55,9 +55,16 @@ def _ranked_list(top: DataFrame, col: str, name: str) -> DataFrame:
     return top.groupBy("ds", "mark").agg(F.concat_ws(",", F.transform(ordered, lambda s: s[col])).alias(name))
 
 
-def gmv_dashboard_from_lines(sliced: DataFrame, n: int = TOP_N, step: int = STEP_MINUTES, tz: str = BUSINESS_TZ) -> DataFrame:
-    """Dashboard rows from sliced lines (ds, slice, id, product, amount)."""
+def gmv_dashboard_from_lines(
+    sliced: DataFrame, n: int = TOP_N, step: int = STEP_MINUTES, tz: str = BUSINESS_TZ, closed_until_us: int | None = None
+) -> DataFrame:
+    """Dashboard rows from sliced lines (ds, slice, id, product, amount).
+
+    ``closed_until_us`` keeps only windows ending at or before that instant
+    (epoch microseconds), the windows a stream may publish."""
     totals = cumulative_totals(sliced, "amount", step, tz)
+    if closed_until_us is not None:
+        totals = totals.where(F.unix_micros("window_end") <= F.lit(closed_until_us))
     orders = _ranked_list(cumulative_top(sliced, ["id", "product"], "amount", n, step, tz), "id", "top5_ids")
     products = _ranked_list(cumulative_top(sliced, ["product"], "amount", n, step, tz), "product", "top5_product_ids")
     joined = totals.join(orders, ["ds", "mark"], "left").join(products, ["ds", "mark"], "left")
