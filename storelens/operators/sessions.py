@@ -21,7 +21,7 @@ def session_paths(
     page_col: str = "log_type",
     separator: str = " -> ",
 ) -> DataFrame:
-    """(ds, user_id, log_id, path_sequence) for every event whose path holds
+    """(ds, user_id, log_id, event_time, path_sequence) for every event whose path holds
     at least two pages.  ``events`` needs user_id, ds, log_id, event_time and
     the page column; order is event_time, then log_id."""
     day = Window.partitionBy("user_id", "ds").orderBy("event_time", "log_id")
@@ -46,4 +46,4 @@ def session_paths(
         F.collect_list("page").over(by_run).alias("pages"),
     ).where(F.size("pages") >= 2)
     joined = marked.join(paths, ["user_id", "ds", "session", "run"])
-    return joined.select("ds", "user_id", "log_id", F.array_join("pages", separator).alias("path_sequence"))
+    return joined.select("ds", "user_id", "log_id", "event_time", F.array_join("pages", separator).alias("path_sequence"))

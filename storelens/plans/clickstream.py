@@ -208,7 +208,7 @@ def device_windows(logs: DataFrame, seconds: int = 30, tz: str = BUSINESS_TZ) ->
 def session_paths(logs: DataFrame, gap_seconds: int = 7200, max_pages: int = 15, tz: str = BUSINESS_TZ) -> DataFrame:
     """Page path so far on every event of each user's day, split by gaps."""
     events = business_page_events(logs, tz).where("for_paths")
-    return fold_session_paths(events, gap_seconds, max_pages)
+    return fold_session_paths(events, gap_seconds, max_pages).drop("event_time")
 
 
 def path_counts(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:

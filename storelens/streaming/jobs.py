@@ -175,7 +175,8 @@ def start_session_paths(
             newly = ready.where(F.unix_micros("event_time") > F.lit(low))
             keys = newly.select("user_id", "ds").distinct()
             paths = clickstream.fold_session_paths(ready.join(keys, ["user_id", "ds"], "left_semi"))
-            emitted = paths.join(newly.select("log_id", "user_id", "ds"), ["log_id", "user_id", "ds"], "left_semi")
+            # Events whose path became final in this batch: those the watermark passed just now.
+            emitted = paths.where(F.unix_micros("event_time") > F.lit(low)).drop("event_time")
             write_batch(emitted, f"{work_dir}/paths", batch_id)
             delta = emitted.groupBy("ds", "path_sequence").agg(F.count(F.lit(1)).alias("n"))
             base = counts.read(below=batch_id)
@@ -247,6 +248,7 @@ def start_profiles(
             clickstream.not_blank("user_id") & F.col("_event_time").isNotNull()
         )
         acc = history.accept(timed, "_event_time", batch_id)
+        write_batch(acc.late.drop("_event_time"), f"{work_dir}/late", batch_id)
         if acc.watermark is not None:
             low = acc.previous_watermark if acc.previous_watermark is not None else -(2**62)
             hist = history.rows(batch_id)
@@ -263,7 +265,15 @@ def start_profiles(
             ).where((F.unix_micros("event_time") > F.lit(low)) & (F.unix_micros("event_time") <= upto))
             fresh = updates.join(marks.select("user_id", "event_number"), ["user_id", "event_number"], "left_semi")
             write_batch(fresh, f"{work_dir}/updates", batch_id)
-            profiles.upsert(clickstream.user_profiles(mine, tz), batch_id)
+            # The stored profile is an order-free aggregate, so late rows set
+            # aside from the running updates still count in it.
+            late = read_batches(spark, f"{work_dir}/late")
+            late = late.where(F.col("batch_id") <= batch_id).drop("batch_id") if late is not None else None
+            refresh = newly_users.unionByName(acc.late.select("user_id")).distinct()
+            whole = ready.join(refresh, "user_id", "left_semi")
+            if late is not None:
+                whole = whole.unionByName(late.join(refresh, "user_id", "left_semi"))
+            profiles.upsert(clickstream.user_profiles(whole, tz), batch_id)
         b.unpersist()
 
     return _start(logs, "profiles", work_dir, handle, trigger)
