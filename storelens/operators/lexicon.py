@@ -40,17 +40,13 @@ def clean_lexicon(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cut(text: Column, n: int):
-    return lambda i: F.substring(text, i, n)
-
-
 def _pieces(text: Column, lengths: list[int]) -> Column:
-    parts = []
-    for n in lengths:
-        starts = F.sequence(F.lit(1), F.length(text) - n + 1)
-        parts.append(
-            F.when(F.length(text) >= n, F.transform(starts, _cut(text, n))).otherwise(F.array().cast("array<string>"))
-        )
+    """Distinct substrings of the given lengths (in characters).
+
+    A zero-width lookahead that captures ``n`` characters matches at every
+    position, so one regular-expression pass per length yields all
+    overlapping pieces in linear time."""
+    parts = [F.regexp_extract_all(text, F.lit("(?s)(?=(.{%d}))" % n), 1) for n in lengths]
     return F.array_distinct(F.flatten(F.array(*parts))) if parts else F.array().cast("array<string>")
 
 
@@ -75,7 +71,7 @@ def match_words(texts: DataFrame, lexicon_lines: DataFrame, key: str = "seq", te
     first_pass = F.array_min(F.transform("hits", lambda h: h["pass"]))
     chosen = F.array_sort(F.filter("hits", lambda h: h["pass"] == first_pass))
     found = hits.select(key, F.transform(chosen, lambda h: h["word"]).alias("found_words"), chosen[0]["tier"].alias("top"))
-    out = base.join(found, key, "left")
+    out = base.select(key).join(found, key, "left")
     level = F.when(F.col("top").isNull(), F.lit(CLEAN)).otherwise(F.element_at(F.array(*[F.lit(t) for t in TIERS]), F.col("top")))
     ban = F.lit(0)
     for t, d in BAN_DAYS.items():
