@@ -184,3 +184,7 @@ def order_info_typed(spark, tables_dir):
 
 def load_order_partition(spark, tables_dir, ds: str = EXPORT_PARTITION):
     return storage.load_order_partition(_t(spark, tables_dir).order_info, ds)
+
+
+def approx_product_uv(spark, tables_dir):
+    return products.approx_product_uv(_t(spark, tables_dir).app_logs)
