@@ -75,8 +75,14 @@ def parse_local_time(text, fmt: str = "MM/dd/yyyy HH:mm:ss", tz: str = BUSINESS_
     return F.when(t.rlike(pattern), made)
 
 
+# Epoch numbers beyond this magnitude cannot be instants in any rule; they
+# are treated as non-numeric so that scaling them cannot overflow.
+_MAX_EPOCH_NUMBER = 10**17
+
+
 def _number(text) -> Column:
-    return F.trim(_col(text)).try_cast("decimal(38,9)")
+    n = F.trim(_col(text)).try_cast("decimal(38,9)")
+    return F.when(F.abs(n) < F.lit(_MAX_EPOCH_NUMBER), n)
 
 
 def _micros_to_ts(micros: Column) -> Column:
