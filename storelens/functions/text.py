@@ -12,9 +12,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends of texts: blank, tab, newline, vertical
+# tab, form feed and carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c) -> Column:
