@@ -18,6 +18,7 @@ from storelens.functions.times import (
     local_hour,
     seconds_between,
 )
+from storelens.operators.ordered import chunked_running_sums
 from storelens.operators.sessions import session_paths as fold_session_paths
 
 # The six business pages, matched exactly (case-sensitive).
@@ -255,7 +256,7 @@ def classify_behavior(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
         "log_id",
         "user_id",
         "event_time",
-        ((F.col("log_type") == "search") | F.col("keywords").isNotNull()).alias("is_search"),
+        F.coalesce((F.col("log_type") == "search") | F.col("keywords").isNotNull(), F.lit(False)).alias("is_search"),
         F.col("order_id").isNotNull().alias("is_purchase"),
         F.coalesce(is_pageview, F.lit(False)).alias("is_pageview"),
         F.coalesce(is_product_view, F.lit(False)).alias("is_product_view"),
@@ -321,22 +322,29 @@ def user_profiles(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
 
 
 def profile_updates(logs: DataFrame, every: int = 5, tz: str = BUSINESS_TZ) -> DataFrame:
-    """Running profile at each user's 5th, 10th, ... event (event time, then log id)."""
+    """Running profile at each user's 5th, 10th, ... event (event time, then log id).
+
+    Running counts are computed per (user, hour) chunk on top of per-chunk
+    totals, so a user with a large share of all events is not folded by a
+    single task."""
     b = classify_behavior(logs, tz).withColumn("ds", local_date("event_time", tz))
-    order = Window.partitionBy("user_id").orderBy("event_time", "log_id")
-    run = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = (
-        b.withColumn("event_number", F.row_number().over(order).cast("long"))
-        .withColumn("new_day", (F.lag("ds").over(order).isNull() | (F.lag("ds").over(order) != F.col("ds"))).cast("int"))
-        .withColumn("login_days_count", F.sum("new_day").over(run).cast("int"))
-        .withColumn("purchase_count", F.sum(F.col("is_purchase").cast("long")).over(run))
-        .withColumn("search_count", F.sum(F.col("is_search").cast("long")).over(run))
-        .withColumn("browse_count", F.sum(F.col("is_browse").cast("long")).over(run))
-        .withColumn("last_login_time", F.max("event_time").over(run))
+    b = b.withColumn("_hour", F.floor(F.unix_micros("event_time") / 3_600_000_000))
+    # Every event of an hour chunk has the same local day (the zone offset is
+    # whole hours), so login days so far are counted per chunk.
+    chunks = b.select("user_id", "_hour", "ds").distinct()
+    by_chunk = Window.partitionBy("user_id").orderBy("_hour")
+    first_of_day = (F.lag("ds").over(by_chunk).isNull() | (F.lag("ds").over(by_chunk) != F.col("ds"))).cast("int")
+    days = chunks.withColumn("_first", first_of_day).select(
+        "user_id", "_hour", F.sum("_first").over(by_chunk.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("login_days_count")
     )
-    for p in DAY_PARTS:
-        df = df.withColumn(f"_n_{p}", F.sum((F.col("day_part") == p).cast("long")).over(run))
-    df = df.where(F.col("event_number") % every == 0)
+    values = {
+        "purchase_count": F.col("is_purchase").cast("long"),
+        "search_count": F.col("is_search").cast("long"),
+        "browse_count": F.col("is_browse").cast("long"),
+        **{f"_n_{p}": (F.col("day_part") == p).cast("long") for p in DAY_PARTS},
+    }
+    df = chunked_running_sums(b, "user_id", "_hour", ["event_time", "log_id"], values, "event_number")
+    df = df.where(F.col("event_number") % every == 0).join(days, ["user_id", "_hour"])
     tags = behavior_tags(F.col("purchase_count") > 0, F.col("search_count") > 0, F.col("browse_count") > 0, F.col("login_days_count"))
     return df.select(
         "user_id",
@@ -346,7 +354,7 @@ def profile_updates(logs: DataFrame, every: int = 5, tz: str = BUSINESS_TZ) -> D
         "search_count",
         "browse_count",
         _busiest_part([F.col(f"_n_{p}") for p in DAY_PARTS]).alias("login_time_period"),
-        "last_login_time",
+        F.col("event_time").alias("last_login_time"),
         tags.alias("behavior_tags"),
     )
 

@@ -157,3 +157,31 @@ def test_session_paths_cases(spark):
     many = [(base + i, ["home", "search"][i % 2]) for i in range(20)]
     longest = max(len(r["path_sequence"].split(" -> ")) for r in clickstream.session_paths(logs(many)).collect())
     assert longest == 15
+
+
+def test_profile_updates_against_plain_fold(spark):
+    import random
+
+    rnd = random.Random(3)
+    base = 1761494400
+    rows = []
+    for u in ("u1", "u2"):
+        t = base
+        for i in range(37 if u == "u1" else 12):
+            t += rnd.choice([5, 600, 3600, 20000])
+            rows.append((f"{u}-{i:03d}", u, str(t), rnd.choice(["search", "home", None]), rnd.choice(["click", "pageview", "product", "cart"]),
+                         rnd.choice([None, "p1"]), rnd.choice([None, None, "o1"]), None))
+    logs = spark.createDataFrame(rows, "log_id string, user_id string, ts string, log_type string, opa string, product_id string, order_id string, keywords string")
+    got = {(r["user_id"], r["event_number"]): r for r in clickstream.profile_updates(logs).collect()}
+    assert sorted(k[1] for k in got if k[0] == "u2") == [5, 10]
+    for u in ("u1", "u2"):
+        evs = sorted((int(r[2]), r[0], r) for r in rows if r[1] == u)
+        days, purchases, searches, browses = set(), 0, 0, 0
+        for n, (t, _, r) in enumerate(evs, 1):
+            days.add(dt.datetime.fromtimestamp(t, dt.timezone(dt.timedelta(hours=8))).date())
+            purchases += r[6] is not None
+            searches += r[3] == "search"
+            browses += r[4] == "pageview" or (r[4] == "product" and r[5] is not None)
+            if n % 5 == 0:
+                g = got[(u, n)]
+                assert (g["login_days_count"], g["purchase_count"], g["search_count"], g["browse_count"]) == (len(days), purchases, searches, browses)
