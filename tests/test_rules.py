@@ -185,3 +185,13 @@ def test_profile_updates_against_plain_fold(spark):
             if n % 5 == 0:
                 g = got[(u, n)]
                 assert (g["login_days_count"], g["purchase_count"], g["search_count"], g["browse_count"]) == (len(days), purchases, searches, browses)
+
+
+def test_throttle_keeps_gap_after_last_kept(spark):
+    from storelens.operators.ordered import throttle
+
+    secs = [100, 650, 700, 1250, 1300, 5000, 5100, 5601]
+    df = spark.createDataFrame([("u", f"l{s}", 1, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=s)) for s in secs],
+                               "user_id string, log_id string, seq long, log_time timestamp")
+    kept = sorted(r["log_id"] for r in throttle(df, "user_id", "log_time", ["log_id", "seq"], 600).collect())
+    assert kept == sorted(["l100", "l700", "l1300", "l5000", "l5601"])
