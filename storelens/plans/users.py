@@ -11,7 +11,7 @@ from storelens.functions.terms import search_terms
 from storelens.functions.text import clean_log_product_id, decade_label, gender_label, not_blank
 from storelens.functions.times import epoch_logs, epoch_strict, format_local, local_date
 from storelens.operators.joins import interval_join, join_dimension
-from storelens.operators.ordered import throttle
+from storelens.operators.ordered import chunked_running_sums, throttle
 from storelens.plans.comments import comment_moderation, member_dimension
 
 # Search terms that map to a product category, matched exactly.
@@ -291,7 +291,6 @@ def activity_snapshots(logs: DataFrame, changes: DataFrame, lexicon: DataFrame,
     )
     df = pairs.join(log_cols, "log_id", "left").join(verdicts, "seq", "left")
     order = ["log_time", "log_id", "seq"]
-    run = Window.partitionBy("user_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def first_seen(*cols: str) -> Column:
         w = Window.partitionBy("user_id", *cols).orderBy(*order)
@@ -304,12 +303,17 @@ def activity_snapshots(logs: DataFrame, changes: DataFrame, lexicon: DataFrame,
         .withColumn("_new_order", first_seen("comment_order_id"))
         .withColumn("_spend", F.when(F.col("_new_order") == 1, F.col("comment_total_amount")).otherwise(F.lit(0)))
     )
-    total = F.sum("_spend").over(run).cast("double")
+    # Running totals per (user, hour) chunk on top of chunk totals, so one
+    # busy account does not put all of its rows through a single window.
+    df = df.withColumn("_hour", F.floor(F.unix_micros("log_time") / 3_600_000_000))
+    values = {"login_count": "_new_login", "device_count": "_new_device", "product_count": "_new_product", "_spent": "_spend"}
+    df = chunked_running_sums(df, "user_id", "_hour", order, values, "_n")
+    total = F.col("_spent").cast("double")
     return df.select(
         "user_id", "log_id", "seq", "log_time", "comment_time",
-        F.sum("_new_login").over(run).alias("login_count"),
-        F.sum("_new_device").over(run).alias("device_count"),
-        F.sum("_new_product").over(run).alias("product_count"),
+        "login_count",
+        "device_count",
+        "product_count",
         "comment_order_id", "comment_text", "comment_ds", "comment_sensitive_level", "comment_trigger_keyword",
         "comment_total_amount",
         total.alias("total_consumption_amount"),
