@@ -3,9 +3,16 @@ so far on every event.
 
 Within a session, repeated consecutive pages collapse into one *run*; the
 path after an event is the pages of the last ``max_pages`` runs up to the
-event's run.  The fold therefore becomes window arithmetic: a running count
-of gap breaks gives the session, a running count of page changes gives the
-run, and a bounded frame over runs gives the path.
+event's run.  The fold becomes distributed steps that never put a whole
+user-day through one task:
+
+1. previous-event values come from a window per (user, day, hour chunk),
+   with each chunk's first row reading the last event of the chunk before;
+2. session and run numbers are running counts of gap breaks and page
+   changes, computed per chunk on top of chunk totals;
+3. each run's path is gathered by joining runs to the runs at most
+   ``max_pages - 1`` before them in the same session, on a bucket of run
+   numbers (each run probes its own and the previous bucket).
 """
 
 from __future__ import annotations
@@ -13,6 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.ordered import chunked_running_sums
+
+_HOUR_MICROS = 3_600_000_000
+
 
 def session_paths(
     events: DataFrame,
@@ -21,29 +32,48 @@ def session_paths(
     page_col: str = "log_type",
     separator: str = " -> ",
 ) -> DataFrame:
-    """(ds, user_id, log_id, event_time, path_sequence) for every event whose path holds
-    at least two pages.  ``events`` needs user_id, ds, log_id, event_time and
-    the page column; order is event_time, then log_id."""
-    day = Window.partitionBy("user_id", "ds").orderBy("event_time", "log_id")
-    upto = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_time = F.lag("event_time").over(day)
+    """(ds, user_id, log_id, event_time, path_sequence) for every event whose
+    path holds at least two pages.  ``events`` needs user_id, ds, log_id,
+    event_time and the page column; order is event_time, then log_id."""
+    day = ["user_id", "ds"]
+    ev = events.select(*day, "log_id", "event_time", F.col(page_col).alias("page")).withColumn(
+        "_chunk", F.floor(F.unix_micros("event_time") / _HOUR_MICROS)
+    )
+    # 1. The previous event of each row: inside its chunk, or the chunk's predecessor.
+    last = ev.groupBy(*day, "_chunk").agg(
+        F.max_by(F.struct("event_time", "page"), F.struct("event_time", "log_id")).alias("_last")
+    )
+    by_chunk = Window.partitionBy(*day).orderBy("_chunk")
+    carry = last.select(*day, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
+    inside = Window.partitionBy(*day, "_chunk").orderBy("event_time", "log_id")
+    ev = ev.join(carry, [*day, "_chunk"])
+    prev_time = F.coalesce(F.lag("event_time").over(inside), F.col("_carry.event_time"))
+    prev_page = F.when(F.lag("event_time").over(inside).isNotNull(), F.lag("page").over(inside)).otherwise(F.col("_carry.page"))
     gap = F.unix_micros("event_time") - F.unix_micros(prev_time)
-    breaks = prev_time.isNull() | (gap > gap_seconds * 1_000_000)
-    marked = (
-        events.select("user_id", "ds", "log_id", "event_time", F.col(page_col).alias("page"))
-        .withColumn("_break", breaks.cast("int"))
-        .withColumn("_change", (breaks | (F.col("page") != F.lag("page").over(day))).cast("int"))
-        .withColumn("session", F.sum("_break").over(upto))
-        .withColumn("run", F.sum("_change").over(upto))
+    ev = ev.withColumn("_prev_time", prev_time).withColumn("_prev_page", prev_page)
+    brk = F.col("_prev_time").isNull() | (gap > gap_seconds * 1_000_000)
+    ev = ev.withColumn("_break", brk.cast("long")).withColumn(
+        "_change", (brk | ~F.col("page").eqNullSafe(F.col("_prev_page"))).cast("long")
+    ).drop("_carry", "_prev_time", "_prev_page")
+    # 2. Session and run numbers within the day.
+    # Repeated deliveries tie on (event_time, log_id); the copy that starts a
+    # run sorts first so every copy lands in the same run.
+    order = [F.col("event_time"), F.col("log_id"), F.col("_change").desc()]
+    numbered = chunked_running_sums(ev, day, "_chunk", order, {"session": "_break", "run": "_change"}, "_n")
+    # 3. Pages of the last runs of the same session, gathered by bucketed join.
+    runs = numbered.where(F.col("_change") == 1).select(*day, "session", "run", "page").dropDuplicates([*day, "run"])
+    width = max_pages
+    targets = runs.select(*day, "session", F.col("run").alias("t_run"), F.floor(F.col("run") / width).alias("_b"))
+    sources = runs.select(
+        *day, "session", F.col("run").alias("s_run"), F.col("page").alias("s_page"),
+        F.explode(F.array(F.floor(F.col("run") / width), F.floor(F.col("run") / width) + 1)).alias("_b"),
+    )
+    pairs = targets.join(sources, [*day, "session", "_b"]).where(
+        (F.col("s_run") <= F.col("t_run")) & (F.col("s_run") > F.col("t_run") - width)
     )
-    runs = marked.where(F.col("_change") == 1).select("user_id", "ds", "session", "run", "page")
-    by_run = Window.partitionBy("user_id", "ds", "session").orderBy("run").rowsBetween(-(max_pages - 1), Window.currentRow)
-    paths = runs.select(
-        "user_id",
-        "ds",
-        "session",
-        "run",
-        F.collect_list("page").over(by_run).alias("pages"),
-    ).where(F.size("pages") >= 2)
-    joined = marked.join(paths, ["user_id", "ds", "session", "run"])
-    return joined.select("ds", "user_id", "log_id", "event_time", F.array_join("pages", separator).alias("path_sequence"))
+    paths = pairs.groupBy(*day, "session", F.col("t_run").alias("run")).agg(
+        F.array_sort(F.collect_list(F.struct("s_run", "s_page"))).alias("_p")
+    ).where(F.size("_p") >= 2)
+    paths = paths.select(*day, "session", "run", F.array_join(F.transform("_p", lambda x: x["s_page"]), separator).alias("path_sequence"))
+    out = numbered.join(paths, [*day, "session", "run"])
+    return out.select("ds", "user_id", "log_id", "event_time", "path_sequence")

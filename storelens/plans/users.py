@@ -279,7 +279,9 @@ def throttle_joined_activity(logs: DataFrame, changes: DataFrame, lexicon: DataF
 def activity_snapshots(logs: DataFrame, changes: DataFrame, lexicon: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """For every joined (log, comment) pair in user order, the user's running
     logins, devices, products and spend up to that pair, beside the comment."""
-    pairs = join_logs_comments(logs, changes, lexicon)
+    # One snapshot per distinct pair: repeated log deliveries would otherwise
+    # tie in the user's order.
+    pairs = join_logs_comments(logs, changes, lexicon).dropDuplicates(["user_id", "log_id", "seq", "log_time"])
     log_cols = logs.select(
         "log_id", F.col("device.brand").alias("brand"), F.col("device.device").alias("model"),
         clean_log_product_id("product_id").alias("pid"),
