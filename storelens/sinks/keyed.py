@@ -1,13 +1,18 @@
 """Idempotent keyed tables on plain Parquet.
 
 Plain Parquet tables cannot be merged in place, so a keyed table is a
-folder of versions ``v=<n>``: an upsert reads the latest committed version
-below ``n``, replaces rows whose keys appear in the updates, and writes the
-result as version ``n``.  Writing version ``n`` again (a replayed
-micro-batch or a rerun) produces the same rows, so upserts are idempotent;
-readers see only committed versions because uncommitted task output stays
-in hidden temporary folders.  A version is never overwritten while it is
-being read, since every write goes to a new folder.
+folder of versions: an upsert for batch ``n`` reads the latest committed
+version below ``n``, replaces rows whose keys appear in the updates, and
+writes the result as version ``n``.  Writing version ``n`` again (a
+replayed micro-batch or a rerun) produces the same rows, so upserts are
+idempotent; readers see only committed versions because uncommitted task
+output stays in hidden temporary folders, and nothing is overwritten while
+it is read, since every write goes to a new folder.
+
+With ``partition_col`` (for example the day), versions are kept per
+partition value: ``part=<value>/v=<n>``.  An upsert rewrites only the
+partitions its updates touch, so the cost of a micro-batch follows the
+days it changes rather than the size of the table.
 """
 
 from __future__ import annotations
@@ -18,41 +23,68 @@ from pyspark.sql import functions as F
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_col: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.partition_col = partition_col
 
-    def _all(self) -> DataFrame | None:
+    # -- listing -------------------------------------------------------------
+    def _load(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.option("basePath", path).parquet(path)
         except AnalysisException:
             return None
 
-    def _latest_version(self, below: int | None = None) -> int | None:
-        df = self._all()
+    def _versions(self, root: str, below: int | None) -> int | None:
+        df = self._load(root)
         if df is None:
             return None
         if below is not None:
             df = df.where(F.col("v") < below)
-        row = df.agg(F.max("v").alias("m")).collect()[0]
-        return row["m"]
+        return df.agg(F.max("v").alias("m")).collect()[0]["m"]
 
+    # -- reading -------------------------------------------------------------
     def read(self, below: int | None = None) -> DataFrame | None:
         """Rows of the latest committed version (below ``below`` if given)."""
-        v = self._latest_version(below)
-        if v is None:
+        if self.partition_col is None:
+            v = self._versions(self.path, below)
+            return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
+        listing = self._load(self.path)
+        if listing is None:
+            return None
+        if below is not None:
+            listing = listing.where(F.col("v") < below)
+        latest = listing.groupBy("part").agg(F.max("v").alias("v")).collect()
+        if not latest:
             return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        paths = [f"{self.path}/part={r['part']}/v={r['v']}" for r in latest]
+        return self.spark.read.parquet(*paths)
 
+    def _read_partition(self, value: str, below: int) -> DataFrame | None:
+        root = f"{self.path}/part={value}"
+        v = self._versions(root, below)
+        return None if v is None else self.spark.read.parquet(f"{root}/v={v}")
+
+    # -- writing -------------------------------------------------------------
     def upsert(self, updates: DataFrame, version: int) -> None:
         """Replace rows by key with ``updates`` and publish as ``version``."""
-        base = self.read(below=version)
-        if base is None:
-            merged = updates
-        else:
-            merged = base.join(updates.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        if self.partition_col is None:
+            base = self.read(below=version)
+            merged = updates if base is None else self._merge(base, updates)
+            merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+            return
+        part = F.col(self.partition_col).cast("string")
+        # The touched partition values: a handful of days per micro-batch.
+        values = [r[0] for r in updates.select(part).distinct().collect()]
+        for value in values:
+            mine = updates.where(part.eqNullSafe(F.lit(value)))
+            base = self._read_partition(value, version)
+            merged = mine if base is None else self._merge(base, mine)
+            merged.write.mode("overwrite").parquet(f"{self.path}/part={value}/v={version}")
+
+    def _merge(self, base: DataFrame, updates: DataFrame) -> DataFrame:
+        return base.join(updates.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(updates)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -56,7 +56,7 @@ def start_gmv_dashboard(
     once the watermark passes their end (upserted by ds and bounds)."""
     spark = feed.sparkSession
     history = EventHistory(spark, f"{work_dir}/history", lateness_seconds)
-    table = KeyedTable(spark, f"{work_dir}/dashboard", ["ds", "window_start", "window_end"])
+    table = KeyedTable(spark, f"{work_dir}/dashboard", ["ds", "window_start", "window_end"], partition_col="ds")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -86,7 +86,7 @@ def start_gmv_dashboard(
 
 
 def gmv_dashboard_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/dashboard", ["ds", "window_start", "window_end"]).read()
+    return KeyedTable(spark, f"{work_dir}/dashboard", ["ds", "window_start", "window_end"], partition_col="ds").read()
 
 
 # -------------------------------------------------------- regional drill-down
@@ -98,7 +98,7 @@ def start_region_drilldown(
     micro-batch upserts only the keys it changed."""
     located = geo.domestic(geo.geolocate(geo._timed(logs.select("ts", "gis"), tz), ranges))
     counts = located.groupBy("ds", "province", "city", "isp").agg(F.count(F.lit(1)).alias("visit_count"))
-    table = KeyedTable(logs.sparkSession, f"{work_dir}/totals", ["ds", "province", "city", "isp"])
+    table = KeyedTable(logs.sparkSession, f"{work_dir}/totals", ["ds", "province", "city", "isp"], partition_col="ds")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
@@ -109,7 +109,7 @@ def start_region_drilldown(
 
 
 def region_drilldown_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/totals", ["ds", "province", "city", "isp"]).read()
+    return KeyedTable(spark, f"{work_dir}/totals", ["ds", "province", "city", "isp"], partition_col="ds").read()
 
 
 # ---------------------------------------------------------------- page views
@@ -130,7 +130,7 @@ def start_page_views(
     w = F.window("event_time", "1 day", startTime=_day_start_offset(tz))
     counts = events.groupBy(w.alias("w"), "log_type").agg(F.count(F.lit(1)).alias("pv"))
     out = counts.select(F.to_date(F.col("w.end")).alias("_end"), F.col("w.start").alias("start"), F.col("log_type").alias("page_name"), "pv")
-    table = KeyedTable(logs.sparkSession, f"{work_dir}/page_views", ["ds", "page_name"])
+    table = KeyedTable(logs.sparkSession, f"{work_dir}/page_views", ["ds", "page_name"], partition_col="ds")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         from storelens.functions.times import local_date
@@ -144,7 +144,7 @@ def start_page_views(
 
 
 def page_views_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/page_views", ["ds", "page_name"]).read()
+    return KeyedTable(spark, f"{work_dir}/page_views", ["ds", "page_name"], partition_col="ds").read()
 
 
 # ------------------------------------------------------------- session paths
@@ -160,7 +160,7 @@ def start_session_paths(
     ranking changes."""
     spark = logs.sparkSession
     history = EventHistory(spark, f"{work_dir}/history", lateness_seconds)
-    counts = KeyedTable(spark, f"{work_dir}/path_counts", ["ds", "path_sequence"])
+    counts = KeyedTable(spark, f"{work_dir}/path_counts", ["ds", "path_sequence"], partition_col="ds")
 
     def events_of(df: DataFrame) -> DataFrame:
         return clickstream.business_page_events(df, tz).where("for_paths")
@@ -210,7 +210,7 @@ def _log_top_change(spark, counts: KeyedTable, work_dir: str, batch_id: int) ->
 
 
 def path_counts_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/path_counts", ["ds", "path_sequence"]).read()
+    return KeyedTable(spark, f"{work_dir}/path_counts", ["ds", "path_sequence"], partition_col="ds").read()
 
 
 def emitted_paths(spark, work_dir: str) -> DataFrame | None:
@@ -307,7 +307,7 @@ def start_label_updates(
     tagged = logs.select(F.lit("log").alias("kind"), F.to_json(F.struct(*LOG_COLUMNS)).alias("row")).unionByName(
         changes.select(F.lit("change").alias("kind"), F.to_json(F.struct(*CHANGE_COLUMNS)).alias("row"))
     )
-    labels = KeyedTable(spark, f"{work_dir}/labels", ["user_id", "ds"])
+    labels = KeyedTable(spark, f"{work_dir}/labels", ["user_id", "ds"], partition_col="ds")
     log_hist, change_hist = f"{work_dir}/logs", f"{work_dir}/changes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -336,4 +336,4 @@ def start_label_updates(
 
 
 def labels_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/labels", ["user_id", "ds"]).read()
+    return KeyedTable(spark, f"{work_dir}/labels", ["user_id", "ds"], partition_col="ds").read()

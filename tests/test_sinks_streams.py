@@ -54,3 +54,17 @@ def test_gmv_stream_equals_batch_and_survives_restart(spark):
     batch = order_plans.gmv_dashboard(feed.where(F.col("feed_offset") < 300))
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, batch.collect()))
     assert spark.read.parquet(work + "/job/quarantine").count() == 1
+
+
+def test_partitioned_upsert_rewrites_touched_days_only(spark):
+    root = tempfile.mkdtemp(prefix="keyed-part-") + "/t"
+    t = KeyedTable(spark, root, ["ds", "k"], partition_col="ds")
+    schema = "ds date, k int, v string"
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    t.upsert(spark.createDataFrame([(d1, 1, "a"), (d2, 1, "b")], schema), 0)
+    t.upsert(spark.createDataFrame([(d2, 1, "c"), (d2, 2, "d")], schema), 1)
+    t.upsert(spark.createDataFrame([(d2, 1, "c"), (d2, 2, "d")], schema), 1)
+    assert sorted(map(tuple, t.read().collect())) == [(d1, 1, "a"), (d2, 1, "c"), (d2, 2, "d")]
+    # the first day was written once, by version 0 only
+    versions = spark.read.option("basePath", root).parquet(root).select("part", "v").distinct().collect()
+    assert sorted((str(r["part"]), r["v"]) for r in versions) == [("2026-03-01", 0), ("2026-03-02", 0), ("2026-03-02", 1)]
