@@ -9,10 +9,11 @@ idempotent; readers see only committed versions because uncommitted task
 output stays in hidden temporary folders, and nothing is overwritten while
 it is read, since every write goes to a new folder.
 
-With ``partition_col`` (for example the day), versions are kept per
-partition value: ``part=<value>/v=<n>``.  An upsert rewrites only the
-partitions its updates touch, so the cost of a micro-batch follows the
-days it changes rather than the size of the table.
+With ``partition_col`` (for example the day), version ``n`` holds only the
+partition values its updates touched (``v=<n>/part=<value>``), and readers
+take each value's latest version.  An upsert therefore rewrites only the
+days it changes, so the cost of a micro-batch follows those days rather
+than the size of the table.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_col: str | None = None):
         self.spark = spark
@@ -29,59 +33,51 @@ class KeyedTable:
         self.keys = list(keys)
         self.partition_col = partition_col
 
-    # -- listing -------------------------------------------------------------
-    def _load(self, path: str) -> DataFrame | None:
+    def _listing(self) -> DataFrame | None:
         try:
-            return self.spark.read.option("basePath", path).parquet(path)
+            return self.spark.read.option("basePath", self.path).parquet(self.path)
         except AnalysisException:
             return None
 
-    def _versions(self, root: str, below: int | None) -> int | None:
-        df = self._load(root)
-        if df is None:
-            return None
-        if below is not None:
-            df = df.where(F.col("v") < below)
-        return df.agg(F.max("v").alias("m")).collect()[0]["m"]
-
-    # -- reading -------------------------------------------------------------
-    def read(self, below: int | None = None) -> DataFrame | None:
-        """Rows of the latest committed version (below ``below`` if given)."""
-        if self.partition_col is None:
-            v = self._versions(self.path, below)
-            return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
-        listing = self._load(self.path)
+    def _latest(self, below: int | None, parts: set[str] | None = None) -> list[str]:
+        """Folders holding the latest committed rows (per partition value)."""
+        listing = self._listing()
         if listing is None:
-            return None
+            return []
         if below is not None:
             listing = listing.where(F.col("v") < below)
-        latest = listing.groupBy("part").agg(F.max("v").alias("v")).collect()
-        if not latest:
-            return None
-        paths = [f"{self.path}/part={r['part']}/v={r['v']}" for r in latest]
-        return self.spark.read.parquet(*paths)
+        if self.partition_col is None:
+            v = listing.agg(F.max("v").alias("m")).collect()[0]["m"]
+            return [] if v is None else [f"{self.path}/v={v}"]
+        # One row per (partition value, version): days times versions, small.
+        pairs = listing.select(F.col("part").cast("string").alias("part"), "v").distinct().collect()
+        best: dict[str | None, int] = {}
+        for r in pairs:
+            if parts is None or r["part"] in parts:
+                best[r["part"]] = max(best.get(r["part"], -1), r["v"])
+        return [f"{self.path}/v={v}/part={_NULL_PART if p is None else p}" for p, v in best.items()]
 
-    def _read_partition(self, value: str, below: int) -> DataFrame | None:
-        root = f"{self.path}/part={value}"
-        v = self._versions(root, below)
-        return None if v is None else self.spark.read.parquet(f"{root}/v={v}")
+    def read(self, below: int | None = None) -> DataFrame | None:
+        """Rows of the latest committed version (below ``below`` if given)."""
+        paths = self._latest(below)
+        return self.spark.read.parquet(*paths) if paths else None
 
-    # -- writing -------------------------------------------------------------
     def upsert(self, updates: DataFrame, version: int) -> None:
-        """Replace rows by key with ``updates`` and publish as ``version``."""
+        """Replace rows by key with ``updates`` and publish as ``version``.
+
+        With a partition column only the partitions the updates touch are
+        read and written, in one job: version ``n`` holds just those days."""
         if self.partition_col is None:
             base = self.read(below=version)
             merged = updates if base is None else self._merge(base, updates)
             merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
             return
-        part = F.col(self.partition_col).cast("string")
-        # The touched partition values: a handful of days per micro-batch.
-        values = [r[0] for r in updates.select(part).distinct().collect()]
-        for value in values:
-            mine = updates.where(part.eqNullSafe(F.lit(value)))
-            base = self._read_partition(value, version)
-            merged = mine if base is None else self._merge(base, mine)
-            merged.write.mode("overwrite").parquet(f"{self.path}/part={value}/v={version}")
+        touched = {r[0] for r in updates.select(F.col(self.partition_col).cast("string")).distinct().collect()}
+        paths = self._latest(version, touched)
+        base = self.spark.read.parquet(*paths) if paths else None
+        merged = updates if base is None else self._merge(base, updates)
+        merged = merged.withColumn("part", F.col(self.partition_col).cast("string"))
+        merged.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/v={version}")
 
     def _merge(self, base: DataFrame, updates: DataFrame) -> DataFrame:
         return base.join(updates.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(updates)

@@ -68,3 +68,4 @@ def test_partitioned_upsert_rewrites_touched_days_only(spark):
     # the first day was written once, by version 0 only
     versions = spark.read.option("basePath", root).parquet(root).select("part", "v").distinct().collect()
     assert sorted((str(r["part"]), r["v"]) for r in versions) == [("2026-03-01", 0), ("2026-03-02", 0), ("2026-03-02", 1)]
+    assert sorted(map(tuple, t.read(below=1).collect())) == [(d1, 1, "a"), (d2, 1, "b")]
