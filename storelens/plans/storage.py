@@ -94,3 +94,30 @@ EXPORT_COLUMNS = ["id", "order_status", "user_id", "final_total_amount", "create
 def load_order_partition(order_info: DataFrame, ds: str) -> DataFrame:
     """Rows of one load-day partition, repeated loads kept."""
     return order_info.where(F.col("ds") == ds).select(*EXPORT_COLUMNS)
+
+
+def export_order_partition(spark, order_info: DataFrame, table_path: str, export_path: str, ds: str) -> DataFrame:
+    """Store the order table partitioned by load day, scan one partition
+    (pruned at planning time) and write it as a pipe-separated export;
+    returns the export read back with the same format."""
+    from pyspark.sql import types as T
+
+    from storelens.sinks.files import read_delimited, read_partition, write_delimited, write_partitioned_table
+
+    write_partitioned_table(order_info, table_path, "ds")
+    part = read_partition(spark, table_path, "ds", ds, order_info.schema).select(*EXPORT_COLUMNS)
+    write_delimited(part, export_path)
+    schema = T.StructType([part.schema[c] for c in EXPORT_COLUMNS])
+    return read_delimited(spark, export_path, schema)
+
+
+def rebuild_typed_orders(spark, order_info: DataFrame, table_root: str, version: int, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Publish the typed order table as a new version partitioned by day.
+
+    Earlier versions stay in place as the backup of the table being
+    replaced; rows whose create time does not parse go to the version's
+    quarantine folder.  Rerunning a version rewrites the same folders."""
+    typed = order_info_typed(order_info, tz)
+    typed.write.mode("overwrite").partitionBy("ds").parquet(f"{table_root}/version={version}/table")
+    order_info_rejects(order_info, tz).write.mode("overwrite").parquet(f"{table_root}/version={version}/quarantine")
+    return spark.read.parquet(f"{table_root}/version={version}/table")
