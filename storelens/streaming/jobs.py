@@ -337,3 +337,74 @@ def start_label_updates(
 
 def labels_table(spark, work_dir: str) -> DataFrame | None:
     return KeyedTable(spark, f"{work_dir}/labels", ["user_id", "ds"], partition_col="ds").read()
+
+
+# ------------------------------------------------------- arrival-time windows
+
+def _append_windows(counts: DataFrame, name: str, work_dir: str, handler, trigger: dict | None) -> StreamingQuery:
+    q = counts.writeStream.queryName(name).outputMode("append").option("checkpointLocation", f"{work_dir}/checkpoint")
+    return q.foreachBatch(handler).trigger(**(trigger or CATCH_UP)).start()
+
+
+def start_keyword_windows(
+    logs: DataFrame, work_dir: str, minutes: int = 5, delay_seconds: int = 60, tz: str = BUSINESS_TZ, trigger: dict | None = None
+) -> StreamingQuery:
+    """Search-term counts per tumbling arrival-time window, appended with
+    their bounds once the arrival watermark closes the window."""
+    rows = clickstream._search_term_rows(logs.withWatermark("arrival_time", f"{delay_seconds} seconds"))
+    rows = rows.withColumn("t", clickstream.epoch_integer("ts")).where(F.col("t").isNotNull())
+    counts = rows.groupBy(F.window("arrival_time", f"{minutes} minutes").alias("w"), clickstream.local_date("t", tz).alias("ds"), "keyword").agg(
+        F.count(F.lit(1)).alias("search_count")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ds", "keyword", "search_count")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{work_dir}/windows", batch_id)
+
+    return _append_windows(counts, "keyword_windows", work_dir, handle, trigger)
+
+
+def start_trending_keywords(
+    logs: DataFrame, work_dir: str, minutes: int = 2, n: int = 10, delay_seconds: int = 60, trigger: dict | None = None
+) -> StreamingQuery:
+    """Top terms of every closed arrival-time window: windows are counted in
+    the stream and ranked when they are emitted (each exactly once)."""
+    rows = clickstream._search_term_rows(logs.withWatermark("arrival_time", f"{delay_seconds} seconds"))
+    counts = rows.groupBy(F.window("arrival_time", f"{minutes} minutes").alias("w"), "keyword").agg(
+        F.count(F.lit(1)).alias("search_count")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "keyword", "search_count")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ranked = clickstream._top(batch, ["window_start"], n, [F.col("search_count").desc(), F.col("keyword").asc()])
+        write_batch(ranked.select("window_start", "window_end", "rank", "keyword", "search_count"), f"{work_dir}/ranks", batch_id)
+
+    return _append_windows(counts, "trending_keywords", work_dir, handle, trigger)
+
+
+def start_device_windows(
+    logs: DataFrame, work_dir: str, seconds: int = 30, delay_seconds: int = 60, tz: str = BUSINESS_TZ, trigger: dict | None = None
+) -> StreamingQuery:
+    """Device counts at the three levels per arrival-time window.  Streams
+    take no grouping sets, so each micro-batch's closed windows are expanded
+    to the three levels when they are emitted."""
+    rows = clickstream._device_rows(logs.withWatermark("arrival_time", f"{delay_seconds} seconds"))
+    rows = rows.withColumn("t", clickstream.epoch_logs("ts")).where(F.col("t").isNotNull()).withColumn("ds", clickstream.local_date("t", tz))
+    counts = rows.groupBy(F.window("arrival_time", f"{seconds} seconds").alias("w"), "ds", "os_type", "brand", "version").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ds", "os_type", "brand", "version", "n")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keys = ["window_start", "window_end", "ds"]
+        levels = batch.groupingSets(
+            [[*keys, "os_type"], [*keys, "os_type", "brand"], [*keys, "os_type", "brand", "version"]], *keys, "os_type", "brand", "version"
+        ).agg(F.sum("n").alias("device_count"), (F.grouping("brand") * 2 + F.grouping("version")).alias("gid"))
+        out = levels.select(
+            *keys,
+            F.when(F.col("gid") == 3, "os").when(F.col("gid") == 1, "brand").otherwise("version").alias("stats_type"),
+            "os_type",
+            F.when(F.col("gid") == 3, F.lit("all")).otherwise(F.col("brand")).alias("brand"),
+            F.when(F.col("gid") >= 1, F.lit("all")).otherwise(F.col("version")).alias("version"),
+            "device_count",
+        )
+        write_batch(out, f"{work_dir}/devices", batch_id)
+
+    return _append_windows(counts, "device_windows", work_dir, handle, trigger)

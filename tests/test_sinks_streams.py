@@ -69,3 +69,39 @@ def test_partitioned_upsert_rewrites_touched_days_only(spark):
     versions = spark.read.option("basePath", root).parquet(root).select("part", "v").distinct().collect()
     assert sorted((str(r["part"]), r["v"]) for r in versions) == [("2026-03-01", 0), ("2026-03-02", 0), ("2026-03-02", 1)]
     assert sorted(map(tuple, t.read(below=1).collect())) == [(d1, 1, "a"), (d2, 1, "b")]
+
+
+def test_arrival_window_streams_equal_batch(spark, sf001):
+    from storelens.plans import clickstream
+    from storelens.sources.tables import read_table
+
+    logs = read_table(spark, sf001, "click_logs")
+    work = tempfile.mkdtemp(prefix="windows-")
+    src = work + "/source"
+    logs.coalesce(1).write.parquet(src)
+    time.sleep(1.1)
+    # a row arriving far later closes every window of the table
+    # Filters not on the arrival time run before the watermark, so the closing
+    # row passes them: a search with no terms and a full device, far in the future.
+    closing = logs.limit(1).select(
+        F.lit("closing").alias("log_id"), F.lit("u").alias("user_id"), F.lit("1956528000").alias("ts"),
+        F.lit("search").alias("log_type"), F.lit("search").alias("opa"), F.lit(None).cast("string").alias("product_id"),
+        F.lit(None).cast("string").alias("order_id"), F.lit("[]").alias("keywords"), F.lit(None).cast("string").alias("user_comment"),
+        F.struct(F.lit("ios").alias("plat"), F.lit("1").alias("platv"), F.lit("x").alias("brand"), F.lit("d").alias("device")).alias("device"),
+        F.lit(None).cast(logs.schema["network"].dataType).alias("network"), F.lit(None).cast(logs.schema["gis"].dataType).alias("gis"),
+        F.lit(dt.datetime(2032, 1, 1)).alias("arrival_time"),
+    )
+    # written twice: the second file's batch applies the watermark the first one set
+    for _ in range(2):
+        closing.coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)
+    for start, folder, batch in (
+        (streams.start_keyword_windows, "windows", clickstream.keyword_windows(logs)),
+        (streams.start_trending_keywords, "ranks", clickstream.trending_keywords(logs)),
+        (streams.start_device_windows, "devices", clickstream.device_windows(logs)),
+    ):
+        job = f"{work}/{folder}-job"
+        q = start(spark.readStream.schema(logs.schema).option("maxFilesPerTrigger", 1).parquet(src), job)
+        q.awaitTermination()
+        got = spark.read.parquet(f"{job}/{folder}").drop("batch_id")
+        assert sorted(map(tuple, got.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect())), folder
