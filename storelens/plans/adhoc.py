@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens import BUSINESS_TZ
-from storelens.sources.warehouse import actions_once, lines_once, orders_once, parse_app_logs
+from storelens.sources.warehouse import lines_once, orders_once, parse_app_logs
 
 AS_OF = "2026-04-14"
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens import BUSINESS_TZ
-from storelens.functions.terms import keyword_array_terms, search_terms
+from storelens.functions.terms import keyword_array_terms
 from storelens.functions.text import clean_log_product_id, device_brand, device_version, is_blank, not_blank, os_type
 from storelens.functions.times import (
     epoch_floor,
