@@ -53,3 +53,28 @@ def test_bulk_documents_one_per_id(spark):
     docs = spark.createDataFrame([("u1", '{"a":1}'), ("u2", '{"a":2}')], "_id string, doc string")
     lines = [r["value"].split("\n") for r in bulk_documents(docs).collect()]
     assert sorted(l[0] for l in lines) == ['{"index":{"_id":"u1"}}', '{"index":{"_id":"u2"}}']
+
+
+def test_click_log_json_round_trip(spark, sf001):
+    from storelens.sources.logs import CLICK_LOG_SCHEMA, parse_click_logs, unreadable_click_logs
+
+    logs = read_table(spark, sf001, "click_logs")
+    fields = [f.name for f in CLICK_LOG_SCHEMA.fields if f.name != "_corrupt_record"]
+    raw = logs.select(F.to_json(F.struct(*fields)).alias("payload"), "arrival_time")
+    # made-up broken messages for the test
+    bad = spark.createDataFrame([("{\"log_id\": ", None), ("", None)], "payload string, arrival_time timestamp")
+    back = parse_click_logs(raw.unionByName(bad))
+    assert back.count() == logs.count()
+    assert back.exceptAll(logs.select(*fields, "arrival_time")).count() == 0
+    assert unreadable_click_logs(bad).count() == 2
+
+
+def test_report_overwrites_one_date(spark, sf001):
+    from storelens.jobs import warehouse
+    from storelens.sinks.files import write_report
+
+    top = warehouse.sku_sales_top(spark, sf001)
+    root = tempfile.mkdtemp(prefix="report-") + "/sku_top"
+    write_report(top, root, "dt", "2026-03-20")
+    write_report(top, root, "dt", "2026-03-20")
+    assert spark.read.options(sep="\t").csv(root + "/dt=2026-03-20").count() == top.count()
