@@ -23,3 +23,25 @@ def test_join_window_bounds(spark, sf001):
     rows = users.join_logs_comments(spark, sf001).collect()
     assert rows
     assert all(abs((r["comment_time"] - r["log_time"]).total_seconds()) <= 180 for r in rows)
+
+
+def test_throttle_by_doubling_matches_fold(spark, sf001):
+    from storelens.operators.ordered import throttle
+
+    pairs = users.join_logs_comments(spark, sf001).select("user_id", "log_id", "seq", "log_time").distinct()
+    folded = throttle(pairs, "user_id", "log_time", ["log_id", "seq"], 600)
+    doubled = throttle(pairs, "user_id", "log_time", ["log_id", "seq"], 600, fold_limit=0)
+    assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, doubled.collect()))
+
+
+def test_throttle_by_doubling_long_chain(spark):
+    import datetime as dt
+
+    from storelens.operators.ordered import throttle
+
+    # one dense burst: a row every 100 s for about 11 hours
+    secs = list(range(0, 40000, 100))
+    df = spark.createDataFrame([("u", f"l{s}", 1, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=s)) for s in secs],
+                               "user_id string, log_id string, seq long, log_time timestamp")
+    got = sorted(r["log_id"] for r in throttle(df, "user_id", "log_time", ["log_id", "seq"], 600, fold_limit=0).collect())
+    assert got == sorted(f"l{s}" for s in range(0, 40000, 600))
