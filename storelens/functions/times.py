@@ -6,7 +6,7 @@ and clocks are derived with an explicit business zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens import BUSINESS_TZ
@@ -89,18 +89,38 @@ def _micros_to_ts(micros: Column) -> Column:
     return F.when(micros.between(_MIN_MICROS, _MAX_MICROS), F.timestamp_micros(micros.cast("long")))
 
 
+def logs_rule(n: Column) -> Column:
+    """Click-log rule on a parsed number: above 1e12 milliseconds, else
+    seconds with fractions; non-positive gives null."""
+    micros = F.when(n > F.lit(10**12), n * 1000).otherwise(n * 1_000_000)
+    return F.when(n > 0, _micros_to_ts(F.floor(micros)))
+
+
+def floor_rule(n: Column, floor_seconds: int = FLOOR_EPOCH_SECONDS) -> Column:
+    t = logs_rule(n)
+    return F.when(t >= F.timestamp_seconds(F.lit(floor_seconds)), t)
+
+
+def integer_rule(n: Column) -> Column:
+    whole = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n))
+    micros = F.when(whole < F.lit(10**12), whole * 1_000_000).otherwise(whole * 1000)
+    return _micros_to_ts(micros)
+
+
+def orders_rule(n: Column) -> Column:
+    micros = F.when(n < F.lit(10**11), n * 1_000_000).otherwise(n * 1000)
+    return _micros_to_ts(F.floor(micros))
+
+
 def epoch_logs(text) -> Column:
     """Click-log rule: above 1e12 is milliseconds, else seconds with fractions;
     non-positive or non-numeric gives null."""
-    n = _number(text)
-    micros = F.when(n > F.lit(10**12), n * 1000).otherwise(n * 1_000_000)
-    return F.when(n > 0, _micros_to_ts(F.floor(micros)))
+    return logs_rule(_number(text))
 
 
 def epoch_floor(text, floor_seconds: int = FLOOR_EPOCH_SECONDS) -> Column:
     """The click-log rule, null before 2020-01-01 00:00 UTC+8."""
-    t = epoch_logs(text)
-    return F.when(t >= F.timestamp_seconds(F.lit(floor_seconds)), t)
+    return floor_rule(_number(text), floor_seconds)
 
 
 def epoch_strict(text) -> Column:
@@ -115,17 +135,27 @@ def epoch_strict(text) -> Column:
 def epoch_integer(text) -> Column:
     """Keyword rule: the number with its fraction dropped; below 1e12 seconds,
     otherwise milliseconds; null when not numeric."""
-    n = _number(text)
-    whole = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n))
-    micros = F.when(whole < F.lit(10**12), whole * 1_000_000).otherwise(whole * 1000)
-    return _micros_to_ts(micros)
+    return integer_rule(_number(text))
 
 
 def epoch_orders(text) -> Column:
     """Order-message rule: below 1e11 is seconds, otherwise milliseconds."""
-    n = _number(text)
-    micros = F.when(n < F.lit(10**11), n * 1_000_000).otherwise(n * 1000)
-    return _micros_to_ts(F.floor(micros))
+    return orders_rule(_number(text))
+
+
+_RULES = {"logs": logs_rule, "floor": floor_rule, "integer": integer_rule, "orders": orders_rule}
+
+
+def with_epoch(df: DataFrame, rule: str, text_col: str = "ts", out: str = "event_time") -> DataFrame:
+    """Adds ``out`` by an epoch rule, parsing the text to a number once.
+
+    The rules test and scale the parsed number several times; parsing it
+    into its own column first keeps those expressions small, so plans that
+    reuse the time in windows and joins stay compact and fully compiled."""
+    raw = F.trim(F.col(text_col)).try_cast("decimal(38,9)")
+    df = df.withColumn("_epoch_raw", raw)
+    df = df.withColumn("_epoch_n", F.when(F.abs(F.col("_epoch_raw")) < F.lit(_MAX_EPOCH_NUMBER), F.col("_epoch_raw")))
+    return df.withColumn(out, _RULES[rule](F.col("_epoch_n"))).drop("_epoch_raw", "_epoch_n")
 
 
 def seconds_between(later, earlier) -> Column:

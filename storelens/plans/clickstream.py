@@ -17,6 +17,7 @@ from storelens.functions.times import (
     local_date,
     local_hour,
     seconds_between,
+    with_epoch,
 )
 from storelens.operators.ordered import chunked_running_sums
 from storelens.operators.sessions import session_paths as fold_session_paths
@@ -44,7 +45,7 @@ def log_event_times(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
 
 def with_log_time(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Adds ``event_time`` (click-log rule) and its local day ``ds``."""
-    return logs.withColumn("event_time", epoch_logs("ts")).withColumn("ds", local_date("event_time", tz))
+    return with_epoch(logs, "logs").withColumn("ds", local_date("event_time", tz))
 
 
 def _validity(df: DataFrame) -> Column:
@@ -70,7 +71,7 @@ def invalid_click_logs(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
 
 def late_click_logs(logs: DataFrame, delay_seconds: float = 5.0) -> DataFrame:
     """Logs whose arrival is more than ``delay_seconds`` after their event time."""
-    df = logs.withColumn("event_time", epoch_logs("ts")).where(F.col("event_time").isNotNull())
+    df = with_epoch(logs, "logs").where(F.col("event_time").isNotNull())
     lateness = seconds_between("arrival_time", "event_time")
     return df.where(lateness > delay_seconds).select("log_id", "event_time", "arrival_time", lateness.alias("lateness_s"))
 
@@ -79,8 +80,7 @@ def late_click_logs(logs: DataFrame, delay_seconds: float = 5.0) -> DataFrame:
 
 def business_page_events(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Logs on the six business pages with a time on or after 2020-01-01 (UTC+8)."""
-    t = epoch_floor("ts")
-    df = logs.where(F.col("log_type").isin(BUSINESS_PAGES)).withColumn("event_time", t).where(F.col("event_time").isNotNull())
+    df = with_epoch(logs.where(F.col("log_type").isin(BUSINESS_PAGES)), "floor").where(F.col("event_time").isNotNull())
     return df.select(
         "log_id", "user_id", "log_type", "event_time", local_date("event_time", tz).alias("ds"),
         not_blank("user_id").alias("for_paths"),
@@ -106,7 +106,7 @@ def _search_term_rows(logs: DataFrame) -> DataFrame:
 
 
 def daily_keyword_counts(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
-    rows = _search_term_rows(logs).withColumn("t", epoch_integer("ts")).where(F.col("t").isNotNull())
+    rows = with_epoch(_search_term_rows(logs), "integer", "ts", "t").where(F.col("t").isNotNull())
     return rows.groupBy(local_date("t", tz).alias("ds"), "keyword").agg(F.count(F.lit(1)).alias("search_count"))
 
 
@@ -133,7 +133,7 @@ def top_keywords(logs: DataFrame, n: int = 10, tz: str = BUSINESS_TZ) -> DataFra
 
 def keyword_windows(logs: DataFrame, minutes: int = 5, tz: str = BUSINESS_TZ) -> DataFrame:
     """Term counts per tumbling arrival-time window, with the event day."""
-    rows = _search_term_rows(logs).withColumn("t", epoch_integer("ts")).where(F.col("t").isNotNull())
+    rows = with_epoch(_search_term_rows(logs), "integer", "ts", "t").where(F.col("t").isNotNull())
     w = F.window("arrival_time", f"{minutes} minutes")
     agg = rows.groupBy(w.alias("w"), local_date("t", tz).alias("ds"), "keyword").agg(F.count(F.lit(1)).alias("search_count"))
     return agg.select(
@@ -191,13 +191,13 @@ def _device_levels(df: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def device_stats(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
-    df = _device_rows(logs).withColumn("t", epoch_logs("ts")).where(F.col("t").isNotNull())
+    df = with_epoch(_device_rows(logs), "logs", "ts", "t").where(F.col("t").isNotNull())
     df = df.withColumn("ds", local_date("t", tz))
     return _device_levels(df, ["ds"])
 
 
 def device_windows(logs: DataFrame, seconds: int = 30, tz: str = BUSINESS_TZ) -> DataFrame:
-    df = _device_rows(logs).withColumn("t", epoch_logs("ts")).where(F.col("t").isNotNull())
+    df = with_epoch(_device_rows(logs), "logs", "ts", "t").where(F.col("t").isNotNull())
     df = df.withColumn("ds", local_date("t", tz)).withColumn("w", F.window("arrival_time", f"{seconds} seconds"))
     df = df.withColumn("window_start", F.col("w.start")).withColumn("window_end", F.col("w.end"))
     out = _device_levels(df, ["window_start", "window_end", "ds"])
@@ -248,7 +248,7 @@ def day_part(ts, tz: str = BUSINESS_TZ) -> Column:
 
 def classify_behavior(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """Behaviour flags and day part of each log with a user and a valid time."""
-    df = logs.withColumn("event_time", epoch_logs("ts")).where(not_blank("user_id") & F.col("event_time").isNotNull())
+    df = with_epoch(logs, "logs").where(not_blank("user_id") & F.col("event_time").isNotNull())
     opa = F.col("opa")
     is_pageview = opa.isin("pageinfo", "pageview")
     is_product_view = (opa == "product") & F.col("product_id").isNotNull()

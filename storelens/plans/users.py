@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storelens import BUSINESS_TZ
 from storelens.functions.terms import search_terms
 from storelens.functions.text import clean_log_product_id, decade_label, gender_label, not_blank
-from storelens.functions.times import epoch_logs, epoch_strict, format_local, local_date
+from storelens.functions.times import epoch_strict, format_local, local_date, with_epoch
 from storelens.operators.joins import interval_join, join_dimension
 from storelens.operators.ordered import chunked_running_sums, throttle
 from storelens.plans.comments import comment_moderation, member_dimension
@@ -263,7 +263,7 @@ THROTTLE_GAP_SECONDS = 600
 
 
 def join_logs_comments(logs: DataFrame, changes: DataFrame, lexicon: DataFrame, within: int = JOIN_WITHIN_SECONDS) -> DataFrame:
-    left = logs.where(not_blank("user_id")).withColumn("log_time", epoch_logs("ts")).where(F.col("log_time").isNotNull())
+    left = with_epoch(logs.where(not_blank("user_id")), "logs", "ts", "log_time").where(F.col("log_time").isNotNull())
     left = left.select("user_id", "log_id", "log_time")
     right = verdict_times(comment_moderation(changes, lexicon)).where(F.col("comment_time").isNotNull())
     right = right.select("user_id", "seq", "comment_time")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens import BUSINESS_TZ
-from storelens.functions.times import local_midnight
+from storelens.functions.times import local_midnight, with_epoch
 from storelens.operators.cumulative import with_slice
 from storelens.plans import clickstream, geo, orders, users
 from storelens.sinks.keyed import KeyedTable, read_batches, write_batch
@@ -244,7 +244,7 @@ def start_profiles(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        timed = b.withColumn("_event_time", clickstream.epoch_logs("ts")).where(
+        timed = with_epoch(b, "logs", "ts", "_event_time").where(
             clickstream.not_blank("user_id") & F.col("_event_time").isNotNull()
         )
         acc = history.accept(timed, "_event_time", batch_id)
@@ -352,7 +352,7 @@ def start_keyword_windows(
     """Search-term counts per tumbling arrival-time window, appended with
     their bounds once the arrival watermark closes the window."""
     rows = clickstream._search_term_rows(logs.withWatermark("arrival_time", f"{delay_seconds} seconds"))
-    rows = rows.withColumn("t", clickstream.epoch_integer("ts")).where(F.col("t").isNotNull())
+    rows = with_epoch(rows, "integer", "ts", "t").where(F.col("t").isNotNull())
     counts = rows.groupBy(F.window("arrival_time", f"{minutes} minutes").alias("w"), clickstream.local_date("t", tz).alias("ds"), "keyword").agg(
         F.count(F.lit(1)).alias("search_count")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ds", "keyword", "search_count")
@@ -387,7 +387,7 @@ def start_device_windows(
     take no grouping sets, so each micro-batch's closed windows are expanded
     to the three levels when they are emitted."""
     rows = clickstream._device_rows(logs.withWatermark("arrival_time", f"{delay_seconds} seconds"))
-    rows = rows.withColumn("t", clickstream.epoch_logs("ts")).where(F.col("t").isNotNull()).withColumn("ds", clickstream.local_date("t", tz))
+    rows = with_epoch(rows, "logs", "ts", "t").where(F.col("t").isNotNull()).withColumn("ds", clickstream.local_date("t", tz))
     counts = rows.groupBy(F.window("arrival_time", f"{seconds} seconds").alias("w"), "ds", "os_type", "brand", "version").agg(
         F.count(F.lit(1)).alias("n")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ds", "os_type", "brand", "version", "n")
