@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.ordered import chunked_running_sums
+from storelens.session import work_root
 
 _HOUR_MICROS = 3_600_000_000
 
@@ -36,9 +37,12 @@ def session_paths(
     path holds at least two pages.  ``events`` needs user_id, ds, log_id,
     event_time and the page column; order is event_time, then log_id."""
     day = ["user_id", "ds"]
+    work_root(events.sparkSession)
+    # The events feed several aggregations and joins below; an eager
+    # checkpoint on shared storage reads and parses the input once.
     ev = events.select(*day, "log_id", "event_time", F.col(page_col).alias("page")).withColumn(
         "_chunk", F.floor(F.unix_micros("event_time") / _HOUR_MICROS)
-    )
+    ).checkpoint()
     # 1. The previous event of each row: inside its chunk, or the chunk's predecessor.
     last = ev.groupBy(*day, "_chunk").agg(
         F.max_by(F.struct("event_time", "page"), F.struct("event_time", "log_id")).alias("_last")
@@ -60,6 +64,9 @@ def session_paths(
     # run sorts first so every copy lands in the same run.
     order = [F.col("event_time"), F.col("log_id"), F.col("_change").desc()]
     numbered = chunked_running_sums(ev, day, "_chunk", order, {"session": "_break", "run": "_change"}, "_n")
+    # The numbered events feed both the run paths and the final join; they
+    # are computed once as well.
+    numbered = numbered.select(*day, "log_id", "event_time", "page", "session", "run", "_change").checkpoint()
     # 3. Pages of the last runs of the same session, gathered by bucketed join.
     runs = numbered.where(F.col("_change") == 1).select(*day, "session", "run", "page").dropDuplicates([*day, "run"])
     width = max_pages
