@@ -38,13 +38,31 @@ def work_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+    local = warehouse.startswith("file:") or "://" not in warehouse
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]
     root = os.path.join(warehouse, "_storelens_checkpoints")
+    if local and master_is_local(spark) and not _writable(warehouse):
+        # A local session whose warehouse folder cannot be written (for
+        # example when started from a read-only directory).
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="storelens-checkpoints-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
 
 
+def master_is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _writable(path: str) -> bool:
+    probe = path
+    while probe and not os.path.exists(probe):
+        probe = os.path.dirname(probe.rstrip("/"))
+    return bool(probe) and os.access(probe, os.W_OK)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared work root for one run of a job."""
     base = work_root(spark).rstrip("/")
