@@ -188,3 +188,7 @@ def load_order_partition(spark, tables_dir, ds: str = EXPORT_PARTITION):
 
 def approx_product_uv(spark, tables_dir):
     return products.approx_product_uv(_t(spark, tables_dir).app_logs)
+
+
+def order_info_rejects(spark, tables_dir):
+    return storage.order_info_rejects(_t(spark, tables_dir).order_info)
