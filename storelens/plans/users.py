@@ -282,16 +282,17 @@ def activity_snapshots(logs: DataFrame, changes: DataFrame, lexicon: DataFrame,
     # One snapshot per distinct pair: repeated log deliveries would otherwise
     # tie in the user's order.
     pairs = join_logs_comments(logs, changes, lexicon).dropDuplicates(["user_id", "log_id", "seq", "log_time"])
-    log_cols = logs.select(
-        "log_id", F.col("device.brand").alias("brand"), F.col("device.device").alias("model"),
+    # Log attributes keyed by (log id, user, time): ids can be blank and shared.
+    log_cols = with_epoch(logs, "logs", "ts", "log_time").select(
+        "log_id", "user_id", "log_time", F.col("device.brand").alias("brand"), F.col("device.device").alias("model"),
         clean_log_product_id("product_id").alias("pid"),
-    ).dropDuplicates(["log_id"])
+    ).dropDuplicates(["log_id", "user_id", "log_time"])
     verdicts = comment_moderation(changes, lexicon).select(
         "seq", F.col("order_id").alias("comment_order_id"), F.col("user_comment").alias("comment_text"),
         F.col("ds").alias("comment_ds"), F.col("sensitive_level").alias("comment_sensitive_level"),
         F.col("triggered_keyword").alias("comment_trigger_keyword"), F.col("total_amount").alias("comment_total_amount"),
     )
-    df = pairs.join(log_cols, "log_id", "left").join(verdicts, "seq", "left")
+    df = pairs.join(log_cols, ["log_id", "user_id", "log_time"], "left").join(verdicts, "seq", "left")
     order = ["log_time", "log_id", "seq"]
 
     def first_seen(*cols: str) -> Column:
