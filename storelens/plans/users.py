@@ -292,7 +292,12 @@ def activity_snapshots(logs: DataFrame, changes: DataFrame, lexicon: DataFrame,
         F.col("ds").alias("comment_ds"), F.col("sensitive_level").alias("comment_sensitive_level"),
         F.col("triggered_keyword").alias("comment_trigger_keyword"), F.col("total_amount").alias("comment_total_amount"),
     )
-    df = pairs.join(log_cols, ["log_id", "user_id", "log_time"], "left").join(verdicts, "seq", "left")
+    # Log ids may be null; match them null-safely.
+    lc = log_cols.select(*[F.col(c).alias(f"_l_{c}") for c in log_cols.columns])
+    cond = pairs["log_id"].eqNullSafe(lc["_l_log_id"]) & (pairs["user_id"] == lc["_l_user_id"]) & (pairs["log_time"] == lc["_l_log_time"])
+    df = pairs.join(lc, cond, "left").select(
+        *pairs.columns, F.col("_l_brand").alias("brand"), F.col("_l_model").alias("model"), F.col("_l_pid").alias("pid")
+    ).join(verdicts, "seq", "left")
     order = ["log_time", "log_id", "seq"]
 
     def first_seen(*cols: str) -> Column:
