@@ -32,8 +32,8 @@ SPLIT = 4096
 FILTER_BITS = 26
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, ordered by their first ``depth`` bytes at least.
+def suffix_array(text: np.ndarray, depth: int, usable: np.ndarray | None = None) -> np.ndarray:
+    """Starts of the ``usable`` suffixes, by default all, ordered by their first ``depth`` bytes at least.
 
     Only suffixes smaller than their successors are sorted directly.  A pass over the
     buckets of first bytes, from small to large, induces the others: each suffix found
@@ -49,16 +49,18 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     step[:-1] = np.where(at < n - 1, np.sign(change[np.minimum(at, n - 2)]), -1)
     step[-1] = -1
     small = step > 0
+    wanted = np.ones(n, bool) if usable is None else _with_source(usable, small)
     raw = text.tobytes()
-    direct = np.array(sorted(np.flatnonzero(small).tolist(), key=lambda i: raw[i : i + depth]), np.int64)
+    direct = np.array(sorted(np.flatnonzero(small & wanted).tolist(), key=lambda i: raw[i : i + depth]), np.int64)
     bounds = np.searchsorted(text[direct], np.arange(257)) if len(direct) else np.zeros(257, np.int64)
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[text[-1]].append(np.array([n - 1]))
+    if wanted[-1]:
+        waiting[text[-1]].append(np.array([n - 1]))
     out = []
 
     def induce(found: np.ndarray, byte: int) -> np.ndarray:
         before = found[found > 0] - 1
-        before = before[~small[before]]
+        before = before[~small[before] & wanted[before]]
         first = text[before]
         own, other = before[first == byte], before[first > byte]
         if len(other):
@@ -79,13 +81,25 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         if len(sorted_here):
             out.append(sorted_here)
             induce(sorted_here, byte)
-    return np.concatenate(out)
+    order = np.concatenate(out) if out else np.empty(0, np.int64)
+    return order if usable is None else order[usable[order]]
+
+
+def _with_source(usable: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """The usable suffixes and those behind them up to the next one that is sorted directly."""
+    n = len(small)
+    source = np.where(small, np.arange(n), n - 1)
+    source = np.minimum.accumulate(source[::-1])[::-1]
+    change = np.zeros(n + 1, np.int64)
+    at = np.flatnonzero(usable)
+    change[:n] += np.bincount(at, minlength=n)
+    change -= np.bincount(source[at] + 1, minlength=n + 1)
+    return np.cumsum(change[:-1]) > 0
 
 
 def repeated_starts(text: np.ndarray, usable: np.ndarray, length: int) -> np.ndarray:
     """Which of the ``usable`` starts begin ``length`` bytes that also begin at another usable start."""
-    order = suffix_array(text, length)
-    order = order[usable[order]]
+    order = suffix_array(text, length, usable)
     words = np.zeros(len(text) + 8, np.uint64)
     for k in range(8):
         words[: len(text) - k] |= text[k:].astype(np.uint64) << np.uint64(8 * k)
@@ -110,13 +124,19 @@ def _slid(x: np.ndarray, width: int, fold) -> np.ndarray:
 
 
 class Anchors:
-    """The contexts of one text: stretches from ``first`` to ``last`` start share the anchor ``gram``."""
+    """The contexts of texts that lie back to back.
+
+    The stretches that start from ``first`` to ``last`` have the anchor ``gram``;
+    ``whole`` is the hash of all they cover.  Those of text k are numbers
+    ``bounds[k]`` to ``bounds[k + 1]``.
+    """
 
-    def __init__(self, data: np.ndarray, length: int):
+    def __init__(self, data: np.ndarray, texts: np.ndarray, length: int):
         n = len(data) - length + 1
         if n < 1:
             self.first = self.last = np.empty(0, np.int64)
             self.gram = self.whole = np.empty(0, np.uint64)
+            self.bounds = np.zeros(len(texts), np.int64)
             return
         power, inverse = _steps(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
@@ -125,29 +145,40 @@ class Anchors:
         width = length - GRAM + 1
         least = _slid(grams, width, np.minimum)
         # A stretch's anchor is the first place of its smallest gram.
-        places = np.flatnonzero(_slid(np.concatenate((np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64))), width, np.maximum) == grams)
-        anchor = places[np.searchsorted(places, np.arange(n))]
-        wrong = np.flatnonzero(grams[anchor] != least)
+        edge = np.zeros(width - 1, np.uint64)
+        places = np.flatnonzero(_slid(np.concatenate((edge, least, edge)), width, np.maximum) == grams)
+        next_place = np.zeros(len(grams) + 1, np.int64)
+        next_place[places + 1] = 1
+        next_place = np.cumsum(next_place)
+        at = next_place[:n]
+        wrong = np.flatnonzero(grams[places[at]] != least)
         while len(wrong):
-            anchor[wrong] = places[np.searchsorted(places, anchor[wrong] + 1)]
-            wrong = wrong[grams[anchor[wrong]] != least[wrong]]
-        self.first = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1])))
-        self.last = np.append(self.first[1:], n) - 1
-        at = anchor[self.first]
-        self.gram = grams[at]
+            at[wrong] += 1
+            wrong = wrong[grams[places[at[wrong]]] != least[wrong]]
+        inside = np.zeros(n + 1, np.int8)  # stretches that end in the text they start in
+        starts, ends = texts[:-1], texts[1:] - length + 1
+        long = ends > starts
+        inside[starts[long]] += 1
+        inside[ends[long]] -= 1
+        inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+        new = inside.copy()
+        new[1:] &= (at[1:] != at[:-1]) | ~inside[:-1]
+        new[starts[long]] = True
+        self.first = np.flatnonzero(new)
+        stop = inside.copy()
+        stop[:-1] &= new[1:] | ~inside[1:]
+        self.last = np.flatnonzero(stop)
+        anchor = places[at[self.first]]
+        self.gram = grams[anchor]
         ends = self.last + length
         inside = (sums[ends] - sums[self.first]) * inverse[self.first]
-        self.whole = mixed(inside + mixed((at - self.first).astype(np.uint64) + (ends - self.first).astype(np.uint64) * np.uint64(1 << 32)))
+        self.whole = mixed(inside + mixed((anchor - self.first).astype(np.uint64) + (ends - self.first).astype(np.uint64) * np.uint64(1 << 32)))
+        self.bounds = np.searchsorted(self.first, texts)
 
 
 _VALUE = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    raw, bounds = text_bytes(batch.column("text"))
-    return (raw[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
-
-
 def without_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200, whole_characters: bool = False) -> DataFrame:
     """One row per document: id, ``n_bytes``, ``spans`` and ``kept``.
 
@@ -195,21 +226,24 @@ def without_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text"
     return cut.withColumnRenamed("doc", id)
 
 
-def _new_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct text of this partition once."""
+def _new_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, Anchors]]:
+    """Texts of this partition, each distinct one once: the texts' nodes, their bytes and their contexts."""
     seen = set()
     for batch in chunks(batches):
-        for node, data in zip(batch.column("node").to_pylist(), _texts(batch)):
-            if node not in seen:
-                seen.add(node)
-                yield node, data
+        new = []
+        for node in batch.column("node").to_pylist():
+            new.append(node not in seen)
+            seen.add(node)
+        batch = batch.filter(pa.array(new))
+        data, bounds = text_bytes(batch.column("text"))
+        yield batch.column("node").to_numpy(), data, Anchors(data, bounds, length)
 
 
 def _anchored(length: int, width: int):
     def run(batches):
         def dealt():
             grams, wholes = (np.concatenate([x[k] for x in kept]) for k in (1, 2))
-            nodes = np.repeat(np.array([x[0] for x in kept], np.int64), [len(x[1]) for x in kept])
+            nodes = np.concatenate([x[0] for x in kept])
             part = (grams >> np.uint64(20)) % np.uint64(width)
             order = np.argsort(part, kind="stable")
             part = part[order]
@@ -218,13 +252,14 @@ def _anchored(length: int, width: int):
             return pa.record_batch([pa.array(part[at[:-1]].astype(np.int32)), cut(grams), cut(wholes), cut(nodes)], ["part", "grams", "wholes", "nodes"])
 
         kept, n = [], 0
-        for node, data in _new_texts(batches):
-            anchors = Anchors(data, length)
-            wholes, once, times = np.unique(anchors.whole, return_index=True, return_counts=True)
-            if len(wholes):
-                # What repeats within its text is sent twice: twice is enough to show it.
-                once = np.concatenate((once, once[times > 1]))
-                kept.append((node, anchors.gram[once], anchors.whole[once]))
+        for nodes, _, anchors in _new_texts(batches, length):
+            nodes = np.repeat(nodes, np.diff(anchors.bounds))
+            order = np.lexsort((anchors.whole, nodes))
+            # What repeats within its text is sent twice at most: that is enough to show it.
+            same = (anchors.whole[order][2:] == anchors.whole[order][:-2]) & (nodes[order][2:] == nodes[order][:-2])
+            once = order[np.concatenate(([True] * min(2, len(order)), ~same)).astype(bool)]
+            if len(once):
+                kept.append((nodes[once], anchors.gram[once], anchors.whole[once]))
                 n += len(once)
             if n > 1 << 19:
                 yield dealt()
@@ -286,12 +321,11 @@ def _contexts(length: int, chosen):
     def run(batches):
         kept, size = [], 0
         out = lambda: pa.record_batch([pa.array([x[0] for x in kept], pa.int64()), pa.array([x[1] for x in kept], pa.int64()), pa.array([x[2] for x in kept], pa.binary())], ["node", "whole", "context"])
-        for node, data in _new_texts(batches):
-            anchors = Anchors(data, length)
-            wholes, once = np.unique(anchors.whole, return_index=True)
-            slot = _slot(np.full(len(wholes), node, np.int64), wholes.view(np.int64))
-            for k in once[(chosen.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)]:
-                kept.append((node, int(anchors.whole[k].astype(np.int64)), data[anchors.first[k] : anchors.last[k] + length].tobytes()))
+        for nodes, data, anchors in _new_texts(batches, length):
+            nodes, wholes = np.repeat(nodes, np.diff(anchors.bounds)), anchors.whole.view(np.int64)
+            slot = _slot(nodes, wholes)
+            for k in np.flatnonzero(chosen.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1):
+                kept.append((int(nodes[k]), int(wholes[k]), data[anchors.first[k] : anchors.last[k] + length].tobytes()))
                 size += len(kept[-1][2])
             if size > BLOCK:
                 yield out()
@@ -350,7 +384,9 @@ def _cut(length: int, whole_characters: bool):
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
         for batch in chunks(batches):
             sizes, spans, kept = [], [], []
-            for data, copied, repeats in zip(_texts(batch), batch.column("copied").to_pylist(), batch.column("repeats").to_pylist()):
+            raw, bounds = text_bytes(batch.column("text"))
+            for a, b, copied, repeats in zip(bounds[:-1], bounds[1:], batch.column("copied").to_pylist(), batch.column("repeats").to_pylist()):
+                data = raw[a:b]
                 sizes.append(len(data))
                 if copied:
                     spans.append([{"start": 0, "end": len(data)}])
@@ -360,7 +396,7 @@ def _cut(length: int, whole_characters: bool):
                     spans.append([])
                     kept.append(data.tobytes())
                     continue
-                anchors, starts = Anchors(data, length), np.zeros(len(data) + 1, np.int32)
+                anchors, starts = Anchors(data, np.array([0, len(data)]), length), np.zeros(len(data) + 1, np.int32)
                 known = {r["whole"]: r for r in repeats}
                 for k, whole in enumerate(anchors.whole.view(np.int64).tolist()):
                     if r := known.get(whole):
