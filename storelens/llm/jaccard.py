@@ -29,6 +29,7 @@ from storelens.llm.words import chunks, mixed, shingle_sets
 #: Counters of the shingle frequency table; its size is fixed, whatever the input.
 COUNTER_BITS = 22
 BLOCK_BITS = 16
+OFTEN = 100
 #: Bits of the fixed-size filter that picks the texts whose sets are needed.
 FILTER_BITS = 26
 
@@ -41,8 +42,8 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     ``similarity``; a shorter text has its whole word sequence as its one shingle.
     ``component_id`` is the smallest id that links lead to.  A null, empty or blank
     text has no shingles, links with nothing and is its own component.  Repeated
-    rows stay; other columns are not read.  Ids are integers; a null id stays null
-    and never names a component.
+    rows stay; other columns are not read.  Ids are integers; a document with a null
+    id can't name a component and is compared only if an equal text has an id.
     """
     docs = documents.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
     read = saved(docs.mapInArrow(_describe(shingle), "doc long, n long, node long, block int, counts binary"), "texts")
@@ -53,12 +54,13 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     entries = docs.mapInArrow(_index(shingle, similarity, classes, width), "part int, entries binary, nodes binary")
     members = saved(entries.repartition(width, "part").mapInArrow(_meet, "entry long, hub long, node long, n int"), "members")
 
-    wanted = _filter(members.select("node").distinct())
-    sets = docs.mapInArrow(_sets(shingle, wanted), "node long, items binary").dropDuplicates(["node"])
-    sets = saved(sets, "sets")
+    # One document stands for all that have its set.
+    named = nodes.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc"))
+    wanted = _filter(members.select("node").distinct().join(named, "node").select("doc"))
+    sets = saved(docs.mapInArrow(_sets(shingle, wanted), "node long, profile binary, items binary"), "sets")
 
     first = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = saved(_verified(first, sets, similarity), "links")
+    links = _verified(first, sets, similarity)
     groups = components(links)
 
     # Entries whose members are still apart: pair those of different groups.
@@ -68,7 +70,7 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     left, right = placed.alias("l"), placed.alias("r")
     rest = left.join(right, F.expr("l.entry = r.entry and l.root < r.root and l.node <> l.hub and r.node <> l.hub"))
     rest = rest.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
-    more = saved(_verified(rest, sets, similarity), "links")
+    more = _verified(rest, sets, similarity)
     if not more.isEmpty():
         groups = components(links.unionAll(more))
 
@@ -121,6 +123,7 @@ def _describe(shingle: int):
         pack = zstandard.ZstdCompressor(level=1)
         for k, part in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)):
             if part.any():
+                part = part.astype(np.min_scalar_type(part.max()))
                 none = pa.nulls(1, pa.int64())
                 yield pa.record_batch([none, none, none, pa.array([k], pa.int32()), pa.array([pack.compress(part.tobytes())], pa.binary())], ["doc", "n", "node", "block", "counts"])
 
@@ -128,7 +131,7 @@ def _describe(shingle: int):
 
 
 def _frequency_classes(blocks: DataFrame):
-    """A class for every counter: 0 for rare shingles, else by how far its count stands out.
+    """A class for every counter, rising with its count; frequent shingles have ``OFTEN`` or more.
 
     Spark adds up the partitions' counters; the table that reaches the tasks has
     a fixed size of ``2 ** COUNTER_BITS`` bytes.
@@ -138,7 +141,8 @@ def _frequency_classes(blocks: DataFrame):
         total = {}
         for batch in batches:
             for k, packed in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-                part = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint32)
+                part = zstandard.ZstdDecompressor().decompress(packed)
+                part = np.frombuffer(part, f"u{len(part) >> BLOCK_BITS}")
                 total[k] = total[k] + part if k in total else part.astype(np.int64)
         for k, part in total.items():
             yield pa.record_batch([pa.array([k], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["block", "counts"])
@@ -151,10 +155,12 @@ def _frequency_classes(blocks: DataFrame):
     total = saved(summed, "frequencies")
     for row in total.select("counts").toLocalIterator():
         mean += float(np.frombuffer(row[0], np.int64).sum()) / len(classes)
-    usual = mean + 8 * mean**0.5 + 8
+    spread = max(mean, 1.0) ** 0.5
     for k, counts in total.toLocalIterator():
-        over = np.frombuffer(counts, np.int64) / usual
-        classes[k << BLOCK_BITS : (k + 1) << BLOCK_BITS] = np.where(over > 1, 1 + np.log2(np.maximum(over, 1)), 0)
+        # Counters hold about ``mean`` rare shingles each; half deviations from that order the rare ones.
+        over = (np.frombuffer(counts, np.int64) - mean) / spread
+        often = OFTEN + np.log2(np.maximum(over / 8, 1))
+        classes[k << BLOCK_BITS : (k + 1) << BLOCK_BITS] = np.where(over > 8 + 8 / spread, often, np.clip(2 * over + 20, 0, OFTEN - 1))
     return spark.sparkContext.broadcast(classes)
 
 
@@ -171,10 +177,12 @@ def _signatures(found: np.ndarray, classes: np.ndarray, similarity: float) -> np
     n = len(found)
     prefix = n - int(np.ceil(similarity * n - 1e-9)) + 1
     kind = classes[found >> np.uint64(64 - COUNTER_BITS)]
-    rare = found[kind == 0]
+    order = np.argsort(kind, kind="stable")
+    found, kind = found[order], kind[order]
+    rare = found[kind < OFTEN]
     if len(rare) >= prefix:
         return rare[:prefix]
-    often = found[kind > 0][np.argsort(kind[kind > 0], kind="stable")]
+    often = found[len(rare) :]
     out, size = [rare], int(np.floor(np.log(n) / -np.log(similarity) + 1e-9))
     for step in (size, size + 1):
         groups = max(1, int(similarity**-step / 4))
@@ -251,62 +259,77 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(x[k : k + (1 << 16)]) for x in columns], ["entry", "hub", "node", "n"])
 
 
-def _filter(nodes: DataFrame):
-    """A bitmap of fixed size that has every given node, and may let others pass."""
+def _filter(docs: DataFrame):
+    """A bitmap of fixed size that has every given document, and may let others pass."""
 
     def mark(batches):
         for batch in batches:
-            yield pa.record_batch([pa.array(np.unique(_slot(batch.column("node").to_numpy())))], ["slot"])
+            yield pa.record_batch([pa.array(np.unique(_slot(batch.column("doc"))))], ["slot"])
 
-    slots = nodes.mapInArrow(mark, "slot long").groupBy(F.expr("slot div 32768").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    known = docs.where("doc is not null")
+    slots = known.mapInArrow(mark, "slot long").groupBy(F.expr("slot div 32768").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for page, part in slots.toLocalIterator():
         bits[page * 4096 : page * 4096 + 4096] = np.frombuffer(part, np.uint8)
-    return nodes.sparkSession.sparkContext.broadcast(bits)
+    return docs.sparkSession.sparkContext.broadcast(bits)
 
 
-def _slot(nodes: np.ndarray) -> np.ndarray:
-    return (mixed(nodes.astype(np.int64).view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _slot(docs: pa.Array) -> np.ndarray:
+    numbers = docs.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return (mixed(numbers) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 def _sets(shingle: int, wanted):
-    """The sets of wanted texts as sorted 32-bit hashes."""
+    """The sets of wanted documents as sorted 32-bit hashes, with how many start with each byte."""
 
     def run(batches):
-        kept = []
-        out = lambda: pa.record_batch([pa.array([x for x, _ in kept], pa.int64()), pa.array([x for _, x in kept], pa.binary())], ["node", "items"])
-        for node, found in _new_sets(batches, shingle):
-            slot = int(_slot(np.array([node]))[0])
-            if wanted.value[slot >> 3] >> (slot & 7) & 1:
-                kept.append((node, (found >> np.uint64(32)).astype(np.uint32).tobytes()))
-            if len(kept) >= 256:
-                yield out()
-                kept = []
-        if kept:
-            yield out()
+        for batch in batches:
+            batch = batch.filter(batch.column("doc").is_valid())
+            slot = _slot(batch.column("doc"))
+            batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
+            for part in chunks(iter([batch])):
+                found = [x for x in shingle_sets(part.column("text"), shingle) if len(x)]
+                items = [(x >> np.uint64(32)).astype(np.uint32) for x in found]
+                profiles = [np.bincount(x >> np.uint32(24), minlength=256).astype(np.uint16).tobytes() for x in items]
+                yield pa.record_batch(
+                    [pa.array([_node(x) for x in found], pa.int64()), pa.array(profiles, pa.binary()), pa.array([x.tobytes() for x in items], pa.binary())],
+                    ["node", "profile", "items"],
+                )
 
     return run
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the similarity."""
+    """The pairs (a, b) whose whole sets reach the similarity.
 
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                keep.append(min(len(x), len(y)) >= similarity * max(len(x), len(y)) and _close(x, y, similarity))
-            kept = pa.array(keep, pa.bool_())
-            yield pa.record_batch([batch.column("a").filter(kept), batch.column("b").filter(kept)], ["a", "b"])
-
-    a = sets.select(F.col("node").alias("a"), F.col("items").alias("x"))
-    b = sets.select(F.col("node").alias("b"), F.col("items").alias("y"))
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
-
-
-def _close(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
-    both = np.concatenate((x, y))
-    both.sort()
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return shared >= similarity * (len(x) + len(y) - shared) - 1e-9
+    Two sets share no more than their profiles do, which spares most pairs the
+    comparison of their items.
+    """
+
+    def compared(test):
+        def run(batches):
+            for batch in batches:
+                kept = pa.array([test(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column("x"), batch.column("y"))], pa.bool_())
+                yield pa.record_batch([batch.column("a").filter(kept), batch.column("b").filter(kept)], ["a", "b"])
+
+        return run
+
+    def possible(x, y):
+        x, y = np.frombuffer(x, np.uint16), np.frombuffer(y, np.uint16)
+        return _reached(int(np.minimum(x, y).sum()), int(x.sum()) + int(y.sum()), similarity)
+
+    def equal(x, y):
+        both = np.concatenate((np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)))
+        both.sort()
+        return _reached(int(np.count_nonzero(both[1:] == both[:-1])), len(both), similarity)
+
+    for column, test in (("profile", possible), ("items", equal)):
+        a = sets.select(F.col("node").alias("a"), F.col(column).alias("x"))
+        b = sets.select(F.col("node").alias("b"), F.col(column).alias("y"))
+        both = pairs.join(b, "b").join(a, "a").select("a", "b", "x", "y")
+        pairs = saved(both.mapInArrow(compared(test), "a long, b long").distinct(), "pairs")
+    return pairs
+
+
+def _reached(shared: int, total: int, similarity: float) -> bool:
+    return shared >= similarity * (total - shared) - 1e-9

@@ -108,10 +108,10 @@ def fit_severity(grade: np.ndarray, sets: list[np.ndarray], least_texts: int = 8
     return SeverityModel(terms, weights, theta[len(terms)] + np.concatenate(([0.0], np.cumsum(steps))))
 
 
-def severity(documents: DataFrame, model: SeverityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
+def severity(documents: DataFrame, model: SeverityModel, id: str = "doc_id", text: str = "text", chance: float = 0.3) -> DataFrame:
     """One row per document: id, ``severity`` (the expected grade), ``grade`` (the likeliest) and ``toxic``.
 
-    A document is toxic when a grade above 0 is likelier than grade 0.  Null and
+    A document is toxic when a grade above 0 has at least the given ``chance``.  Null and
     empty texts have no words and get what a text without known words gets.
     """
     docs = documents.select(F.col(id).alias(id), F.col(text).alias("text"))
@@ -123,9 +123,9 @@ def severity(documents: DataFrame, model: SeverityModel, id: str = "doc_id", tex
             of, at = _present(batch.column("text"), terms)
             score = np.bincount(of, weights[at], batch.num_rows)
             over = 1 / (1 + np.exp(np.clip(thresholds[None, :] - score[:, None], -35, 35)))  # chance of more than grade k
-            chance = np.column_stack((np.ones(len(score)), over)) - np.column_stack((over, np.zeros(len(score))))
+            each = np.column_stack((np.ones(len(score)), over)) - np.column_stack((over, np.zeros(len(score))))
             yield pa.record_batch(
-                [batch.column(0), pa.array(over.sum(1)), pa.array(chance.argmax(1).astype(np.int32)), pa.array(over[:, 0] > 0.5)],
+                [batch.column(0), pa.array(over.sum(1)), pa.array(each.argmax(1).astype(np.int32)), pa.array(over[:, 0] >= chance)],
                 [id, "severity", "grade", "toxic"],
             )
 
