@@ -25,17 +25,21 @@ class QualityModel(NamedTuple):
     usual: float
 
 
-def fit_quality(labelled: DataFrame, rows: int = 5000, most_bytes: int = 65536, dictionary: int = 32768) -> QualityModel:
-    """Learns from ``labelled`` (``text``, ``label`` 1 for good and 0 for bad).
+def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 5000, most_bytes: int = 65536, dictionary: int = 32768, id: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+    """Learns from documents whose ``label`` is 1 for good or 0 for bad.
 
-    Takes at most ``rows`` texts of each label, those with the smallest hashes among
-    texts up to ``most_bytes``; half of them build the dictionaries and half calibrate
-    the score.  Needs examples of both labels; with too few for a dictionary the
-    examples themselves serve as one.
+    Takes ``rows`` documents of each label, those with the smallest hashes of their ids,
+    and of these the texts up to ``most_bytes``; half of them build the dictionaries and
+    half calibrate the score.  Needs examples of both labels; with too few for a
+    dictionary the examples themselves serve as one.
     """
-    usable = labelled.where(F.octet_length("text").between(1, most_bytes) & F.col("label").isin(0, 1))
-    ranked = usable.select("text", "label", F.xxhash64("text").alias("h"))
-    taken = {label: [r.text.encode() for r in ranked.where(F.col("label") == label).orderBy("h").limit(rows).toLocalIterator()] for label in (1, 0)}
+    labelled = labels.select(F.col(id).alias("doc"), F.col(label).alias("label")).where("doc is not null and label in (0, 1)")
+    order = F.xxhash64("doc")
+    chosen = labelled.where("label = 1").orderBy(order).limit(rows).unionAll(labelled.where("label = 0").orderBy(order).limit(rows))
+    known = documents.select(F.col(id).alias("doc"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc")
+    taken: dict[int, list[bytes]] = {1: [], 0: []}
+    for row in known.where(F.octet_length("text").between(1, most_bytes)).select("label", "text").toLocalIterator():
+        taken[row.label].append(row.text.encode())
     if not taken[0] or not taken[1]:
         raise ValueError("labelled texts of both kinds are needed")
     total = labelled.agg(F.avg("label")).first()[0]

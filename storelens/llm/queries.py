@@ -105,6 +105,5 @@ def compression_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents; a fifth of the ids is held out from the labels learnt from."""
     documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality(documents.select("doc_id", "text").join(known, "doc_id"))
+    model = fit_quality(documents, labels.where(~held_out))
     return quality_scores(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
