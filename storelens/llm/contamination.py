@@ -65,7 +65,7 @@ def proximity_matches(documents: DataFrame, tests: DataFrame, id: str = "doc_id"
     """
     docs = documents.select(F.col(id).alias("doc"), F.col(text).alias("text"))
     items = saved(tests.select(F.col(test_id).alias("item"), terms(F.col(text)).alias("words")).where("size(words) > 0").distinct(), "tests")
-    anchors = saved(_anchors(docs, items, window, rarest), "anchors")
+    anchors = saved(_anchors(docs, items, window, rarest, whole=False), "anchors")
     # A stretch of ``slack`` lines lies whole in one of two overlapping bands.
     band = F.explode(F.array(F.floor(F.col("line") / (2 * slack)) * 2, F.floor((F.col("line") + slack) / (2 * slack)) * 2 + 1))
     near = _postings(docs, anchors).withColumn("band", band)
@@ -76,10 +76,11 @@ def proximity_matches(documents: DataFrame, tests: DataFrame, id: str = "doc_id"
     return near.select(F.col("doc").alias(id), F.col("item").alias(test_id)).distinct()
 
 
-def _anchors(docs: DataFrame, items: DataFrame, window: int, rarest: int) -> DataFrame:
+def _anchors(docs: DataFrame, items: DataFrame, window: int, rarest: int, whole: bool = True) -> DataFrame:
     """The places of the rarest terms of every window: (item, words, pair, place, term).
 
-    Windows with a term that no document has are left out.
+    A ``whole`` window can't occur if no document has one of its terms, so such windows
+    are left out; otherwise only those terms are.
     """
     known = small_side(items.select(F.explode("words").alias("term")).distinct(), "terms")
     counts = docs.select(F.explode(terms(F.col("text"))).alias("term")).join(known, "term").groupBy("term").count()
@@ -87,7 +88,8 @@ def _anchors(docs: DataFrame, items: DataFrame, window: int, rarest: int) -> Dat
     places = items.select("item", "words", F.posexplode("words").alias("place", "term")).join(counts, "term", "left")
     ranked = places.groupBy("item", "words").agg(F.sort_array(F.collect_list(F.struct("place", "count", "term"))).alias("ranked"))
     starts = ranked.select("item", "words", "ranked", F.explode(F.expr(f"sequence(0, greatest(size(words) - {window}, 0))")).alias("s"))
-    inside = starts.select("item", "words", F.expr(f"slice(ranked, s + 1, {window})").alias("inside")).where("forall(inside, x -> x.count is not null)")
+    inside = starts.select("item", "words", F.expr(f"slice(ranked, s + 1, {window})").alias("inside"))
+    inside = inside.where("forall(inside, x -> x.count is not null)") if whole else inside.withColumn("inside", F.expr("filter(inside, x -> x.count is not null)"))
     order = "array_sort(transform(inside, x -> struct(x.count as count, x.place as place, x.term as term)))"
     best = inside.select("item", "words", F.expr(f"slice({order}, 1, {rarest})").alias("best")).distinct()
     best = best.select("item", "words", F.expr("array_sort(best.place)").alias("pair"), F.explode("best").alias("b"))

@@ -46,7 +46,7 @@ def reputations(hosts: DataFrame, outcomes: DataFrame, z: float = 2.0) -> DataFr
     standard deviations from the mean.
     """
     counted = outcomes.where("good is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
-    known = hosts.select("host").distinct().join(counted, "host", "left").fillna(0, ["n", "good"])
+    known = hosts.select("host").distinct().join(counted, "host", "full").fillna(0, ["n", "good"])
     known = saved(
         known.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)), "hosts"
     )

@@ -52,25 +52,24 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
 
     width = shuffle_width(docs.sparkSession)
     entries = docs.mapInArrow(_index(shingle, similarity, classes, width), "part int, entries binary, nodes binary")
-    members = saved(entries.repartition(width, "part").mapInArrow(_meet, "entry long, hub long, node long, n int"), "members")
+    members = saved(entries.repartition(width, "part").mapInArrow(_meet, "entry long, node long, n int"), "members")
+    members = saved(members.join(members.groupBy("node").agg(F.count("*").alias("weight")), "node"), "members")
 
     # One document stands for all that have its set.
     named = nodes.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc"))
     wanted = _filter(members.select("node").distinct().join(named, "node").select("doc"))
     sets = saved(docs.mapInArrow(_sets(shingle, wanted), "node long, profile binary, items binary"), "sets")
 
-    first = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(first, sets, similarity)
+    # The member that most entries have is the likeliest to resemble the others.
+    hubs = members.groupBy("entry").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
+    members = saved(members.join(hubs, "entry"), "members")
+    first = members.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
+    links = _verified(first.distinct(), sets, similarity)
     groups = components(links)
-
-    # Entries whose members are still apart: pair those of different groups.
-    placed = members.where("n > 2").join(groups, "node", "left").select("entry", "hub", "node", F.coalesce("root", "node").alias("root"))
+    placed = members.where("n > 2").join(groups, "node", "left").select("hub", "entry", "node", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("entry")
-    placed = placed.join(apart, "entry")
-    left, right = placed.alias("l"), placed.alias("r")
-    rest = left.join(right, F.expr("l.entry = r.entry and l.root < r.root and l.node <> l.hub and r.node <> l.hub"))
-    rest = rest.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
-    more = _verified(rest, sets, similarity)
+    placed = saved(placed.join(apart, "entry"), "apart")
+    more = _verified(_paired(placed, sets, width, similarity), sets, similarity)
     if not more.isEmpty():
         groups = components(links.unionAll(more))
 
@@ -254,9 +253,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pick[once] = True
     pick &= n > 1
     rows = np.repeat(pick, n)
-    columns = [np.repeat(name.view(np.int64), n)[rows], np.repeat(nodes[at], n)[rows], nodes[rows], np.repeat(n, n)[rows].astype(np.int32)]
+    columns = [np.repeat(name.view(np.int64), n)[rows], nodes[rows], np.repeat(n, n)[rows].astype(np.int32)]
     for k in range(0, len(columns[0]), 1 << 16):
-        yield pa.record_batch([pa.array(x[k : k + (1 << 16)]) for x in columns], ["entry", "hub", "node", "n"])
+        yield pa.record_batch([pa.array(x[k : k + (1 << 16)]) for x in columns], ["entry", "node", "n"])
 
 
 def _filter(docs: DataFrame):
@@ -331,5 +330,57 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs
 
 
+def _paired(placed: DataFrame, sets: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Pairs that share an entry but no group, each once for a hub, if their profiles allow a link.
+
+    Entries with one hub have much the same members, so they are paired together.
+    """
+
+    def pairs(hub):
+        known = hub["profile"].is_valid().to_numpy(zero_copy_only=False)
+        nodes = hub["node"].to_numpy()
+        profiles = np.frombuffer(b"".join(hub["profile"].filter(pa.array(known)).to_pylist()), np.uint16).reshape(-1, 256)
+        order = np.argsort(nodes[known])
+        names, profiles = nodes[known][order], profiles[order]
+        totals = profiles.sum(1, dtype=np.int64)
+        at = np.searchsorted(names, nodes[~known])
+        roots = np.zeros(len(names), np.int64)
+        roots[at] = hub["root"].filter(pa.array(~known)).to_numpy()
+        entries = hub["entry"].filter(pa.array(~known)).to_numpy()
+        together = np.split(at, np.flatnonzero(entries[1:] != entries[:-1]) + 1)
+        step = max(1, (1 << 25) // len(names))
+        for low in range(0, len(names), step):
+            met = np.zeros((min(step, len(names) - low), len(names)), bool)
+            for members in together:
+                mine = members[(members >= low) & (members < low + step)] - low
+                met[np.ix_(mine, members)] = True
+            a, b = np.nonzero(met)
+            keep = (a + low < b) & (roots[a + low] != roots[b])
+            a, b = a[keep] + low, b[keep]
+            for k in range(0, len(a), 1 << 14):
+                x, y = a[k : k + (1 << 14)], b[k : k + (1 << 14)]
+                shared = np.minimum(profiles[x], profiles[y]).sum(1, dtype=np.int64)
+                close = shared >= similarity * (totals[x] + totals[y] - shared) - 1e-9
+                yield pa.record_batch([pa.array(names[x[close]]), pa.array(names[y[close]])], ["a", "b"])
+
+    def run(batches):
+        waiting = []
+        for batch in batches:
+            hubs = batch.column("hub").to_numpy()
+            cuts = [0, *(np.flatnonzero(hubs[1:] != hubs[:-1]) + 1).tolist(), len(hubs)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if high > low:
+                    if waiting and waiting[-1].column("hub")[0].as_py() != hubs[low]:
+                        yield from pairs(pa.Table.from_batches(waiting).combine_chunks())
+                        waiting = []
+                    waiting.append(batch.slice(low, high - low))
+        if waiting:
+            yield from pairs(pa.Table.from_batches(waiting).combine_chunks())
+
+    profiles = placed.select("hub", "node").distinct().join(sets.select("node", "profile").dropDuplicates(["node"]), "node")
+    rows = placed.unionByName(profiles, allowMissingColumns=True).repartition(width, "hub").sortWithinPartitions("hub", "entry")
+    return rows.mapInArrow(run, "a long, b long").distinct()
+
+
 def _reached(shared: int, total: int, similarity: float) -> bool:
     return shared >= similarity * (total - shared) - 1e-9

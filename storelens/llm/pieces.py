@@ -113,6 +113,10 @@ class Encoder:
         if self.unknown in ids:  # unknown stretches have no width of their own
             proto = self.encoder.encode(text, out_type="immutable_proto")
             widths = np.array([len(p.surface.encode()) for p in proto.pieces])
+        if "▁" in text:  # the mark that stands for a space, found in the text itself, counts as one byte
+            data = text.encode()
+            marks = [k for k in range(len(data)) if data.startswith(b"\xe2\x96\x81", k)]
+            starts = np.delete(starts, [k + x for k in marks for x in (1, 2)])
         ends = np.cumsum(widths)
         return starts[ends - widths], starts[ends]
 
