@@ -13,7 +13,7 @@ AS_OF = "2026-04-14"
 
 
 def _round2(num, den):
-    q = F.round(num.cast("decimal(38,10)") / den.cast("decimal(38,10)"), 2)
+    q = F.round(num.cast("decimal(17,2)") / den.cast("decimal(17,2)"), 2)  # the quotient has 20 decimals
     return F.when(den > 0, q).otherwise(F.lit(0)).cast("decimal(10,2)")
 
 
@@ -64,5 +64,5 @@ def second_highest_order_amount(order_info: DataFrame, n: int = 2) -> DataFrame:
 
 
 def invalid_area_codes(provinces: DataFrame, digits: int = 6) -> DataFrame:
-    bad = F.col("area_code").isNull() | ~F.col("area_code").rlike(f"^[0-9]{{{digits}}}$")
+    bad = F.col("area_code").isNull() | ~F.col("area_code").rlike(f"^[0-9]{{{digits}}}\\z")
     return provinces.where(bad).select("province_id", "province_name", "area_code")

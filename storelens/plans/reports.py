@@ -59,7 +59,8 @@ def traffic_by_channel(app_logs: DataFrame, dt: str = REPORT_DATE, tz: str = BUS
         .groupBy("recent_days", "channel")
         .agg(F.count_distinct("mid").alias("uv_count"))
     )
-    j = per_session.join(visitors, ["recent_days", "channel"], "left")
+    visitors = visitors.select(F.col("recent_days").alias("period"), F.col("channel").alias("of"), "uv_count")
+    j = per_session.join(visitors, (F.col("recent_days") == F.col("period")) & F.col("channel").eqNullSafe(F.col("of")), "left")
     return j.select(
         F.lit(dt).alias("dt"), F.col("recent_days").cast("int").alias("recent_days"), "channel",
         F.coalesce("uv_count", F.lit(0)).cast("long").alias("uv_count"), "avg_duration_sec", "avg_page_count",

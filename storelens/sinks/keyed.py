@@ -36,8 +36,8 @@ class KeyedTable:
     def _listing(self) -> DataFrame | None:
         try:
             return self.spark.read.option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            return _nothing_written(error)
 
     def _latest(self, below: int | None, parts: set[str] | None = None) -> list[str]:
         """Folders holding the latest committed rows (per partition value)."""
@@ -80,7 +80,15 @@ class KeyedTable:
         merged.write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/v={version}")
 
     def _merge(self, base: DataFrame, updates: DataFrame) -> DataFrame:
-        return base.join(updates.select(*self.keys).distinct(), self.keys, "left_anti").unionByName(updates)
+        new = updates.select(*[F.col(k).alias(f"new_{n}") for n, k in enumerate(self.keys)]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"new_{n}")) for n, k in enumerate(self.keys)]
+        return base.join(new, same, "left_anti").unionByName(updates)
+
+
+def _nothing_written(error: AnalysisException) -> None:
+    """Passes over a folder that is missing or empty; any other failure to read is raised."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -94,5 +102,5 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", schema=No
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        return _nothing_written(error)

@@ -25,7 +25,7 @@ COMMENT_SCHEMA = T.StructType(
 MEMBER_COLUMNS = ["uname", "birthday", "age", "constellation", "gender", "year_best", "address", "phone_num"]
 MEMBER_SCHEMA = T.StructType(
     [T.StructField("user_id", T.StringType())]
-    + [T.StructField(c, T.IntegerType() if c == "age" else T.StringType()) for c in MEMBER_COLUMNS]
+    + [T.StructField(c, T.StringType()) for c in MEMBER_COLUMNS]
     + [T.StructField(CORRUPT, T.StringType())]
 )
 
@@ -77,7 +77,10 @@ def member_changes(changes: DataFrame) -> DataFrame:
     env = distinct_envelopes(changes, "user_info").where(F.col("op").isin(ACCEPTED_OPS) & F.col("after").isNotNull())
     env = env.withColumn("m", F.from_json("after", MEMBER_SCHEMA, _JSON_OPTS))
     env = env.where(F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull() & F.col("m.user_id").isNotNull())
-    return env.select("seq", "op", *[F.col(f"m.{c}").alias(c) for c in ["user_id", *MEMBER_COLUMNS]])
+    # A cell that isn't the number it should be is null; it doesn't cost the row.
+    cells = {c: F.col(f"m.{c}") for c in ["user_id", *MEMBER_COLUMNS]}
+    cells["age"] = cells["age"].try_cast("double").try_cast("int")
+    return env.select("seq", "op", *[cell.alias(c) for c, cell in cells.items()])
 
 
 def flatten_changes(changes: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from storelens.functions.times import local_date, parse_local_time
 
 CORRUPT = "_corrupt_record"
 
+# Numbers are read as text first, so that one odd value doesn't cost the whole line.
 APP_LOG_SCHEMA = T.StructType(
     [
         T.StructField(
@@ -24,7 +25,7 @@ APP_LOG_SCHEMA = T.StructType(
                 [
                     T.StructField("page_id", T.StringType()),
                     T.StructField("last_page_id", T.StringType()),
-                    T.StructField("during_time", T.LongType()),
+                    T.StructField("during_time", T.StringType()),
                     T.StructField("item", T.StringType()),
                     T.StructField("item_type", T.StringType()),
                 ]
@@ -37,13 +38,13 @@ APP_LOG_SCHEMA = T.StructType(
                     [
                         T.StructField("item", T.StringType()),
                         T.StructField("item_type", T.StringType()),
-                        T.StructField("pos_id", T.LongType()),
-                        T.StructField("order", T.LongType()),
+                        T.StructField("pos_id", T.StringType()),
+                        T.StructField("order", T.StringType()),
                     ]
                 )
             ),
         ),
-        T.StructField("ts", T.LongType()),
+        T.StructField("ts", T.StringType()),
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
@@ -76,11 +77,12 @@ def parse_app_logs(app_logs: DataFrame, distinct_lines: bool = False, tz: str =
     src = app_logs.select("log").distinct() if distinct_lines else app_logs.select("log")
     parsed = src.select(F.from_json("log", APP_LOG_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}).alias("j"))
     ok = parsed.where(F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull())
-    return ok.select(
-        "j.common", "j.page", "j.displays", "j.ts",
-        F.timestamp_millis("j.ts").alias("event_time"),
-        local_date(F.timestamp_millis("j.ts"), tz).alias("log_date"),
-    )
+    number = lambda c: F.coalesce(c.try_cast("long"), c.try_cast("double").try_cast("long"))
+    page = F.when(F.col("j.page").isNotNull(), F.col("j.page").withField("during_time", number(F.col("j.page.during_time"))))
+    displays = F.transform("j.displays", lambda d: F.when(d.isNotNull(), d.withField("pos_id", number(d["pos_id"])).withField("order", number(d["order"]))))
+    read = ok.select("j.common", page.alias("page"), displays.alias("displays"), number(F.col("j.ts")).alias("ts"))
+    time = F.timestamp_millis("ts")
+    return read.select("*", time.alias("event_time"), local_date(time, tz).alias("log_date"))
 
 
 def page_logs(app_logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
