@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.components import components
-from storelens.llm.tables import saved, shuffle_width
+from storelens.llm.tables import saved, shuffle_width, small_side
 from storelens.llm.words import chunks, mixed, shingle_sets
 
 #: Counters of the shingle frequency table; its size is fixed, whatever the input.
@@ -322,9 +322,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         both.sort()
         return _reached(int(np.count_nonzero(both[1:] == both[:-1])), len(both), similarity)
 
+    pairs = saved(pairs, "pairs")
     for column, test in (("profile", possible), ("items", equal)):
-        a = sets.select(F.col("node").alias("a"), F.col(column).alias("x"))
-        b = sets.select(F.col("node").alias("b"), F.col(column).alias("y"))
+        ends = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
+        needed = sets.join(ends, "node", "left_semi")
+        a = needed.select(F.col("node").alias("a"), F.col(column).alias("x"))
+        b = needed.select(F.col("node").alias("b"), F.col(column).alias("y"))
         both = pairs.join(b, "b").join(a, "a").select("a", "b", "x", "y")
         pairs = saved(both.mapInArrow(compared(test), "a long, b long").distinct(), "pairs")
     return pairs
