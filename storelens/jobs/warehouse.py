@@ -53,7 +53,8 @@ def daily_sku_sales(spark, tables_dir):
 
 
 def sku_sales_top(spark, tables_dir, dt: str = SKU_RANKING_DAY):
-    return products.sku_sales_top(daily_sku_sales(spark, tables_dir), dt).select(
+    t = _t(spark, tables_dir)
+    return products.sku_sales_top(products.daily_sku_sales(t.order_detail, t.order_info, t.sku_info, day=dt), dt).select(
         "dt", "sku_id", "sku_name", "category1_name", "tm_name", "sales_amount", "sales_rank"
     )
 

@@ -146,8 +146,8 @@ def user_funnel(app_logs: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_T
 
 # ------------------------------------------------------------------- orders
 
-def _buyer_orders(order_info: DataFrame, tz: str) -> DataFrame:
-    return dated_orders(order_info, tz).where(F.col("user_id").isNotNull())
+def _buyer_orders(order_info: DataFrame, tz: str, last: str | None = None, days: int | None = None) -> DataFrame:
+    return dated_orders(order_info.where(F.col("user_id").isNotNull()), tz, last, days)
 
 
 def new_buyers(order_info: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
@@ -161,17 +161,16 @@ def new_buyers(order_info: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_
 
 
 def consecutive_buyers(order_info: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
-    day = F.lit(dt).cast("date")
-    days = _buyer_orders(order_info, tz).where(F.col("order_date").between(F.date_sub(day, 6), day))
-    days = days.select("user_id", "order_date").distinct()
+    days = _buyer_orders(order_info, tz, dt, 7).select("user_id", "order_date").distinct()
     w = Window.partitionBy("user_id").orderBy("order_date")
     runs = days.withColumn("third", F.lead("order_date", 2).over(w)).where(F.datediff("third", "order_date") == 2)
     count = runs.agg(F.count_distinct("user_id").alias("n"))
     return count.select(F.lit(dt).alias("dt"), F.lit(7).alias("recent_days"), F.col("n").cast("long").alias("order_continuously_user_count"))
 
 
-def _brand_lines(order_detail: DataFrame, order_info: DataFrame, sku: DataFrame, tz: str) -> DataFrame:
-    orders = _buyer_orders(order_info, tz).select(F.col("id").alias("order_id"), "user_id", "order_date")
+def _brand_lines(order_detail: DataFrame, order_info: DataFrame, sku: DataFrame, dt: str, tz: str) -> DataFrame:
+    """Order lines of the longest period up to ``dt`` with their buyer, brand and categories."""
+    orders = _buyer_orders(order_info, tz, dt, max(PERIODS)).select(F.col("id").alias("order_id"), "user_id", "order_date")
     dims = sku.select(
         F.col("id").alias("sku_id"), "tm_id", "tm_name", "category1_id", "category1_name",
         "category2_id", "category2_name", "category3_id", "category3_name",
@@ -180,8 +179,7 @@ def _brand_lines(order_detail: DataFrame, order_info: DataFrame, sku: DataFrame,
 
 
 def brand_repeat_rate(order_detail, order_info, sku, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
-    day = F.lit(dt).cast("date")
-    lines = _brand_lines(order_detail, order_info, sku, tz).where(F.col("order_date").between(F.date_sub(day, 29), day))
+    lines = _brand_lines(order_detail, order_info, sku, dt, tz)
     per_buyer = lines.groupBy("tm_id", "tm_name", "user_id").agg(F.count_distinct("order_id").alias("orders"))
     per_brand = per_buyer.groupBy("tm_id", "tm_name").agg(
         (F.count_if(F.col("orders") >= 2) / F.count(F.lit(1))).alias("order_repeat_rate")
@@ -191,7 +189,7 @@ def brand_repeat_rate(order_detail, order_info, sku, dt: str = REPORT_DATE, tz:
 
 
 def orders_by_brand(order_detail, order_info, sku, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
-    lines = with_periods(_brand_lines(order_detail, order_info, sku, tz), "order_date", dt)
+    lines = with_periods(_brand_lines(order_detail, order_info, sku, dt, tz), "order_date", dt)
     per = lines.groupBy("recent_days", "tm_id", "tm_name").agg(
         F.count_distinct("order_id").alias("order_count"), F.count_distinct("user_id").alias("order_user_count")
     )
@@ -199,7 +197,7 @@ def orders_by_brand(order_detail, order_info, sku, dt: str = REPORT_DATE, tz: st
 
 
 def orders_by_category(order_detail, order_info, sku, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
-    lines = with_periods(_brand_lines(order_detail, order_info, sku, tz), "order_date", dt)
+    lines = with_periods(_brand_lines(order_detail, order_info, sku, dt, tz), "order_date", dt)
     cats = ["category1_id", "category1_name", "category2_id", "category2_name", "category3_id", "category3_name"]
     per = lines.groupBy("recent_days", *cats).agg(
         F.count_distinct("order_id").alias("order_count"), F.count_distinct("user_id").alias("order_user_count")
@@ -208,7 +206,7 @@ def orders_by_category(order_detail, order_info, sku, dt: str = REPORT_DATE, tz:
 
 
 def orders_by_province(order_info: DataFrame, provinces: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
-    orders = dated_orders(order_info, tz)
+    orders = dated_orders(order_info, tz, dt, max(PERIODS))
     # The province table is a fixed-size dimension; its size is checked before broadcasting.
     prov = provinces.select("province_id", "province_name", "area_code", "iso_code", F.col("iso_3166_2").alias("iso_code_3166_2"))
     prov = F.broadcast(prov) if provinces.count() <= 1_000_000 else prov
@@ -222,7 +220,7 @@ def orders_by_province(order_info: DataFrame, provinces: DataFrame, dt: str = RE
 
 
 def order_to_pay_interval(order_info: DataFrame, actions: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
-    pays = actions_once(actions).where((F.col("action_type") == "payment") & F.col("order_id").isNotNull())
+    pays = actions.where((F.col("action_type") == "payment") & F.col("order_id").isNotNull())
     first_pay = pays.groupBy("order_id").agg(F.min("action_time").alias("paid"))
     first_pay = first_pay.where(local_date("paid", tz) == F.lit(dt).cast("date"))
     orders = dated_orders(order_info, tz).select(F.col("id").alias("order_id"), "created")
@@ -234,7 +232,7 @@ def order_to_pay_interval(order_info: DataFrame, actions: DataFrame, dt: str = R
 # ------------------------------------------------------------------ actions
 
 def cart_top_by_category(actions: DataFrame, sku: DataFrame, dt: str = REPORT_DATE, n: int = 3, tz: str = BUSINESS_TZ) -> DataFrame:
-    carts = actions_once(actions).where((F.col("action_type") == "cart") & (local_date("action_time", tz) <= F.lit(dt).cast("date")))
+    carts = actions_once(actions.where((F.col("action_type") == "cart") & (local_date("action_time", tz) <= F.lit(dt).cast("date"))))
     per = carts.groupBy("sku_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("cart_num"))
     dims = sku.select(
         F.col("id").alias("sku_id"), "sku_name", "category1_id", "category1_name", "category2_id", "category2_name",
@@ -248,9 +246,8 @@ def cart_top_by_category(actions: DataFrame, sku: DataFrame, dt: str = REPORT_DA
 
 
 def favorites_top_by_brand(actions: DataFrame, sku: DataFrame, dt: str = REPORT_DATE, n: int = 3, tz: str = BUSINESS_TZ) -> DataFrame:
-    fav = actions_once(actions).where(
-        (F.col("action_type") == "favor") & ~F.col("is_cancel") & (local_date("action_time", tz) == F.lit(dt).cast("date"))
-    )
+    chosen = (F.col("action_type") == "favor") & ~F.col("is_cancel") & (local_date("action_time", tz) == F.lit(dt).cast("date"))
+    fav = actions_once(actions.where(chosen))
     per = fav.groupBy("sku_id").agg(F.count(F.lit(1)).alias("favor_count"))
     dims = sku.select(F.col("id").alias("sku_id"), "sku_name", "tm_id", "tm_name")
     j = per.join(dims, "sku_id")
@@ -260,7 +257,7 @@ def favorites_top_by_brand(actions: DataFrame, sku: DataFrame, dt: str = REPORT_
 
 
 def coupon_stats(actions: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
-    uses = actions_once(actions).where((F.col("action_type") == "coupon") & (local_date("action_time", tz) == F.lit(dt).cast("date")))
+    uses = actions_once(actions.where((F.col("action_type") == "coupon") & (local_date("action_time", tz) == F.lit(dt).cast("date"))))
     per = uses.groupBy("coupon_id").agg(
         F.min("coupon_name").alias("coupon_name"),
         F.count(F.lit(1)).alias("used_count"),

@@ -63,11 +63,19 @@ def actions_once(shop_actions: DataFrame) -> DataFrame:
     return shop_actions.dropDuplicates(["action_id"])
 
 
-def dated_orders(order_info: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+def dated_orders(order_info: DataFrame, tz: str = BUSINESS_TZ, last: str | None = None, days: int | None = None) -> DataFrame:
     """Orders (one per id) with a parseable create time, its instant
-    ``created`` and local ``order_date``."""
-    o = orders_once(order_info).withColumn("created", parse_local_time("create_time", tz=tz))
-    return o.where(F.col("created").isNotNull()).withColumn("order_date", local_date("created", tz))
+    ``created`` and local ``order_date``.
+
+    With ``last``, only orders up to that date, and with ``days`` only those of
+    so many days ending on it; others are dropped before repeated loads are
+    looked for."""
+    o = order_info.withColumn("created", parse_local_time("create_time", tz=tz)).where(F.col("created").isNotNull())
+    o = o.withColumn("order_date", local_date("created", tz))
+    if last is not None:
+        age = F.datediff(F.lit(last).cast("date"), "order_date")
+        o = o.where((age >= 0) & (age < days) if days else age >= 0)
+    return orders_once(o)
 
 
 def parse_app_logs(app_logs: DataFrame, distinct_lines: bool = False, tz: str = BUSINESS_TZ) -> DataFrame:
