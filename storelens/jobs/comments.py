@@ -50,3 +50,15 @@ def member_buckets(spark, tables_dir):
 
 def user_demographics(spark, tables_dir):
     return plan.user_demographics(_changes(spark, tables_dir))
+
+
+def member_history(spark, tables_dir):
+    return plan.member_history(_changes(spark, tables_dir))
+
+
+def stale_member_keys(spark, tables_dir):
+    return plan.stale_member_keys(_changes(spark, tables_dir))
+
+
+def user_blacklist(spark, tables_dir):
+    return plan.user_blacklist(comment_moderation(spark, tables_dir))

@@ -43,3 +43,7 @@ def order_line_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.late_order_messages(_feed(spark, tables_dir))
+
+
+def gmv_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.gmv_reconciliation(_feed(spark, tables_dir))

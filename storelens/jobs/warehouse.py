@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from storelens.plans import adhoc, products, quotes, reports, storage
+from storelens.session import fresh_dir
+from storelens.sinks.files import write_partitioned_table
 from storelens.sources.tables import Tables
 from storelens.sources.warehouse import explode_impressions as _impressions
 
@@ -193,3 +195,16 @@ def approx_product_uv(spark, tables_dir):
 
 def order_info_rejects(spark, tables_dir):
     return storage.order_info_rejects(_t(spark, tables_dir).order_info)
+
+
+def high_value_users(spark, tables_dir):
+    return reports.high_value_users(_t(spark, tables_dir).order_info)
+
+
+def order_lines_wide(spark, tables_dir):
+    """Stores the order lines by order day, those without a day included, and returns the stored table."""
+    t = _t(spark, tables_dir)
+    lines = products.order_lines_wide(t.order_detail, t.order_info, t.sku_info, t.provinces, t.shop_actions)
+    path = fresh_dir(spark, "order-lines-wide")
+    write_partitioned_table(lines.hint("rebalance", "order_date"), path, "order_date")
+    return spark.read.schema(lines.schema).parquet(path).select(lines.columns)

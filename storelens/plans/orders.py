@@ -3,7 +3,7 @@ dashboard, latest line state and lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens import BUSINESS_TZ
@@ -104,3 +104,27 @@ def late_order_messages(feed: DataFrame, allowance_seconds: float = 1.0, tz: str
         watermark.alias("watermark"),
         seconds_between(watermark, "event_time").alias("behind_s"),
     )
+
+
+def gmv_reconciliation(feed: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Per day, GMV over all messages beside GMV that counts each order line
+    once, by its last message.  A line without an id can't be matched and
+    counts with every message."""
+    known = not_blank("id")
+    lines = gmv_lines(feed, tz).select(
+        "ds", "feed_offset", F.col("total_amount").alias("amount"),
+        F.when(known, F.col("id")).alias("line"), F.when(known, None).otherwise(F.col("feed_offset")).alias("alone"),
+    )
+    days = lines.groupBy("line", "alone", "ds").agg(
+        F.sum("amount").alias("published"), F.count(F.lit(1)).alias("messages"), F.max(F.struct("feed_offset", "amount")).alias("last")
+    )
+    newest = F.max("last.feed_offset").over(Window.partitionBy("line", "alone"))
+    days = days.withColumn("counts", F.col("last.feed_offset") == newest)
+    latest = F.coalesce(F.sum(F.when(F.col("counts"), F.col("last.amount"))), F.lit(0))
+    return days.groupBy("ds").agg(
+        F.sum("published").cast("decimal(18,2)").alias("published_gmv"),
+        latest.cast("decimal(18,2)").alias("latest_gmv"),
+        (F.sum("published") - latest).cast("decimal(18,2)").alias("overcount"),
+        F.sum("messages").alias("message_count"),
+        F.count_if("counts").alias("line_count"),
+    )

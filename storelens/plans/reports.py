@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from storelens import BUSINESS_TZ
 from storelens.functions.times import local_date, seconds_between
+from storelens.operators.ranking import smaller_counts
 from storelens.sources.warehouse import actions_once, dated_orders, lines_once, page_logs, parse_app_logs
 
 PERIODS = [1, 7, 30]
+PAID_STATUS = "1002"
 # Business date of the reports when none is given.
 REPORT_DATE = "2026-04-14"
 FUNNEL_PAGES = [("home_count", "home"), ("good_detail_count", "good_detail"), ("cart_count", "cart"),
@@ -229,6 +231,26 @@ def order_to_pay_interval(order_info: DataFrame, actions: DataFrame, dt: str = R
     return out.select(F.lit(dt).alias("dt"), "order_to_pay_interval_avg")
 
 
+def high_value_users(order_info: DataFrame, dt: str = REPORT_DATE, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Buyers scored 1 to 5 by how recently, how often and for how much they
+    bought up to ``dt``; those with at least 4 in all three are of high value.
+
+    A score is the fifth of all buyers that a buyer is in, equal values alike."""
+    paid = _buyer_orders(order_info.where(F.col("order_status") == PAID_STATUS), tz, dt)
+    users = paid.groupBy("user_id").agg(
+        F.min(_days_before(dt, F.col("order_date"))).cast("int").alias("recency_days"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum(F.col("final_total_amount").cast("decimal(16,2)")), F.lit(0)).cast("decimal(16,2)").alias("total_amount"),
+    ).withColumn("freshness", -F.col("recency_days"))
+    everyone = users.agg(F.count(F.lit(1)).alias("n")).scalar()
+    scored = users
+    for measure, score in (("freshness", "recency_score"), ("order_count", "frequency_score"), ("total_amount", "amount_score")):
+        below = smaller_counts(users, measure).select(measure, (1 + F.floor(5 * F.col("smaller") / everyone)).cast("int").alias(score))
+        scored = scored.join(below, measure)
+    scores = ["recency_score", "frequency_score", "amount_score"]
+    return scored.select("user_id", "recency_days", "order_count", "total_amount", *scores, (F.least(*scores) >= 4).alias("is_high_value"))
+
+
 # ------------------------------------------------------------------ actions
 
 def cart_top_by_category(actions: DataFrame, sku: DataFrame, dt: str = REPORT_DATE, n: int = 3, tz: str = BUSINESS_TZ) -> DataFrame:

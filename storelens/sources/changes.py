@@ -80,7 +80,7 @@ def member_changes(changes: DataFrame) -> DataFrame:
     # A cell that isn't the number it should be is null; it doesn't cost the row.
     cells = {c: F.col(f"m.{c}") for c in ["user_id", *MEMBER_COLUMNS]}
     cells["age"] = cells["age"].try_cast("double").try_cast("int")
-    return env.select("seq", "op", *[cell.alias(c) for c, cell in cells.items()])
+    return env.select("seq", "op", "ts_ms", *[cell.alias(c) for c, cell in cells.items()])
 
 
 def flatten_changes(changes: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from storelens.sources.warehouse import parse_app_logs
 
 def test_member_with_age_as_text_stays(spark):
     source = "named_struct('db', 'shop', 'schema', 'public', 'table', 'user_info')"
-    rows = [(1, "c", json.dumps({"user_id": "a", "age": "31"})), (2, "c", json.dumps({"user_id": "b", "age": "old"}))]
-    changes = spark.createDataFrame(rows, "seq long, op string, after string").withColumn("source", F.expr(source))
+    rows = [(1, "c", 0, json.dumps({"user_id": "a", "age": "31"})), (2, "c", 0, json.dumps({"user_id": "b", "age": "old"}))]
+    changes = spark.createDataFrame(rows, "seq long, op string, ts_ms long, after string").withColumn("source", F.expr(source))
     assert {r.user_id: r.age for r in member_changes(changes).collect()} == {"a": 31, "b": None}
 
 
