@@ -232,56 +232,33 @@ def top_path_changes(spark, work_dir: str) -> DataFrame | None:
 # ----------------------------------------------------------------- profiles
 
 def start_profiles(
-    logs: DataFrame, work_dir: str, lateness_seconds: float = 5.0, every: int = 5, tz: str = BUSINESS_TZ,
-    trigger: dict | None = None,
+    logs: DataFrame, work_dir: str, every: int = 5, tz: str = BUSINESS_TZ, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Fold each user's events in event order once the watermark passes
-    them; emit the running profile at every ``every``-th event and keep the
-    latest full profile per user."""
+    """Keep each user's running profile at every ``every``-th event and the
+    latest full profile.
+
+    Events count at their place in time however late they arrive: the users of
+    a batch are folded anew from all their events, and rows that change are
+    replaced by their key."""
     spark = logs.sparkSession
-    history = EventHistory(spark, f"{work_dir}/history", lateness_seconds)
+    updates = KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"])
     profiles = KeyedTable(spark, f"{work_dir}/profiles", ["user_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        timed = with_epoch(b, "logs", "ts", "_event_time").where(
-            clickstream.not_blank("user_id") & F.col("_event_time").isNotNull()
-        )
-        acc = history.accept(timed, "_event_time", batch_id)
-        write_batch(acc.late.drop("_event_time"), f"{work_dir}/late", batch_id)
-        if acc.watermark is not None:
-            low = acc.previous_watermark if acc.previous_watermark is not None else -(2**62)
-            hist = history.rows(batch_id)
-            ready = hist.where(F.unix_micros("_event_time") <= F.lit(acc.watermark)).drop("_event_time")
-            newly_users = hist.where(
-                (F.unix_micros("_event_time") <= F.lit(acc.watermark)) & (F.unix_micros("_event_time") > F.lit(low))
-            ).select("user_id").distinct()
-            mine = ready.join(newly_users, "user_id", "left_semi")
-            updates = clickstream.profile_updates(mine, every, tz)
-            upto = F.lit(acc.watermark)
-            # Emit only the updates whose n-th event became final in this batch.
-            marks = clickstream.classify_behavior(mine, tz).withColumn(
-                "event_number", F.row_number().over(Window.partitionBy("user_id").orderBy("event_time", "log_id")).cast("long")
-            ).where((F.unix_micros("event_time") > F.lit(low)) & (F.unix_micros("event_time") <= upto))
-            fresh = updates.join(marks.select("user_id", "event_number"), ["user_id", "event_number"], "left_semi")
-            write_batch(fresh, f"{work_dir}/updates", batch_id)
-            # The stored profile is an order-free aggregate, so late rows set
-            # aside from the running updates still count in it.
-            late = read_batches(spark, f"{work_dir}/late")
-            late = late.where(F.col("batch_id") <= batch_id).drop("batch_id") if late is not None else None
-            refresh = newly_users.unionByName(acc.late.select("user_id")).distinct()
-            whole = ready.join(refresh, "user_id", "left_semi")
-            if late is not None:
-                whole = whole.unionByName(late.join(refresh, "user_id", "left_semi"))
-            profiles.upsert(clickstream.user_profiles(whole, tz), batch_id)
-        b.unpersist()
+        write_batch(batch.where(clickstream.not_blank("user_id")), f"{work_dir}/events", batch_id)
+        events = read_batches(spark, f"{work_dir}/events")
+        if events is None:
+            return
+        users = events.where(F.col("batch_id") == batch_id).select("user_id").distinct()
+        whole = events.where(F.col("batch_id") <= batch_id).drop("batch_id").join(users, "user_id", "left_semi")
+        updates.upsert(clickstream.profile_updates(whole, every, tz), batch_id)
+        profiles.upsert(clickstream.user_profiles(whole, tz), batch_id)
 
     return _start(logs, "profiles", work_dir, handle, trigger)
 
 
 def profile_update_rows(spark, work_dir: str) -> DataFrame | None:
-    df = read_batches(spark, f"{work_dir}/updates")
-    return None if df is None else df.drop("batch_id")
+    return KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"]).read()
 
 
 def profiles_table(spark, work_dir: str) -> DataFrame | None:
