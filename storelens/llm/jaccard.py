@@ -56,20 +56,26 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     members = saved(members.join(members.groupBy("node").agg(F.count("*").alias("weight")), "node"), "members")
 
     # One document stands for all that have its set.
-    named = nodes.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc"))
-    wanted = _filter(members.select("node").distinct().join(named, "node").select("doc"))
-    sets = saved(docs.mapInArrow(_sets(shingle, wanted), "node long, profile binary, items binary"), "sets")
+    named = saved(nodes.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc")), "names")
+
+    def described(some: DataFrame, column: str) -> DataFrame:
+        """The profiles or the items of the given sets, read from the texts again."""
+        wanted = _filter(some.join(named, "node").select("doc"))
+        sets = docs.mapInArrow(_sets(shingle, wanted, column), f"node long, {column} binary")
+        return saved(sets.join(some, "node", "left_semi"), column)
+
+    profiles = described(members.select("node").distinct(), "profile")
 
     # The member that most entries have is the likeliest to resemble the others.
     hubs = members.groupBy("entry").agg(F.max_by("node", F.struct("weight", "node")).alias("hub"))
     members = saved(members.join(hubs, "entry"), "members")
     first = members.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b"))
-    links = _verified(first.distinct(), sets, similarity)
+    links = _verified(first.distinct(), profiles, described, similarity)
     groups = components(links)
     placed = members.where("n > 2").join(groups, "node", "left").select("hub", "entry", "node", F.coalesce("root", "node").alias("root"))
     apart = placed.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("entry")
     placed = saved(placed.join(apart, "entry"), "apart")
-    more = _verified(_paired(placed, sets, width, similarity), sets, similarity)
+    more = _verified(_paired(placed, profiles, width, similarity), profiles, described, similarity)
     if not more.isEmpty():
         groups = components(links.unionAll(more))
 
@@ -278,8 +284,8 @@ def _slot(docs: pa.Array) -> np.ndarray:
     return (mixed(numbers) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _sets(shingle: int, wanted):
-    """The sets of wanted documents as sorted 32-bit hashes, with how many start with each byte."""
+def _sets(shingle: int, wanted, column: str):
+    """The sets of wanted documents: their ``items`` as sorted 32-bit hashes, or as a ``profile`` how many start with each byte."""
 
     def run(batches):
         for batch in batches:
@@ -289,20 +295,18 @@ def _sets(shingle: int, wanted):
             for part in chunks(iter([batch])):
                 found = [x for x in shingle_sets(part.column("text"), shingle) if len(x)]
                 items = [(x >> np.uint64(32)).astype(np.uint32) for x in found]
-                profiles = [np.bincount(x >> np.uint32(24), minlength=256).astype(np.uint16).tobytes() for x in items]
-                yield pa.record_batch(
-                    [pa.array([_node(x) for x in found], pa.int64()), pa.array(profiles, pa.binary()), pa.array([x.tobytes() for x in items], pa.binary())],
-                    ["node", "profile", "items"],
-                )
+                if column == "profile":
+                    items = [np.bincount(x >> np.uint32(24), minlength=256).astype(np.uint16) for x in items]
+                yield pa.record_batch([pa.array([_node(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in items], pa.binary())], ["node", column])
 
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, profiles: DataFrame, described, similarity: float) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity.
 
     Two sets share no more than their profiles do, which spares most pairs the
-    comparison of their items.
+    comparison of their items; only sets that need it have their items stored.
     """
 
     def compared(test):
@@ -325,7 +329,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     pairs = saved(pairs, "pairs")
     for column, test in (("profile", possible), ("items", equal)):
         ends = small_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
-        needed = sets.join(ends, "node", "left_semi")
+        needed = profiles.join(ends, "node", "left_semi") if column == "profile" else described(ends, column)
         a = needed.select(F.col("node").alias("a"), F.col(column).alias("x"))
         b = needed.select(F.col("node").alias("b"), F.col(column).alias("y"))
         both = pairs.join(b, "b").join(a, "a").select("a", "b", "x", "y")
