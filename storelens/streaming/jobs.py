@@ -9,10 +9,11 @@ checkpoint leaves them unchanged.
 - Running totals (region drill-down) use Spark's own stateful aggregation
   in update mode; daily page views use an event-time window with a
   watermark in append mode.
-- Order-dependent jobs (GMV windows, session paths, profiles, labels) keep
-  a watermarked history of accepted rows and recompute only the affected
-  days, user-days or users with the same plans as the batch jobs, so the
-  stream's final state equals the batch result.
+- Order-dependent jobs (GMV windows, session paths, labels) keep a
+  watermarked history of accepted rows and recompute only the affected days
+  or user-days with the same plans as the batch jobs, so the stream's final
+  state equals the batch result.  Profiles keep all events, without a
+  watermark, and recompute the users of each batch.
 """
 
 from __future__ import annotations
