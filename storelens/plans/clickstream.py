@@ -329,14 +329,8 @@ def profile_updates(logs: DataFrame, every: int = 5, tz: str = BUSINESS_TZ) -> D
     single task."""
     b = classify_behavior(logs, tz).withColumn("ds", local_date("event_time", tz))
     b = b.withColumn("_hour", F.floor(F.unix_micros("event_time") / 3_600_000_000))
-    # Every event of an hour chunk has the same local day (the zone offset is
-    # whole hours), so login days so far are counted per chunk.
-    chunks = b.select("user_id", "_hour", "ds").distinct()
-    by_chunk = Window.partitionBy("user_id").orderBy("_hour")
-    first_of_day = (F.lag("ds").over(by_chunk).isNull() | (F.lag("ds").over(by_chunk) != F.col("ds"))).cast("int")
-    days = chunks.withColumn("_first", first_of_day).select(
-        "user_id", "_hour", F.sum("_first").over(by_chunk.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("login_days_count")
-    )
+    by_day = Window.partitionBy("user_id").orderBy("ds")
+    days = b.select("user_id", "ds").distinct().withColumn("login_days_count", F.row_number().over(by_day))
     values = {
         "purchase_count": F.col("is_purchase").cast("long"),
         "search_count": F.col("is_search").cast("long"),
@@ -344,7 +338,7 @@ def profile_updates(logs: DataFrame, every: int = 5, tz: str = BUSINESS_TZ) -> D
         **{f"_n_{p}": (F.col("day_part") == p).cast("long") for p in DAY_PARTS},
     }
     df = chunked_running_sums(b, "user_id", "_hour", ["event_time", "log_id"], values, "event_number")
-    df = df.where(F.col("event_number") % every == 0).join(days, ["user_id", "_hour"])
+    df = df.where(F.col("event_number") % every == 0).join(days, ["user_id", "ds"])
     tags = behavior_tags(F.col("purchase_count") > 0, F.col("search_count") > 0, F.col("browse_count") > 0, F.col("login_days_count"))
     return df.select(
         "user_id",
@@ -372,12 +366,3 @@ def clean_product_ids(logs: DataFrame) -> DataFrame:
     return logs.where(F.col("product_id").isNotNull()).select(
         "log_id", F.col("product_id").alias("raw_product_id"), clean_log_product_id("product_id").alias("product_id")
     )
-
-
-def strict_user_logs(logs: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
-    """Logs with a user and a strict (10 or 13 digit) time, with local day."""
-    t = epoch_strict("ts")
-    return logs.where(not_blank("user_id")).withColumn("event_time", t).where(F.col("event_time").isNotNull()).withColumn(
-        "ds", local_date("event_time", tz)
-    )
-

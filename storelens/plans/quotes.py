@@ -21,14 +21,13 @@ QUOTE_SCHEMA = T.StructType(
                 T.StructType(
                     [
                         T.StructField("currencyCode", T.StringType()),
-                        T.StructField("buyRate", T.DoubleType()),
-                        T.StructField("sellRate", T.DoubleType()),
+                        # Read as text: a rate that isn't a number is null and doesn't cost the snapshot.
+                        T.StructField("buyRate", T.StringType()),
+                        T.StructField("sellRate", T.StringType()),
                     ]
                 )
             ),
         ),
-        T.StructField("update_time", T.StringType()),
-        T.StructField("timestamp", T.LongType()),
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
@@ -45,7 +44,15 @@ def snapshot_content(payload) -> "F.Column":
     (sorted keys, numbers by value); null when not a JSON object."""
     as_map = F.try_variant_get(F.try_parse_json(payload), "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: k != "timestamp")
-    return F.to_json(F.parse_json(F.to_json(kept)))
+    text = F.to_json(F.parse_json(F.to_json(kept)))
+    parts = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+'), F.lit(0))
+    return F.array_join(F.transform(parts, _by_value), "")
+
+
+def _by_value(part) -> "F.Column":
+    """A number in one spelling for all that equal it (1e-5 and 0.00001); other parts stay."""
+    number = F.concat_ws("~", part.try_cast("decimal(38,18)").cast("string"), part.try_cast("double").cast("string"))
+    return F.when(part.rlike("^-?[0-9]"), number).otherwise(part)
 
 
 def changed_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def quote_summary(snapshots: DataFrame) -> DataFrame:
     cols = []
     for cur in MAJOR_CURRENCIES:
         first = F.get(F.filter(data, _is(cur)), 0)
-        cols += [first["buyRate"].alias(f"{cur.lower()}_buy"), first["sellRate"].alias(f"{cur.lower()}_sell")]
+        cols += [first[f"{side}Rate"].try_cast("double").alias(f"{cur.lower()}_{side}") for side in ("buy", "sell")]
     codes = F.array_distinct(F.filter(F.transform(data, lambda q: q["currencyCode"]), lambda c: c.isNotNull()))
     return s.select(
         "snapshot_id", "feed", "polled_at",
@@ -84,7 +91,7 @@ def _is(cur: str):
 def stale_quotes(snapshots: DataFrame, as_of: str = AS_OF, interval_hours: int = INTERVAL_HOURS) -> DataFrame:
     s = _parsed(snapshots)
     quotes = s.where("readable").select("feed", "polled_at", F.explode("j.data").alias("q"))
-    quotes = quotes.select("feed", "polled_at", F.col("q.currencyCode").alias("currency"), F.col("q.buyRate").alias("buy"))
+    quotes = quotes.select("feed", "polled_at", F.col("q.currencyCode").alias("currency"), F.col("q.buyRate").try_cast("double").alias("buy"))
     # Keys: every board times every currency seen.  Boards and currency
     # codes are small domains; one aggregation collects both sets into a
     # single row, which is expanded into the pairs.

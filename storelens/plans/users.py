@@ -263,9 +263,14 @@ THROTTLE_GAP_SECONDS = 600
 
 
 def join_logs_comments(logs: DataFrame, changes: DataFrame, lexicon: DataFrame, within: int = JOIN_WITHIN_SECONDS) -> DataFrame:
+    return join_logs_verdicts(logs, comment_moderation(changes, lexicon), within)
+
+
+def join_logs_verdicts(logs: DataFrame, verdicts: DataFrame, within: int = JOIN_WITHIN_SECONDS) -> DataFrame:
+    """Logs and moderated comments of one user at most ``within`` seconds apart."""
     left = with_epoch(logs.where(not_blank("user_id")), "logs", "ts", "log_time").where(F.col("log_time").isNotNull())
     left = left.select("user_id", "log_id", "log_time")
-    right = verdict_times(comment_moderation(changes, lexicon)).where(F.col("comment_time").isNotNull())
+    right = verdict_times(verdicts).where(F.col("comment_time").isNotNull())
     right = right.select("user_id", "seq", "comment_time")
     pairs = interval_join(left, right, "user_id", "log_time", "comment_time", within)
     return pairs.select("user_id", "log_id", "log_time", "seq", "comment_time")
@@ -330,6 +335,48 @@ def activity_snapshots(logs: DataFrame, changes: DataFrame, lexicon: DataFrame,
     )
 
 
+def association_states(logs: DataFrame, verdicts: DataFrame, gap: int = THROTTLE_GAP_SECONDS, tz: str = BUSINESS_TZ) -> DataFrame:
+    """What is known of a user at each joined activity that throttling keeps.
+
+    Logins, devices, products and spend count over all joined pairs up to the
+    kept one.  Only the first pair of each device, product and order and the
+    last of each day can change them, so kept pairs are joined with those."""
+    pairs = join_logs_verdicts(logs, verdicts).select("user_id", "log_id", "seq", "log_time").distinct()
+    at = F.struct("log_time", "log_id", "seq").alias("at")
+    kept = throttle(pairs, "user_id", "log_time", ["log_id", "seq"], gap).select("user_id", at, local_date("log_time", tz).alias("ds"))
+    seen = with_epoch(logs, "logs", "ts", "log_time").select(
+        F.col("user_id").alias("u"), F.col("log_id").alias("l"), F.col("log_time").alias("t"), "device", "product_id"
+    )
+    same = (F.col("user_id") == F.col("u")) & (F.col("log_time") == F.col("t")) & F.col("log_id").eqNullSafe(F.col("l"))
+    seen = pairs.join(seen, same).select("user_id", at, "device", "product_id")
+    orders = pairs.join(verdicts.select("seq", "order_id", "total_amount"), "seq").where(F.col("order_id").isNotNull())
+
+    def gains(rows: DataFrame, **cells: Column) -> DataFrame:
+        kinds = {"day": "date", "product": "string", "device": "int", "amount": "long"}
+        return rows.select("user_id", "at", *[cells.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()])
+
+    days = pairs.groupBy("user_id", local_date("log_time", tz).alias("day")).agg(F.max(at).alias("at"))
+    devices = seen.where(F.col("device").isNotNull()).groupBy("user_id", "device").agg(F.min("at").alias("at"))
+    products = seen.where(F.col("product_id").isNotNull()).groupBy("user_id", "product_id").agg(F.min("at").alias("at"))
+    first = orders.groupBy("user_id", "order_id").agg(F.min(F.struct(at, "total_amount")).alias("first"))
+    first = first.select("user_id", "first.at", "first.total_amount")
+    gained = gains(days, day=F.col("day")).unionAll(gains(devices, device=F.lit(1))).unionAll(gains(products, product=F.col("product_id")))
+    gained = gained.unionAll(gains(first, amount=F.col("total_amount")))
+    gained = gained.withColumnsRenamed({"user_id": "u", "at": "since"})
+    before = kept.join(gained, (F.col("user_id") == F.col("u")) & (F.col("since") <= F.col("at")), "left")
+    spend = F.coalesce(F.sum("amount"), F.lit(0))
+    state = before.groupBy("user_id", "at").agg(
+        F.collect_list(F.when(F.col("day") < F.col("ds"), F.col("since.log_time"))).alias("earlier"),
+        F.count("device").alias("device_count"), F.sort_array(F.collect_list("product")).alias("product_ids"), spend.alias("total_spend"),
+    )
+    return state.select("user_id", "at.*", "earlier", "device_count", "product_ids", "total_spend").join(
+        verdicts.select("seq", "sensitive_level"), "seq"
+    ).select(
+        "user_id", "log_id", "seq", "log_time", F.sort_array(F.array_append("earlier", F.col("log_time")), asc=False).alias("login_time"),
+        "device_count", "product_ids", "total_spend", association_level(F.col("total_spend")).alias("consumption_level"), "sensitive_level",
+    )
+
+
 def activity_association(logs: DataFrame, changes: DataFrame, lexicon: DataFrame, gap: int = THROTTLE_GAP_SECONDS) -> DataFrame:
     """Activity snapshots kept at most once per ``gap`` per user (first kept,
     then each at least ``gap`` after the last kept one)."""

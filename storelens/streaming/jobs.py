@@ -7,8 +7,8 @@ are upserted per micro-batch, so a replayed batch after a restart from the
 checkpoint leaves them unchanged.
 
 - Running totals (region drill-down) use Spark's own stateful aggregation
-  in update mode; daily page views use an event-time window with a
-  watermark in append mode.
+  in update mode.  Page views, search-term windows and device windows append
+  each micro-batch's counts, which readers add up.
 - Order-dependent jobs (GMV windows, session paths, labels) keep a
   watermarked history of accepted rows and recompute only the affected days
   or user-days with the same plans as the batch jobs, so the stream's final
@@ -18,9 +18,6 @@ checkpoint leaves them unchanged.
 
 from __future__ import annotations
 
-from datetime import datetime
-from zoneinfo import ZoneInfo
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from storelens import BUSINESS_TZ
 from storelens.functions.times import local_midnight, with_epoch
 from storelens.operators.cumulative import with_slice
-from storelens.plans import clickstream, geo, orders, users
+from storelens.plans import clickstream, comments, geo, orders, users
+from storelens.sinks.files import json_lines
 from storelens.sinks.keyed import KeyedTable, read_batches, write_batch
 from storelens.sources.orders import decode_order_feed
 from storelens.functions.text import clean_order_product_id
@@ -115,37 +113,27 @@ def region_drilldown_table(spark, work_dir: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- page views
 
-def _day_start_offset(tz: str) -> str:
-    """Window start offset that aligns one-day windows to local midnight."""
-    offset = datetime(2020, 1, 1, tzinfo=ZoneInfo(tz)).utcoffset()
-    hours = int(offset.total_seconds() // 3600)
-    return f"{(-hours) % 24} hours"
+def _summed(spark, path: str, count: str) -> DataFrame | None:
+    """The counts that all micro-batches added, by the columns beside them."""
+    added = read_batches(spark, path)
+    if added is None:
+        return None
+    keys = [c for c in added.columns if c not in (count, "batch_id")]
+    return added.groupBy(*keys).agg(F.sum(count).alias(count))
 
 
-def start_page_views(
-    logs: DataFrame, work_dir: str, lateness_seconds: float = 5.0, tz: str = BUSINESS_TZ, trigger: dict | None = None
-) -> StreamingQuery:
-    """Daily business page views as one-day event-time windows; a day's rows
-    are emitted once the watermark passes its end."""
-    events = clickstream.business_page_events(logs, tz).withWatermark("event_time", f"{int(lateness_seconds)} seconds")
-    w = F.window("event_time", "1 day", startTime=_day_start_offset(tz))
-    counts = events.groupBy(w.alias("w"), "log_type").agg(F.count(F.lit(1)).alias("pv"))
-    out = counts.select(F.to_date(F.col("w.end")).alias("_end"), F.col("w.start").alias("start"), F.col("log_type").alias("page_name"), "pv")
-    table = KeyedTable(logs.sparkSession, f"{work_dir}/page_views", ["ds", "page_name"], partition_col="ds")
+def start_page_views(logs: DataFrame, work_dir: str, tz: str = BUSINESS_TZ, trigger: dict | None = None) -> StreamingQuery:
+    """Daily business page views; each micro-batch appends what it adds to
+    its days, so a view counts however late it arrives."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from storelens.functions.times import local_date
-
-        rows = batch.select(local_date("start", tz).alias("ds"), "page_name", "pv")
-        table.upsert(rows, batch_id)
+        write_batch(clickstream.page_views(batch, tz), f"{work_dir}/page_views", batch_id)
 
-    q = out.writeStream.queryName("page_views").outputMode("append")
-    q = q.option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(handle)
-    return q.trigger(**(trigger or CATCH_UP)).start()
+    return _start(logs, "page_views", work_dir, handle, trigger)
 
 
 def page_views_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/page_views", ["ds", "page_name"], partition_col="ds").read()
+    return _summed(spark, f"{work_dir}/page_views", "pv")
 
 
 # ------------------------------------------------------------- session paths
@@ -158,7 +146,7 @@ def start_session_paths(
 ) -> StreamingQuery:
     """Emit session paths for events the watermark has passed, keep path
     counts per (ds, path) up to date, and log the top paths whenever the
-    ranking changes."""
+    ranking changes.  Events behind the watermark are kept in ``late``."""
     spark = logs.sparkSession
     history = EventHistory(spark, f"{work_dir}/history", lateness_seconds)
     counts = KeyedTable(spark, f"{work_dir}/path_counts", ["ds", "path_sequence"], partition_col="ds")
@@ -169,6 +157,7 @@ def start_session_paths(
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         acc = history.accept(events_of(b), "event_time", batch_id)
+        write_batch(acc.late, f"{work_dir}/late", batch_id)
         if acc.watermark is not None:
             low = acc.previous_watermark if acc.previous_watermark is not None else -(2**62)
             hist = history.rows(batch_id)
@@ -325,20 +314,19 @@ def _append_windows(counts: DataFrame, name: str, work_dir: str, handler, trigge
 
 
 def start_keyword_windows(
-    logs: DataFrame, work_dir: str, minutes: int = 5, delay_seconds: int = 60, tz: str = BUSINESS_TZ, trigger: dict | None = None
+    logs: DataFrame, work_dir: str, minutes: int = 5, tz: str = BUSINESS_TZ, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Search-term counts per tumbling arrival-time window, appended with
-    their bounds once the arrival watermark closes the window."""
-    rows = clickstream._search_term_rows(logs.withWatermark("arrival_time", f"{delay_seconds} seconds"))
-    rows = with_epoch(rows, "integer", "ts", "t").where(F.col("t").isNotNull())
-    counts = rows.groupBy(F.window("arrival_time", f"{minutes} minutes").alias("w"), clickstream.local_date("t", tz).alias("ds"), "keyword").agg(
-        F.count(F.lit(1)).alias("search_count")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ds", "keyword", "search_count")
+    """Search-term counts per tumbling arrival-time window.  Each micro-batch
+    appends what it adds to its windows, so logs count in any order."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work_dir}/windows", batch_id)
+        write_batch(clickstream.keyword_windows(batch, minutes, tz), f"{work_dir}/windows", batch_id)
+
+    return _start(logs, "keyword_windows", work_dir, handle, trigger)
 
-    return _append_windows(counts, "keyword_windows", work_dir, handle, trigger)
+
+def keyword_windows_table(spark, work_dir: str) -> DataFrame | None:
+    return _summed(spark, f"{work_dir}/windows", "search_count")
 
 
 def start_trending_keywords(
@@ -359,30 +347,94 @@ def start_trending_keywords(
 
 
 def start_device_windows(
-    logs: DataFrame, work_dir: str, seconds: int = 30, delay_seconds: int = 60, tz: str = BUSINESS_TZ, trigger: dict | None = None
+    logs: DataFrame, work_dir: str, seconds: int = 30, tz: str = BUSINESS_TZ, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Device counts at the three levels per arrival-time window.  Streams
-    take no grouping sets, so each micro-batch's closed windows are expanded
-    to the three levels when they are emitted."""
-    rows = clickstream._device_rows(logs.withWatermark("arrival_time", f"{delay_seconds} seconds"))
-    rows = with_epoch(rows, "logs", "ts", "t").where(F.col("t").isNotNull()).withColumn("ds", clickstream.local_date("t", tz))
-    counts = rows.groupBy(F.window("arrival_time", f"{seconds} seconds").alias("w"), "ds", "os_type", "brand", "version").agg(
-        F.count(F.lit(1)).alias("n")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ds", "os_type", "brand", "version", "n")
+    """Device counts at the three levels per arrival-time window, appended
+    per micro-batch like the search-term windows."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = ["window_start", "window_end", "ds"]
-        levels = batch.groupingSets(
-            [[*keys, "os_type"], [*keys, "os_type", "brand"], [*keys, "os_type", "brand", "version"]], *keys, "os_type", "brand", "version"
-        ).agg(F.sum("n").alias("device_count"), (F.grouping("brand") * 2 + F.grouping("version")).alias("gid"))
-        out = levels.select(
-            *keys,
-            F.when(F.col("gid") == 3, "os").when(F.col("gid") == 1, "brand").otherwise("version").alias("stats_type"),
-            "os_type",
-            F.when(F.col("gid") == 3, F.lit("all")).otherwise(F.col("brand")).alias("brand"),
-            F.when(F.col("gid") >= 1, F.lit("all")).otherwise(F.col("version")).alias("version"),
-            "device_count",
-        )
-        write_batch(out, f"{work_dir}/devices", batch_id)
+        write_batch(clickstream.device_windows(batch, seconds, tz), f"{work_dir}/devices", batch_id)
+
+    return _start(logs, "device_windows", work_dir, handle, trigger)
+
+
+def device_windows_table(spark, work_dir: str) -> DataFrame | None:
+    return _summed(spark, f"{work_dir}/devices", "device_count")
+
+
+# ------------------------------------------------------------------- comments
+
+def start_comment_moderation(
+    changes: DataFrame, lexicon: DataFrame, work_dir: str, publish=None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Moderate captured comments as they come.
+
+    Verdicts are stored, then handed to ``publish`` (for example a topic
+    writer; without one, they are written as JSON lines to ``published``).  A
+    replayed batch publishes its verdicts again.  Rejected envelopes go to
+    ``rejects`` with their reason."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        write_batch(comments.comment_moderation(b, lexicon), f"{work_dir}/verdicts", batch_id)
+        write_batch(comments.comment_rejects(b), f"{work_dir}/rejects", batch_id)
+        b.unpersist()
+        stored = b.sparkSession.read.parquet(f"{work_dir}/verdicts/batch_id={batch_id}")
+        if publish is None:
+            write_batch(json_lines(stored), f"{work_dir}/published", batch_id, "text")
+        else:
+            publish(stored)
+
+    return _start(changes, "comment_moderation", work_dir, handle, trigger)
+
+
+def _one_per_envelope(spark, path: str) -> DataFrame | None:
+    """Stored rows without those of envelopes that came again in a later batch."""
+    rows = read_batches(spark, path)
+    return None if rows is None else rows.drop("batch_id").dropDuplicates(["seq"])
+
+
+def verdicts_table(spark, work_dir: str) -> DataFrame | None:
+    return _one_per_envelope(spark, f"{work_dir}/verdicts")
+
+
+def comment_rejects_table(spark, work_dir: str) -> DataFrame | None:
+    return _one_per_envelope(spark, f"{work_dir}/rejects")
+
+
+# ---------------------------------------------------------- joined activities
+
+def start_activity_association(
+    logs: DataFrame, changes: DataFrame, lexicon: DataFrame, work_dir: str,
+    gap: int = users.THROTTLE_GAP_SECONDS, tz: str = BUSINESS_TZ, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Join click logs with comments as both arrive and keep each user's
+    throttled activity snapshots.
+
+    A late log or comment can change which activities are kept, so the users
+    of a micro-batch get all their snapshots anew from their stored logs and
+    verdicts; other users are not touched."""
+    spark = logs.sparkSession
+    log, change = F.struct("log_id", "user_id", "ts", "device", "product_id"), F.struct(*CHANGE_COLUMNS)
+    no_log = F.lit(None).cast(logs.select(log.alias("row")).schema["row"].dataType)
+    no_change = F.lit(None).cast(changes.select(change.alias("row")).schema["row"].dataType)
+    both = logs.select(log.alias("log"), no_change.alias("change")).unionByName(changes.select(no_log.alias("log"), change.alias("change")))
+    snapshots = KeyedTable(spark, f"{work_dir}/snapshots", ["user_id"])
+    folders = [f"{work_dir}/logs", f"{work_dir}/verdicts"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        write_batch(b.where("log is not null").select("log.*"), folders[0], batch_id)
+        write_batch(comments.comment_moderation(b.where("change is not null").select("change.*"), lexicon), folders[1], batch_id)
+        b.unpersist()
+        stored = [spark.read.parquet(folder).where(F.col("batch_id") <= batch_id) for folder in folders]
+        new = [rows.where(F.col("batch_id") == batch_id).select("user_id") for rows in stored]
+        touched = new[0].unionAll(new[1]).distinct()
+        their_logs, verdicts = [rows.drop("batch_id").join(touched, "user_id", "left_semi") for rows in stored]
+        snapshots.upsert(users.association_states(their_logs, verdicts.dropDuplicates(["seq"]), gap, tz), batch_id)
+
+    return _start(both, "activity_association", work_dir, handle, trigger)
+
 
-    return _append_windows(counts, "device_windows", work_dir, handle, trigger)
+def activity_snapshots_table(spark, work_dir: str) -> DataFrame | None:
+    return KeyedTable(spark, f"{work_dir}/snapshots", ["user_id"]).read()

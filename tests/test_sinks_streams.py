@@ -71,37 +71,58 @@ def test_partitioned_upsert_rewrites_touched_days_only(spark):
     assert sorted(map(tuple, t.read(below=1).collect())) == [(d1, 1, "a"), (d2, 1, "b")]
 
 
-def test_arrival_window_streams_equal_batch(spark, sf001):
+def _fed(start, parts, work):
+    """Runs a stream job over each part in turn, the last part's files read by a resumed run."""
+    for part in parts:
+        part.write.mode("append").parquet(f"{work}/source")
+        stream = part.sparkSession.readStream.schema(part.schema).parquet(f"{work}/source")
+        start(stream, f"{work}/job").awaitTermination()
+    return f"{work}/job"
+
+
+def _rows(df, columns):
+    return sorted(map(str, df.select(*columns).collect()))
+
+
+def test_window_streams_count_logs_in_any_order(spark, sf001):
     from storelens.plans import clickstream
     from storelens.sources.tables import read_table
 
     logs = read_table(spark, sf001, "click_logs")
-    work = tempfile.mkdtemp(prefix="windows-")
-    src = work + "/source"
-    logs.coalesce(1).write.parquet(src)
-    time.sleep(1.1)
-    # a row arriving far later closes every window of the table
-    # Filters not on the arrival time run before the watermark, so the closing
-    # row passes them: a search with no terms and a full device, far in the future.
-    closing = logs.limit(1).select(
-        F.lit("closing").alias("log_id"), F.lit("u").alias("user_id"), F.lit("1956528000").alias("ts"),
-        F.lit("search").alias("log_type"), F.lit("search").alias("opa"), F.lit(None).cast("string").alias("product_id"),
-        F.lit(None).cast("string").alias("order_id"), F.lit("[]").alias("keywords"), F.lit(None).cast("string").alias("user_comment"),
-        F.struct(F.lit("ios").alias("plat"), F.lit("1").alias("platv"), F.lit("x").alias("brand"), F.lit("d").alias("device")).alias("device"),
-        F.lit(None).cast(logs.schema["network"].dataType).alias("network"), F.lit(None).cast(logs.schema["gis"].dataType).alias("gis"),
-        F.lit(dt.datetime(2032, 1, 1)).alias("arrival_time"),
-    )
-    # written twice: the second file's batch applies the watermark the first one set
-    for _ in range(2):
-        closing.coalesce(1).write.mode("append").parquet(src)
-        time.sleep(1.1)
-    for start, folder, batch in (
-        (streams.start_keyword_windows, "windows", clickstream.keyword_windows(logs)),
-        (streams.start_trending_keywords, "ranks", clickstream.trending_keywords(logs)),
-        (streams.start_device_windows, "devices", clickstream.device_windows(logs)),
+    latest_first = [logs.where(F.minute("arrival_time") >= 30), logs.where(F.minute("arrival_time") < 30)]
+    for start, table, batch in (
+        (streams.start_page_views, streams.page_views_table, clickstream.page_views(logs)),
+        (streams.start_keyword_windows, streams.keyword_windows_table, clickstream.keyword_windows(logs)),
+        (streams.start_device_windows, streams.device_windows_table, clickstream.device_windows(logs)),
     ):
-        job = f"{work}/{folder}-job"
-        q = start(spark.readStream.schema(logs.schema).option("maxFilesPerTrigger", 1).parquet(src), job)
-        q.awaitTermination()
-        got = spark.read.parquet(f"{job}/{folder}").drop("batch_id")
-        assert sorted(map(tuple, got.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect())), folder
+        job = _fed(start, latest_first, tempfile.mkdtemp(prefix="windows-"))
+        assert _rows(table(spark, job), batch.columns) == _rows(batch, batch.columns), start.__name__
+
+
+def test_trending_keywords_stream_equals_batch(spark, sf001):
+    from storelens.plans import clickstream
+    from storelens.sources.tables import read_table
+
+    logs = read_table(spark, sf001, "click_logs")
+    # Made-up searches without terms, far in the future, close every window of the table.
+    cells = {"log_id": "closing", "ts": "1956528000", "log_type": "search", "keywords": "[]"}
+    closing = logs.limit(1).select(*[
+        F.lit(dt.datetime(2032, 1, 1)).alias(c) if c == "arrival_time" else F.lit(cells.get(c)).cast(logs.schema[c].dataType).alias(c) for c in logs.columns
+    ])
+    job = _fed(streams.start_trending_keywords, [logs, closing, closing], tempfile.mkdtemp(prefix="trending-"))
+    batch = clickstream.trending_keywords(logs)
+    assert _rows(spark.read.parquet(f"{job}/ranks"), batch.columns) == _rows(batch, batch.columns)
+
+
+def test_comment_stream_ignores_repeated_envelopes(spark, odd):
+    from storelens.plans import comments
+    from storelens.sources.tables import read_table
+
+    changes, lexicon = read_table(spark, odd, "change_feed"), read_table(spark, odd, "lexicon")
+    work = tempfile.mkdtemp(prefix="comments-")
+    job = _fed(lambda s, at: streams.start_comment_moderation(s, lexicon, at), [changes.where("seq % 2 = 0"), changes], work)
+    verdicts, rejects = comments.comment_moderation(changes, lexicon), comments.comment_rejects(changes)
+    assert _rows(streams.verdicts_table(spark, job), verdicts.columns) == _rows(verdicts, verdicts.columns)
+    assert _rows(streams.comment_rejects_table(spark, job), rejects.columns) == _rows(rejects, rejects.columns)
+    published = {json.loads(r.value)["seq"] for r in spark.read.text(f"{job}/published").select("value").collect()}
+    assert published == {r.seq for r in verdicts.collect()}

@@ -49,3 +49,24 @@ def test_keyed_table_matches_null_keys_and_missing_folders(spark, tmp_path):
 def test_unreadable_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_batches(spark, str(tmp_path), fmt="parquet", schema="a int, a int").select("a").collect()
+
+
+def test_snapshots_compare_numbers_by_value(spark):
+    from storelens.plans.quotes import changed_snapshots, quote_summary
+
+    texts = ['{"a": 0.00001, "s": "1e-5 \\" 1"}', '{"s": "1e-5 \\" 1", "a": 1e-5, "timestamp": 2}', '{"a": 1.0, "s": ""}', '{"a": 1, "s": ""}', '{"a": -1, "s": ""}']
+    rows = spark.createDataFrame([(n, "f", n, text) for n, text in enumerate(texts)], "snapshot_id long, feed string, polled_at long, payload string")
+    assert sorted(r.snapshot_id for r in changed_snapshots(rows).collect()) == [0, 2, 4]
+    odd = '{"timestamp": "soon", "data": [{"currencyCode": "USD", "buyRate": "7.1", "sellRate": "n/a"}]}'
+    (row,) = quote_summary(rows.limit(1).withColumn("payload", F.lit(odd))).collect()
+    assert (row.usd_buy, row.usd_sell) == (7.1, None)
+
+
+def test_profile_updates_where_midnight_falls_inside_an_hour(spark):
+    from storelens.plans.clickstream import profile_updates
+
+    # 18:10 to 18:50 UTC spans midnight in India.
+    logs = spark.createDataFrame(
+        [(str(n), "u", str(1775067000 + 600 * n)) for n in range(5)], "log_id string, user_id string, ts string"
+    ).selectExpr("*", "'click' AS opa", "'home' AS log_type", "cast(null AS string) AS keywords", "cast(null AS string) AS order_id", "cast(null AS string) AS product_id")
+    assert [r.login_days_count for r in profile_updates(logs, tz="Asia/Kolkata").collect()] == [2]

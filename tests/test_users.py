@@ -45,3 +45,39 @@ def test_throttle_by_doubling_long_chain(spark):
                                "user_id string, log_id string, seq long, log_time timestamp")
     got = sorted(r["log_id"] for r in throttle(df, "user_id", "log_time", ["log_id", "seq"], 600, fold_limit=0).collect())
     assert got == sorted(f"l{s}" for s in range(0, 40000, 600))
+
+
+def test_association_states_match_a_walk_over_the_pairs(spark, sf001):
+    from collections import defaultdict
+    from datetime import timedelta
+
+    from storelens.functions.times import with_epoch
+    from storelens.plans import comments, users
+    from storelens.sources.tables import read_table
+
+    logs, changes, lexicon = (read_table(spark, sf001, t) for t in ("click_logs", "change_feed", "lexicon"))
+    verdicts = comments.comment_moderation(changes, lexicon)
+    got = {(r.log_id, r.seq, r.log_time): r for r in users.association_states(logs, verdicts).collect()}
+    by_seq = {r.seq: r for r in verdicts.collect()}
+    seen = defaultdict(list)
+    for r in with_epoch(logs, "logs", "ts", "log_time").collect():
+        seen[r.user_id, r.log_id, r.log_time].append(r)
+    of_user = defaultdict(set)
+    for r in users.join_logs_comments(logs, changes, lexicon).collect():
+        of_user[r.user_id].add((r.log_time, r.log_id or "", r.log_id, r.seq))
+    n = 0
+    for user, pairs in of_user.items():
+        last, days, devices, products, orders = None, {}, set(), set(), {}
+        for time, _, log_id, seq in sorted(pairs, key=lambda p: (p[0], p[1], p[3])):
+            days[(time + timedelta(hours=8)).date()] = time
+            for r in seen[user, log_id, time]:
+                devices |= {r.device} - {None}
+                products |= {r.product_id} - {None}
+            if by_seq[seq].order_id is not None:
+                orders.setdefault(by_seq[seq].order_id, by_seq[seq].total_amount or 0)
+            if last is None or time - last >= timedelta(seconds=600):
+                last, row = time, got[log_id, seq, time]
+                want = (sorted(days.values(), reverse=True), len(devices), sorted(products), sum(orders.values()), by_seq[seq].sensitive_level)
+                assert (row.login_time, row.device_count, row.product_ids, row.total_spend, row.sensitive_level) == want
+                n += 1
+    assert n == len(got) > 0
