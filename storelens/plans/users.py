@@ -10,7 +10,7 @@ from storelens import BUSINESS_TZ
 from storelens.functions.terms import search_terms
 from storelens.functions.text import clean_log_product_id, decade_label, gender_label, not_blank
 from storelens.functions.times import epoch_strict, format_local, local_date, with_epoch
-from storelens.operators.joins import interval_join, join_dimension
+from storelens.operators.joins import interval_join
 from storelens.operators.ordered import chunked_running_sums, throttle
 from storelens.plans.comments import comment_moderation, member_dimension
 
@@ -81,7 +81,7 @@ def user_activity(logs: DataFrame, changes: DataFrame, lexicon: DataFrame, tz: s
 def enrich_users(logs: DataFrame, changes: DataFrame) -> DataFrame:
     """Each log with its member row, or defaults for members never captured."""
     members = member_dimension(changes).withColumn("_matched", F.lit(True))
-    df = join_dimension(logs.where(F.col("user_id").isNotNull()).select("log_id", "user_id"), members, "user_id", "left")
+    df = logs.where(F.col("user_id").isNotNull()).select("log_id", "user_id").join(members, "user_id", "left")
     matched = F.coalesce("_matched", F.lit(False))
     return df.select(
         "log_id",
@@ -230,7 +230,7 @@ def user_labels(logs: DataFrame, changes: DataFrame, lexicon: DataFrame, scope:
     act = user_activity(logs, changes, lexicon, tz).select(*keys).distinct()
     j = act.join(log_agg, keys, "left").join(devices, keys, "left").join(cats, keys, "left").join(v_agg, keys, "left")
     members = member_dimension(changes).withColumn("_matched", F.lit(True))
-    j = join_dimension(j, members, "user_id", "left")
+    j = j.join(members, "user_id", "left")
     kw = F.coalesce("keywords", F.array().cast("array<string>"))
     has_terms = F.size(kw) > 0
     spend = F.coalesce("_spend", F.lit(0.0))
