@@ -12,32 +12,41 @@ from storelens.llm.pieces import encoded, model_bytes
 from storelens.llm.suffixes import without_repeats
 from storelens.llm.tables import saved, small_side
 
+#: Tells the rows apart from the first stage on, as a ``doc_id`` can be null or repeated.
+KEY = "row_key"
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(small_side(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small_side(rejected.select(KEY), "rejected"), KEY, "left_anti").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the text rules or stand out from their language and source."""
-    return _without(docs, judge_quality(docs).where("not kept"))
+    """Drops documents that fail the text rules or stand out from their language and source.
+
+    Adds the key that the later stages need; it is stored first, so that it stays the same.
+    """
+    docs = saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+    return _without(docs, judge_quality(docs, KEY).where("not kept"))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Keeps one row of each group of near-duplicates: that with the smallest id, if any has one."""
+    groups = saved(near_duplicates(docs, KEY).join(docs.select(KEY, "doc_id"), KEY), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY].alias("first"))
+    return _without(docs, groups.join(first, "component_id").where(F.col(KEY) != F.col("first")))
 
 
 def repeated_passage_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages out that stand in several places; ``n_chars`` follows the text."""
-    cut = without_repeats(docs, whole_characters=True).select("doc_id", F.col("kept").cast("string").alias("text"))
-    rest = docs.drop("text", "n_chars").join(saved(cut, "cut"), "doc_id")
+    cut = without_repeats(docs, KEY, whole_characters=True).select(KEY, F.col("kept").cast("string").alias("text"))
+    rest = docs.drop("text", "n_chars").join(saved(cut, "cut"), KEY)
     return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold benchmark passages."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _without(docs, contamination(docs, benchmark).where("contaminated"))
+    return _without(docs, contamination(docs, benchmark, KEY).where("contaminated"))
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
