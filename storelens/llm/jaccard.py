@@ -43,11 +43,13 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     ``component_id`` is the smallest id that links lead to.  A null, empty or blank
     text has no shingles, links with nothing and is its own component.  Repeated
     rows stay; other columns are not read.  Ids are integers; a document with a null
-    id can't name a component and is compared only if an equal text has an id.
+    id is compared like any other but can't name a component, so ``component_id`` is
+    null where no linked document has an id.
     """
     docs = documents.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
-    read = saved(docs.mapInArrow(_describe(shingle), "doc long, n long, node long, block int, counts binary"), "texts")
-    nodes = read.where("block is null").select("doc", "n", "node")
+    hashed = docs.withColumn("hash", F.xxhash64("text"))
+    read = saved(hashed.mapInArrow(_describe(shingle), "doc long, hash long, n long, node long, block int, counts binary"), "texts")
+    nodes = read.where("block is null").select("doc", "hash", "n", "node")
     classes = _frequency_classes(read.where("block is not null"))
 
     width = shuffle_width(docs.sparkSession)
@@ -55,14 +57,14 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     members = saved(entries.repartition(width, "part").mapInArrow(_meet, "entry long, node long, n int"), "members")
     members = saved(members.join(members.groupBy("node").agg(F.count("*").alias("weight")), "node"), "members")
 
-    # One document stands for all that have its set.
-    named = saved(nodes.where("n > 0").groupBy("node").agg(F.min("doc").alias("doc")), "names")
+    # One text stands for all that have its set.
+    named = saved(nodes.where("n > 0").groupBy("node").agg(F.min("hash").alias("hash")), "names")
 
     def described(some: DataFrame, column: str) -> DataFrame:
         """The profiles or the items of the given sets, read from the texts again."""
-        wanted = _filter(some.join(named, "node").select("doc"))
-        sets = docs.mapInArrow(_sets(shingle, wanted, column), f"node long, {column} binary")
-        return saved(sets.join(some, "node", "left_semi"), column)
+        wanted = _filter(some.join(named, "node").select("hash"))
+        sets = hashed.select("hash", "text").mapInArrow(_sets(shingle, wanted, column), f"node long, {column} binary")
+        return saved(sets.join(some, "node", "left_semi").dropDuplicates(["node"]), column)
 
     profiles = described(members.select("node").distinct(), "profile")
 
@@ -122,7 +124,7 @@ def _describe(shingle: int):
             if sum(map(len, waiting)) > len(counts):
                 add()
             none = pa.nulls(len(n), pa.int32())
-            yield pa.record_batch([batch.column("doc"), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), none, pa.nulls(len(n), pa.binary())], ["doc", "n", "node", "block", "counts"])
+            yield pa.record_batch([batch.column("doc"), batch.column("hash"), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), none, pa.nulls(len(n), pa.binary())], ["doc", "hash", "n", "node", "block", "counts"])
         if waiting:
             add()
         pack = zstandard.ZstdCompressor(level=1)
@@ -130,7 +132,7 @@ def _describe(shingle: int):
             if part.any():
                 part = part.astype(np.min_scalar_type(part.max()))
                 none = pa.nulls(1, pa.int64())
-                yield pa.record_batch([none, none, none, pa.array([k], pa.int32()), pa.array([pack.compress(part.tobytes())], pa.binary())], ["doc", "n", "node", "block", "counts"])
+                yield pa.record_batch([none, none, none, none, pa.array([k], pa.int32()), pa.array([pack.compress(part.tobytes())], pa.binary())], ["doc", "hash", "n", "node", "block", "counts"])
 
     return run
 
@@ -264,34 +266,37 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(x[k : k + (1 << 16)]) for x in columns], ["entry", "node", "n"])
 
 
-def _filter(docs: DataFrame):
-    """A bitmap of fixed size that has every given document, and may let others pass."""
+def _filter(texts: DataFrame):
+    """A bitmap of fixed size that has every given text, and may let others pass."""
 
     def mark(batches):
         for batch in batches:
-            yield pa.record_batch([pa.array(np.unique(_slot(batch.column("doc"))))], ["slot"])
+            yield pa.record_batch([pa.array(np.unique(_slot(batch.column("hash"))))], ["slot"])
 
-    known = docs.where("doc is not null")
-    slots = known.mapInArrow(mark, "slot long").groupBy(F.expr("slot div 32768").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    slots = texts.mapInArrow(mark, "slot long").groupBy(F.expr("slot div 32768").alias("page")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for page, part in slots.toLocalIterator():
         bits[page * 4096 : page * 4096 + 4096] = np.frombuffer(part, np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bits)
+    return texts.sparkSession.sparkContext.broadcast(bits)
 
 
-def _slot(docs: pa.Array) -> np.ndarray:
-    numbers = docs.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    return (mixed(numbers) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _slot(hashes: pa.Array) -> np.ndarray:
+    return (mixed(hashes.to_numpy().view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 def _sets(shingle: int, wanted, column: str):
-    """The sets of wanted documents: their ``items`` as sorted 32-bit hashes, or as a ``profile`` how many start with each byte."""
+    """The sets of wanted texts, each text once for a partition: their ``items`` as sorted 32-bit hashes, or as a ``profile`` how many start with each byte."""
 
     def run(batches):
+        seen = set()
         for batch in batches:
-            batch = batch.filter(batch.column("doc").is_valid())
-            slot = _slot(batch.column("doc"))
+            slot = _slot(batch.column("hash"))
             batch = batch.filter(pa.array((wanted.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
+            new = []
+            for text in batch.column("hash").to_pylist():
+                new.append(text not in seen)
+                seen.add(text)
+            batch = batch.filter(pa.array(new, pa.bool_()))
             for part in chunks(iter([batch])):
                 found = [x for x in shingle_sets(part.column("text"), shingle) if len(x)]
                 items = [(x >> np.uint64(32)).astype(np.uint32) for x in found]
@@ -384,7 +389,7 @@ def _paired(placed: DataFrame, sets: DataFrame, width: int, similarity: float) -
         if waiting:
             yield from pairs(pa.Table.from_batches(waiting).combine_chunks())
 
-    profiles = placed.select("hub", "node").distinct().join(sets.select("node", "profile").dropDuplicates(["node"]), "node")
+    profiles = placed.select("hub", "node").distinct().join(sets, "node")
     rows = placed.unionByName(profiles, allowMissingColumns=True).repartition(width, "hub").sortWithinPartitions("hub", "entry")
     return rows.mapInArrow(run, "a long, b long").distinct()
 

@@ -58,6 +58,19 @@ def test_near_duplicates_equal_all_pairs(documents, texts):
     assert found == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_near_duplicates_without_ids_are_compared(spark):
+    groups = []
+    for _ in range(8):
+        words = prose(120).split()
+        groups.append([" ".join(words[:k] + ["edit%d" % k] + words[k + 1 :]) for k in (10, 60, 110)])
+    rows = [(None, t) for group in groups for t in group] + [(k, group[0] + " more") for k, group in enumerate(groups[:4])]
+    # The fifth group's ends resemble each other only by way of texts without ids.
+    chain = prose(100).split()
+    rows += [(i, " ".join(chain[a : a + 70])) for i, a in ((20, 0), (None, 8), (None, 16), (21, 24))]
+    found = Counter(tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "component_id").collect())
+    assert found == Counter({(None, None): 12, (20, 20): 1, (21, 20): 1, (None, 20): 2} | {(None, k): 3 for k in range(4)} | {(k, k): 1 for k in range(4)})
+
+
 def test_suffix_array_orders_all_suffixes():
     for text in (b"mississippi", b"aaaa", b"abab" * 20, bytes(rng.integers(0, 3, 400, dtype=np.uint8))):
         assert suffix_array(np.frombuffer(text, np.uint8), len(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
