@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import chat, hosts
+from storelens.llm.codes import encoded_vectors
 from storelens.llm.compression import fit_quality, quality_scores
 from storelens.llm.contamination import contamination
 from storelens.llm.jaccard import near_duplicates
 from storelens.llm.outliers import judge_quality
 from storelens.llm.pieces import encoded_as, model_bytes
+from storelens.llm.repair import repaired_conversations
+from storelens.llm.secrets import find_secrets, fit_tagger, learning_sample
 from storelens.llm.severity import fit_severity, graded_sample, severity
 from storelens.llm.sharding import shard
 from storelens.llm.suffixes import without_repeats
@@ -107,3 +110,33 @@ def compression_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = fit_quality(documents, labels.where(~held_out))
     return quality_scores(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    documents = _table(spark, tables_dir, "documents")
+    found = find_secrets(documents, fit_tagger(learning_sample(documents)))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    by_rule = F.filter("spans", lambda s: s["kind"] != "tagged")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(by_rule).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation, with a digest of what it says afterwards."""
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    repaired = repaired_conversations(turns, conversations)
+    return repaired.select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", F.sha2(said.cast("binary"), 256).alias("repaired_sha256")
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors as four one-byte codes, with what the codes lose."""
+    coded = encoded_vectors(_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, coded.codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.vectors.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
