@@ -186,7 +186,8 @@ def without_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text"
     too, in the same document or another.  ``spans`` are the maximal removed runs as
     (start, end) in bytes, ``kept`` is the rest as binary.  All places of a passage go,
     and it is the input that decides, not what earlier removals leave.  Null and
-    short texts lose nothing; a null text counts as empty.  Ids must be distinct.  With
+    short texts lose nothing; a null text counts as empty.  Every row is a document of its
+    own, also if its id is null or stands in other rows.  With
     ``whole_characters`` a character that goes only in part stays, so ``kept`` is UTF-8.
     """
     docs = documents.select(F.col(id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -217,12 +218,13 @@ def without_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text"
     repeats = marks.where("full").select("node", "whole", F.lit(None).cast("binary").alias("starts"), F.lit(None).cast("array<int>").alias("more"))
     repeats = repeats.unionByName(partly.join(marks.where("not full").select("node", "whole"), ["node", "whole"]))
     repeats = repeats.groupBy("node").agg(F.collect_list(F.struct("whole", "starts", "more")).alias("repeats"))
-    single = copies.where("copies = 1").join(repeats, "node").select("doc", F.lit(False).alias("copied"), "repeats")
-    double = sizes.join(copies.where("copies > 1").select("node", "n"), ["node", "n"]).select("doc", F.lit(True).alias("copied"))
-    found = saved(single.unionByName(double, allowMissingColumns=True), "found")
+    single = copies.where("copies = 1").join(repeats, "node").select("doc", "node", F.lit(False).alias("copied"), "repeats")
+    double = sizes.join(copies.where("copies > 1").select("node", "n"), ["node", "n"]).select("doc", "node", F.lit(True).alias("copied")).distinct()
+    found = saved(single.unionByName(double, allowMissingColumns=True), "found").withColumnsRenamed({"doc": "of", "node": "like"})
 
     kind = docs.schema["doc"].dataType.simpleString()
-    cut = docs.join(found, "doc", "left").mapInArrow(_cut(length, whole_characters), f"doc {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
+    same = F.col("doc").eqNullSafe(F.col("of")) & (node == F.col("like"))
+    cut = docs.join(found, same, "left").select("doc", "text", "copied", "repeats").mapInArrow(_cut(length, whole_characters), f"doc {kind}, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
     return cut.withColumnRenamed("doc", id)
 
 
