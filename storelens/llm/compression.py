@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,8 +31,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 5000, most_
 
     Takes ``rows`` documents of each label, those with the smallest hashes of their ids,
     and of these the texts up to ``most_bytes``; half of them build the dictionaries and
-    half calibrate the score.  Needs examples of both labels; with too few for a
-    dictionary the examples themselves serve as one.
+    half calibrate the score.  With too few for a dictionary the examples themselves
+    serve as one; without examples of both labels every text gets the share of good ones.
     """
     labelled = labels.select(F.col(id).alias("doc"), F.col(label).alias("label")).where("doc is not null and label in (0, 1)")
     order = F.xxhash64("doc")
@@ -40,9 +41,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = 5000, most_
     taken: dict[int, list[bytes]] = {1: [], 0: []}
     for row in known.where(F.octet_length("text").between(1, most_bytes)).select("label", "text").toLocalIterator():
         taken[row.label].append(row.text.encode())
-    if not taken[0] or not taken[1]:
-        raise ValueError("labelled texts of both kinds are needed")
     total = labelled.agg(F.avg("label")).first()[0]
+    if not taken[0] or not taken[1]:
+        share = 0.5 if total is None else float(total)
+        return QualityModel(b"", b"", 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))), share)
+    for texts in taken.values():
+        texts.sort(key=lambda t: (zlib.crc32(t), t))  # rows arrive in any order
 
     def trained(texts: list[bytes]) -> bytes:
         try:
@@ -81,6 +85,8 @@ def _sizes(dictionary: bytes):
 
 def differences(texts: Iterator[bytes], model: QualityModel) -> np.ndarray:
     """How many bytes a byte of text takes more with the bad dictionary than with the good one."""
+    if not model.good or not model.bad:
+        return np.zeros(sum(1 for _ in texts))
     good, bad = _sizes(model.good), _sizes(model.bad)
     return np.array([(bad(t) - good(t)) / (len(t) + 1) for t in texts])
 
@@ -88,7 +94,7 @@ def differences(texts: Iterator[bytes], model: QualityModel) -> np.ndarray:
 def quality_scores(documents: DataFrame, model: QualityModel, id: str = "doc_id", text: str = "text", threshold: float = 0.3) -> DataFrame:
     """One row per document: id, ``score`` from 0 to 1 and ``predicted``.
 
-    Only the text counts.  A null or empty text gets the share of good texts among
+    Only the text counts, so equal texts get equal scores.  A null or empty text gets the share of good texts among
     the labelled ones.
     """
     docs = documents.select(F.col(id).alias(id), F.col(text).alias("text"))

@@ -47,7 +47,7 @@ def graded_sample(documents: DataFrame, labels: DataFrame, rows: int = 10_000, g
 
     The labels only say whether a text is toxic.  Toxic texts are graded 1 to
     ``grades`` by how many of their words are typical of toxic texts, in equal shares;
-    others are graded 0.
+    others are graded 0.  If all are toxic, their grade is 1.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(id).isNotNull()).orderBy(F.xxhash64(id)).limit(rows)
     docs = documents.select(F.col(id).alias(id), F.col(text).alias("text")).join(F.broadcast(chosen.select(id, F.col(label).alias("label"))), id)
@@ -62,7 +62,7 @@ def graded_sample(documents: DataFrame, labels: DataFrame, rows: int = 10_000, g
     sets = [np.frombuffer(x, np.uint64) for x in table["words"].to_pylist()]
     toxic = table["label"].to_numpy() == 1
     if not toxic.any() or toxic.all():
-        raise ValueError("both toxic and other labelled texts are needed")
+        return toxic.astype(np.int64), sets
     words, at = np.unique(np.concatenate(sets), return_inverse=True)
     of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     bad, good = np.bincount(at[toxic[of]], minlength=len(words)), np.bincount(at[~toxic[of]], minlength=len(words))
@@ -76,6 +76,9 @@ def graded_sample(documents: DataFrame, labels: DataFrame, rows: int = 10_000, g
 
 def fit_severity(grade: np.ndarray, sets: list[np.ndarray], least_texts: int = 8, turns: int = 200, penalty: float = 2e-4) -> SeverityModel:
     """Fits words that at least ``least_texts`` texts have, with an L2 ``penalty``, by gradient steps."""
+    if not (grade > 0).any() or (grade > 0).all():
+        # Without examples of both kinds words tell nothing.
+        return SeverityModel(np.zeros(1, np.uint64), np.zeros(1), np.array([-7.0 if len(grade) and grade[0] else 7.0]))
     every, counts = np.unique(np.concatenate(sets), return_counts=True)
     terms = every[counts >= least_texts]
     if not len(terms):
