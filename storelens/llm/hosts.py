@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from storelens.llm.tables import saved
 
+#: Second labels under which countries register domains, as in ``co.uk`` or ``com.au``.
+SHARED_SECOND_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "gouv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
+
 
 def host(url: Column) -> Column:
     """What stands after the first ``://``, A-Z lower-cased; empty without one."""
@@ -35,6 +38,13 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return out
 
 
+def registered_domain(host: Column) -> tuple[Column, Column]:
+    """The domain that was registered, and the public suffix it stands under."""
+    shared = F.coalesce(host.rlike(rf"(^|\.)({'|'.join(SHARED_SECOND_LABELS)})\.[a-z]{{2}}$"), F.lit(False))
+    last = lambda n: F.substring_index(host, ".", -n)
+    return F.when(shared, last(3)).otherwise(last(2)), F.when(shared, last(2)).otherwise(last(1))
+
+
 def reputations(hosts: DataFrame, outcomes: DataFrame, z: float = 2.0) -> DataFrame:
     """Share of good pages to expect of each host: (host, ``expected``, ``low``, ``high``).
 
@@ -47,9 +57,8 @@ def reputations(hosts: DataFrame, outcomes: DataFrame, z: float = 2.0) -> DataFr
     """
     counted = outcomes.where("good is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
     known = hosts.select("host").distinct().join(counted, "host", "full").fillna(0, ["n", "good"])
-    known = saved(
-        known.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)), "hosts"
-    )
+    domain, suffix = registered_domain(F.col("host"))
+    known = saved(known.withColumn("domain", domain).withColumn("suffix", suffix), "hosts")
     total = known.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     mean = ((total.good or 0) + 1) / ((total.n or 0) + 2)
     above = None

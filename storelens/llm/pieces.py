@@ -57,7 +57,8 @@ class Encoder:
 
         proto = sentencepiece_model_pb2.ModelProto()
         proto.ParseFromString(model)
-        self.rules = proto.normalizer_spec
+        self.rules = type(proto.normalizer_spec)()
+        self.rules.CopyFrom(proto.normalizer_spec)
         self.map = CharacterMap(self.rules.precompiled_charsmap) if self.rules.precompiled_charsmap else None
         self.dummy = self.rules.add_dummy_prefix
         # The texts that the model gets are normalised already.

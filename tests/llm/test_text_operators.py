@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.llm import chat, hosts
 from storelens.llm.compression import fit_quality, quality_scores
@@ -87,6 +88,15 @@ def test_repeated_passages_equal_a_count_of_all_stretches(documents, texts):
         bytes(row.kept).decode()
 
 
+def test_repeated_passages_with_repeated_and_missing_ids(spark):
+    passage, own = prose(60), [prose(30) for _ in range(4)]
+    rows = [(1, prose(70)), (1, f"{own[0]} {passage}"), (None, f"{own[1]} {passage}"), (None, f"{own[2]} {passage}"), (1, own[3])]
+    rows += [(2, prose(80))] * 2
+    found = Counter((r.doc_id, bytes(r.kept).decode()) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert sum(found.values()) == len(rows) and found[2, ""] == 2 and found[1, rows[0][1]] == found[1, own[3]] == 1
+    assert all(passage[20:] not in text for _, text in found) and sum(doc is None for doc, _ in found) == 2
+
+
 def test_contamination_finds_test_passages(spark, documents, texts):
     middle = texts[30].split()
     tests = [("a", " ".join(middle[5:30])), ("b", "one"), ("c", None), ("d", "never seen words"), ("e", " ".join(middle[40:48] + ["new"] + middle[48:56]))]
@@ -94,7 +104,7 @@ def test_contamination_finds_test_passages(spark, documents, texts):
     found = {r.doc_id: r for r in contamination(documents, tests).collect()}
     assert len(found) == len(texts)
     assert (found[30].n_hit, found[30].items, found[30].contaminated) == (25, ["a"], True)
-    assert found[18].items == ["b"] and found[15].n_words == 0 if texts[18] == "one" else True
+    assert found[texts.index("one")].items == found[texts.index("ONE")].items == ["b"] and found[texts.index(None)].n_words == 0
     assert (30, "e") in {tuple(r) for r in proximity_matches(documents, tests).collect()}
 
 
@@ -153,3 +163,42 @@ def test_classifiers_tell_labels_apart(spark):
     assert min(scores[i] for i in range(1, 120, 2)) > max(scores[i] for i in range(121, 240, 2)) and 0 <= scores[240] <= 1
     toxic = {r.doc_id: r for r in severity(rows, fit_severity(*graded_sample(rows, labels))).collect()}
     assert all(toxic[i].toxic == (i >= 120) for i in range(1, 240, 2)) and not toxic[241].toxic
+
+
+def test_quality_does_not_hang_on_the_order_of_rows(spark):
+    texts = [prose(60) if i % 2 else prose(60).upper() for i in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    scores = [sorted(quality_scores(rows, fit_quality(given, labels)).collect()) for given in (rows, rows.repartition(7, F.rand(1)))]
+    assert scores[0] == scores[1]
+
+
+def test_classifiers_without_examples_of_both_labels(spark):
+    rows = spark.createDataFrame([(i, prose(20)) for i in range(4)], "doc_id long, text string")
+    for labels in ([], [(1, 0, 0)], [(1, 1, 1), (2, 1, 1)]):
+        labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+        for given in (rows, rows.limit(0)):
+            scores = quality_scores(rows, fit_quality(given, labels)).collect()
+            grades = severity(rows, fit_severity(*graded_sample(given, labels))).collect()
+            assert len(scores) == len(grades) == 4 and all(0 <= r.score <= 1 for r in scores)
+        assert severity(rows.limit(0), fit_severity(*graded_sample(rows, labels))).count() == 0
+
+
+def test_registered_domains(spark):
+    names = {"a.b.co.uk": ("b.co.uk", "co.uk"), "x.com": ("x.com", "com"), "www.x.de": ("x.de", "de"), "co.uk": ("co.uk", "co.uk"), "": ("", "")}
+    rows = spark.createDataFrame([(n,) for n in names], "host string").select("host", *hosts.registered_domain(F.col("host")))
+    assert {r[0]: tuple(r[1:]) for r in rows.collect()} == names
+
+
+def test_encoder_drops_extra_spaces_like_the_library():
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    from storelens.llm.pieces import Encoder, model_bytes
+
+    proto = sentencepiece_model_pb2.ModelProto.FromString(model_bytes())
+    proto.normalizer_spec.remove_extra_whitespaces = True
+    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+    encoder = Encoder(proto.SerializeToString())
+    texts = ["a  b", "  a b ", "a", " ", "", "x   y  z"]
+    assert [ids for ids, _ in encoder.encode(texts)] == library.encode(texts)
