@@ -15,9 +15,9 @@ from storelens import BUSINESS_TZ
 # paths treat earlier times as invalid.
 FLOOR_EPOCH_SECONDS = 1577808000
 
-# Bounds of representable instants in microseconds (years 0001 to 9999).
-_MIN_MICROS = -62135596800 * 1_000_000
-_MAX_MICROS = 253402300799 * 1_000_000
+# Bounds of representable instants in epoch seconds (years 0001 to 9999).
+_FIRST_SECOND = -62135596800
+_LAST_SECOND = 253402300799
 
 
 def _col(c) -> Column:
@@ -75,41 +75,36 @@ def parse_local_time(text, fmt: str = "MM/dd/yyyy HH:mm:ss", tz: str = BUSINESS_
     return F.when(t.rlike(pattern), made)
 
 
-# Epoch numbers beyond this magnitude cannot be instants in any rule; they
-# are treated as non-numeric so that scaling them cannot overflow.
-_MAX_EPOCH_NUMBER = 10**17
-
-
 def _number(text) -> Column:
-    n = F.trim(_col(text)).try_cast("decimal(38,9)")
-    return F.when(F.abs(n) < F.lit(_MAX_EPOCH_NUMBER), n)
+    return F.trim(_col(text)).try_cast("decimal(38,9)")
 
 
-def _micros_to_ts(micros: Column) -> Column:
-    return F.when(micros.between(_MIN_MICROS, _MAX_MICROS), F.timestamp_micros(micros.cast("long")))
+def _instant(n: Column, millis: Column, valid: Column) -> Column:
+    """The instant of a number of milliseconds or seconds; null outside of the years 1 to 9999.
+
+    The number is compared before it is scaled, so scaling can't overflow."""
+    return F.when(valid & ~millis & n.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_micros(F.floor(n * 1_000_000).cast("long"))).when(
+        valid & millis & n.between(_FIRST_SECOND * 1000, _LAST_SECOND * 1000), F.timestamp_micros(F.floor(n * 1000).cast("long"))
+    )
 
 
 def logs_rule(n: Column) -> Column:
     """Click-log rule on a parsed number: above 1e12 milliseconds, else
     seconds with fractions; non-positive gives null."""
-    micros = F.when(n > F.lit(10**12), n * 1000).otherwise(n * 1_000_000)
-    return F.when(n > 0, _micros_to_ts(F.floor(micros)))
+    return _instant(n, n > F.lit(10**12), n > 0)
 
 
 def floor_rule(n: Column, floor_seconds: int = FLOOR_EPOCH_SECONDS) -> Column:
-    t = logs_rule(n)
-    return F.when(t >= F.timestamp_seconds(F.lit(floor_seconds)), t)
+    return _instant(n, n > F.lit(10**12), n.between(floor_seconds, 10**12) | (n >= F.lit(floor_seconds * 1000)))
 
 
 def integer_rule(n: Column) -> Column:
     whole = F.when(n >= 0, F.floor(n)).otherwise(F.ceil(n))
-    micros = F.when(whole < F.lit(10**12), whole * 1_000_000).otherwise(whole * 1000)
-    return _micros_to_ts(micros)
+    return _instant(whole, whole >= F.lit(10**12), F.lit(True))
 
 
 def orders_rule(n: Column) -> Column:
-    micros = F.when(n < F.lit(10**11), n * 1_000_000).otherwise(n * 1000)
-    return _micros_to_ts(F.floor(micros))
+    return _instant(n, n >= F.lit(10**11), F.lit(True))
 
 
 def epoch_logs(text) -> Column:
@@ -147,15 +142,13 @@ _RULES = {"logs": logs_rule, "floor": floor_rule, "integer": integer_rule, "orde
 
 
 def with_epoch(df: DataFrame, rule: str, text_col: str = "ts", out: str = "event_time") -> DataFrame:
-    """Adds ``out`` by an epoch rule, parsing the text to a number once.
-
-    The rules test and scale the parsed number several times; parsing it
-    into its own column first keeps those expressions small, so plans that
-    reuse the time in windows and joins stay compact and fully compiled."""
-    raw = F.trim(F.col(text_col)).try_cast("decimal(38,9)")
-    df = df.withColumn("_epoch_raw", raw)
-    df = df.withColumn("_epoch_n", F.when(F.abs(F.col("_epoch_raw")) < F.lit(_MAX_EPOCH_NUMBER), F.col("_epoch_raw")))
-    return df.withColumn(out, _RULES[rule](F.col("_epoch_n"))).drop("_epoch_raw", "_epoch_n")
+    """Adds ``out`` by an epoch rule.
+
+    The time is made by an ``explode`` of one value: other than a plain
+    expression, the optimizer doesn't copy that into every filter and later
+    step that uses the time, so each text is read once."""
+    time = _RULES[rule](_number(text_col))
+    return df.select(*[c for c in df.columns if c != out], F.explode(F.array(time)).alias(out))
 
 
 def seconds_between(later, earlier) -> Column:
