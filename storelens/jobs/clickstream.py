@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import clickstream as plan
 from storelens.plans import geo
+from storelens.sinks.keyed import kept
 from storelens.sources.tables import read_table
 
 
@@ -37,12 +38,14 @@ def business_page_events(spark, tables_dir):
     return plan.business_page_events(_logs(spark, tables_dir))
 
 
-def page_views(spark, tables_dir):
-    return plan.page_views(_logs(spark, tables_dir))
+def page_views(spark, tables_dir, table=None):
+    """Writes the views of each day and page to the table at ``table``, by default a new one, and returns it."""
+    return kept(plan.page_views(_logs(spark, tables_dir)), "page-views", ["ds", "page_name"], table, partition_col="ds")
 
 
-def daily_keyword_counts(spark, tables_dir):
-    return plan.daily_keyword_counts(_logs(spark, tables_dir))
+def daily_keyword_counts(spark, tables_dir, table=None):
+    """Writes the counts of each day and term to the table at ``table``, by default a new one, and returns it."""
+    return kept(plan.daily_keyword_counts(_logs(spark, tables_dir)), "keyword-counts", ["ds", "keyword"], table, partition_col="ds")
 
 
 def total_keyword_counts(spark, tables_dir):
@@ -77,8 +80,9 @@ def session_paths(spark, tables_dir):
     return plan.session_paths(_logs(spark, tables_dir))
 
 
-def path_counts(spark, tables_dir):
-    return plan.path_counts(_logs(spark, tables_dir))
+def path_counts(spark, tables_dir, table=None):
+    """Writes the counts of each day and path to the table at ``table``, by default a new one, and returns it."""
+    return kept(plan.path_counts(_logs(spark, tables_dir)), "path-counts", ["ds", "path_sequence"], table, partition_col="ds")
 
 
 def top_paths(spark, tables_dir):

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import comments as plan
+from storelens.sinks.keyed import kept
 from storelens.sources.tables import read_table
 
+# Parts of the member table; an update rewrites only those it touches.
+MEMBER_BUCKETS = 16
+
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "change_feed")
@@ -36,8 +40,10 @@ def flatten_change_feed(spark, tables_dir):
     return plan.flatten_change_feed(_changes(spark, tables_dir))
 
 
-def member_dimension(spark, tables_dir):
-    return plan.member_dimension(_changes(spark, tables_dir))
+def member_dimension(spark, tables_dir, table=None):
+    """Brings the member table at ``table``, by default a new one, up to date and returns its members."""
+    cells = plan.member_cells(_changes(spark, tables_dir))
+    return plan.members_of(kept(cells, "members", ["user_id"], table, buckets=MEMBER_BUCKETS, merge=plan.newest_cells))
 
 
 def multiplex_json(spark, tables_dir):

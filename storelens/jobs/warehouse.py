@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from storelens.plans import adhoc, products, quotes, reports, storage
 from storelens.session import fresh_dir
-from storelens.sinks.files import write_partitioned_table
+from storelens.sinks.files import read_partition, write_partitioned_table
 from storelens.sources.tables import Tables
 from storelens.sources.warehouse import explode_impressions as _impressions
 
@@ -40,9 +40,13 @@ def product_360(spark, tables_dir):
     return products.product_360(t.sku_info, t.order_detail, t.order_info, t.shop_actions, t.app_logs)
 
 
-def product_360_flat(spark, tables_dir):
+def product_360_flat(spark, tables_dir, table=None):
+    """Adds the report to the table at ``table``, by default a new one, as the partition of its day, and returns it."""
     t = _t(spark, tables_dir)
-    return products.product_360_flat(t.sku_info, t.order_detail, t.order_info, t.shop_actions, t.app_logs)
+    report = products.product_360_flat(t.sku_info, t.order_detail, t.order_info, t.shop_actions, t.app_logs)
+    path = table or fresh_dir(spark, "product-360")
+    write_partitioned_table(report, path, "ds")
+    return read_partition(spark, path, "ds", products.REPORT_STAMP, report.schema).select(*report.columns)
 
 
 def reconcile_product_reports(spark, tables_dir):

@@ -20,7 +20,7 @@ REFRESHED_BY = "2026-04-15 00:00:00"
 
 __all__ = [
     "comment_rejects", "match_lexicon", "extract_amounts", "comment_moderation", "flatten_change_feed",
-    "member_dimension", "member_history", "stale_member_keys", "user_demographics", "member_buckets", "multiplex_json", "user_blacklist",
+    "member_dimension", "member_cells", "newest_cells", "members_of", "member_history", "stale_member_keys", "user_demographics", "member_buckets", "multiplex_json", "user_blacklist",
 ]
 
 
@@ -76,6 +76,21 @@ def member_dimension(changes: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(*latest)
 
 
+def member_cells(changes: DataFrame) -> DataFrame:
+    """Member rows with the log position of each value, for tables that are kept up to date."""
+    cell = lambda c: F.when(F.col(c).isNotNull(), F.struct("seq", F.col(c).alias("value"))).alias(c)
+    return member_changes(changes).select("user_id", *[cell(c) for c in MEMBER_COLUMNS])
+
+
+def newest_cells(cells: DataFrame) -> DataFrame:
+    """One row per member: of each column the value with the highest log position, in whatever order they came."""
+    return cells.groupBy("user_id").agg(*[F.max(c).alias(c) for c in MEMBER_COLUMNS])
+
+
+def members_of(cells: DataFrame) -> DataFrame:
+    return cells.select("user_id", *[F.col(f"{c}.value").alias(c) for c in MEMBER_COLUMNS])
+
+
 def member_history(changes: DataFrame) -> DataFrame:
     """Every version of each member's row with the time it held.
 
