@@ -1,29 +1,33 @@
 """Session paths: split a user-day by inactivity gaps and emit the page path
 so far on every event.
 
-Within a session, repeated consecutive pages collapse into one *run*; the
-path after an event is the pages of the last ``max_pages`` runs up to the
-event's run.  The fold becomes distributed steps that never put a whole
-user-day through one task:
-
-1. previous-event values come from a window per (user, day, hour chunk),
-   with each chunk's first row reading the last event of the chunk before;
-2. session and run numbers are running counts of gap breaks and page
-   changes, computed per chunk on top of chunk totals;
-3. each run's path is gathered by joining runs to the runs at most
-   ``max_pages - 1`` before them in the same session, on a bucket of run
-   numbers (each run probes its own and the previous bucket).
+Within a session repeated consecutive pages count once; the path after an event
+is the last ``max_pages`` pages up to it.  So all that later events need to know
+is the time of the last event and the last pages of its session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.ordered import chunked_running_sums
-from storelens.session import work_root
+from storelens.operators.blocks import fold_in_blocks
+
+HOUR = 3_600_000_000
+
 
-_HOUR_MICROS = 3_600_000_000
+def walk(state: list | None, times: list[int], pages: list[str], gap: int, most: int) -> tuple[list, list[list[str]]]:
+    """The state (last time, last pages) after more events, and the path at each of them."""
+    last, path = state or (None, [])
+    paths = []
+    for time, page in zip(times, pages):
+        if last is None or time - last > gap:
+            path = []
+        if not path or path[-1] != page:
+            path = [*path, page][-most:]
+        last = time
+        paths.append(path)
+    return [last, path], paths
 
 
 def session_paths(
@@ -36,51 +40,26 @@ def session_paths(
     """(ds, user_id, log_id, event_time, path_sequence) for every event whose
     path holds at least two pages.  ``events`` needs user_id, ds, log_id,
     event_time and the page column; order is event_time, then log_id."""
-    day = ["user_id", "ds"]
-    work_root(events.sparkSession)
-    # The events feed several aggregations and joins below; an eager
-    # checkpoint on shared storage reads and parses the input once.
-    ev = events.select(*day, "log_id", "event_time", F.col(page_col).alias("page")).withColumn(
-        "_chunk", F.floor(F.unix_micros("event_time") / _HOUR_MICROS)
-    ).checkpoint()
-    # 1. The previous event of each row: inside its chunk, or the chunk's predecessor.
-    last = ev.groupBy(*day, "_chunk").agg(
-        F.max_by(F.struct("event_time", "page"), F.struct("event_time", "log_id")).alias("_last")
-    )
-    by_chunk = Window.partitionBy(*day).orderBy("_chunk")
-    carry = last.select(*day, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
-    inside = Window.partitionBy(*day, "_chunk").orderBy("event_time", "log_id")
-    ev = ev.join(carry, [*day, "_chunk"])
-    prev_time = F.coalesce(F.lag("event_time").over(inside), F.col("_carry.event_time"))
-    prev_page = F.when(F.lag("event_time").over(inside).isNotNull(), F.lag("page").over(inside)).otherwise(F.col("_carry.page"))
-    gap = F.unix_micros("event_time") - F.unix_micros(prev_time)
-    ev = ev.withColumn("_prev_time", prev_time).withColumn("_prev_page", prev_page)
-    brk = F.col("_prev_time").isNull() | (gap > gap_seconds * 1_000_000)
-    ev = ev.withColumn("_break", brk.cast("long")).withColumn(
-        "_change", (brk | ~F.col("page").eqNullSafe(F.col("_prev_page"))).cast("long")
-    ).drop("_carry", "_prev_time", "_prev_page")
-    # 2. Session and run numbers within the day.
-    # Repeated deliveries tie on (event_time, log_id); the copy that starts a
-    # run sorts first so every copy lands in the same run.
-    order = [F.col("event_time"), F.col("log_id"), F.col("_change").desc()]
-    numbered = chunked_running_sums(ev, day, "_chunk", order, {"session": "_break", "run": "_change"}, "_n")
-    # The numbered events feed both the run paths and the final join; they
-    # are computed once as well.
-    numbered = numbered.select(*day, "log_id", "event_time", "page", "session", "run", "_change").checkpoint()
-    # 3. Pages of the last runs of the same session, gathered by bucketed join.
-    runs = numbered.where(F.col("_change") == 1).select(*day, "session", "run", "page").dropDuplicates([*day, "run"])
-    width = max_pages
-    targets = runs.select(*day, "session", F.col("run").alias("t_run"), F.floor(F.col("run") / width).alias("_b"))
-    sources = runs.select(
-        *day, "session", F.col("run").alias("s_run"), F.col("page").alias("s_page"),
-        F.explode(F.array(F.floor(F.col("run") / width), F.floor(F.col("run") / width) + 1)).alias("_b"),
-    )
-    pairs = targets.join(sources, [*day, "session", "_b"]).where(
-        (F.col("s_run") <= F.col("t_run")) & (F.col("s_run") > F.col("t_run") - width)
+    gap = gap_seconds * 1_000_000
+
+    def summed(times, ids, pages):
+        # One page more than a path holds tells whether the block's first page continues the path before.
+        breaks = [k for k in range(1, len(times)) if times[k] - times[k - 1] > gap]
+        start = breaks[-1] if breaks else 0
+        return [times[0], bool(breaks), walk(None, times[start:], pages[start:], gap, max_pages + 1)[0]]
+
+    def passed(state, summary):
+        first, broken, (last, pages) = summary
+        if state and not broken and first - state[0] <= gap:
+            pages = state[1] + pages[1 if state[1][-1:] == pages[:1] else 0 :]
+        return [last, pages[-max_pages:]]
+
+    def folded(state, times, ids, pages):
+        paths = walk(state, times, pages, gap, max_pages)[1]
+        return [(time, id, separator.join(path)) for time, id, path in zip(times, ids, paths) if len(path) > 1]
+
+    rows = events.select("user_id", "ds", F.unix_micros("event_time").alias("time"), "log_id", F.col(page_col).alias("page"))
+    found = fold_in_blocks(
+        rows, ["user_id", "ds"], F.floor(F.col("time") / HOUR), ["time", "log_id", "page"], summed, passed, folded, "time long, log_id string, path_sequence string"
     )
-    paths = pairs.groupBy(*day, "session", F.col("t_run").alias("run")).agg(
-        F.array_sort(F.collect_list(F.struct("s_run", "s_page"))).alias("_p")
-    ).where(F.size("_p") >= 2)
-    paths = paths.select(*day, "session", "run", F.array_join(F.transform("_p", lambda x: x["s_page"]), separator).alias("path_sequence"))
-    out = numbered.join(paths, [*day, "session", "run"])
-    return out.select("ds", "user_id", "log_id", "event_time", "path_sequence")
+    return found.select("ds", "user_id", "log_id", F.timestamp_micros("time").alias("event_time"), "path_sequence")
