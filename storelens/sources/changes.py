@@ -11,7 +11,7 @@ ACCEPTED_OPS = ["c", "u", "r"]
 
 COMMENT_SCHEMA = T.StructType(
     [
-        T.StructField("id", T.LongType()),
+        T.StructField("id", T.StringType()),
         T.StructField("order_id", T.StringType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("user_comment", T.StringType()),
@@ -38,17 +38,18 @@ def distinct_envelopes(changes: DataFrame, table: str | None = None) -> DataFram
     return df.dropDuplicates(["seq"])
 
 
-def comment_envelopes(changes: DataFrame) -> DataFrame:
+def comment_envelopes(changes: DataFrame, repeated: bool = False) -> DataFrame:
     """Comment envelopes with the parsed row ``c`` and a ``reject_reason``
-    (null when the comment can be moderated)."""
-    env = distinct_envelopes(changes, "user_comment")
+    (null when the comment can be moderated); with ``repeated`` also those
+    that came again."""
+    env = changes.where(F.col("source.table") == "user_comment") if repeated else distinct_envelopes(changes, "user_comment")
     env = env.withColumn("c", F.from_json("after", COMMENT_SCHEMA, _JSON_OPTS))
     readable = F.col("c").isNotNull() & F.col(f"c.{CORRUPT}").isNull()
     text = F.col("c.user_comment")
     reason = (
         F.when(~F.col("op").isin(ACCEPTED_OPS) | F.col("after").isNull() | ~readable, "op_not_accepted")
         .when(text.isNull() | (F.regexp_replace(text, r"^\s+|\s+$", "") == ""), "blank_comment")
-        .when(F.col("c.id").isNull(), "missing_id")
+        .when(F.col("c.id").try_cast("bigint").isNull(), "missing_id")
         .when(F.col("c.user_id").isNull(), "missing_user")
     )
     # The amount field may arrive as a JSON number or as text; only the raw
@@ -62,13 +63,13 @@ def comment_rejects(changes: DataFrame) -> DataFrame:
     return env.where(F.col("reject_reason").isNotNull()).select("seq", "op", "reject_reason")
 
 
-def accepted_comments(changes: DataFrame) -> DataFrame:
+def accepted_comments(changes: DataFrame, repeated: bool = False) -> DataFrame:
     """(seq, source, id, order_id, user_id, user_comment, total_amount text,
     amount_is_number, ds, ts) of comments that can be moderated."""
-    env = comment_envelopes(changes).where(F.col("reject_reason").isNull())
+    env = comment_envelopes(changes, repeated).where(F.col("reject_reason").isNull())
     return env.select(
         "seq", "source", "amount_is_number",
-        *[F.col(f"c.{f}").alias(f) for f in ("id", "order_id", "user_id", "user_comment", "total_amount", "ds", "ts")],
+        F.col("c.id").try_cast("bigint").alias("id"), *[F.col(f"c.{f}").alias(f) for f in ("order_id", "user_id", "user_comment", "total_amount", "ds", "ts")],
     )
 
 

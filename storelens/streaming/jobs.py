@@ -9,7 +9,10 @@ checkpoint leaves them unchanged.
 - Running totals (region drill-down) use Spark's own stateful aggregation
   in update mode.  Page views, search-term windows and device windows append
   each micro-batch's counts, which readers add up.
-- Order-dependent jobs (GMV windows, session paths, labels) keep a
+- Session paths keep each user-day's last pages and waiting events in keyed
+  state, which goes once the day is over; logs and comments meet in Spark's
+  own stream join.
+- Other order-dependent jobs (GMV windows, labels) keep a
   watermarked history of accepted rows and recompute only the affected days
   or user-days with the same plans as the batch jobs, so the stream's final
   state equals the batch result.  Profiles keep all events, without a
@@ -25,12 +28,15 @@ from pyspark.sql.streaming import StreamingQuery
 from storelens import BUSINESS_TZ
 from storelens.functions.times import local_midnight, with_epoch
 from storelens.operators.cumulative import with_slice
+from storelens.operators.joins import interval_join
 from storelens.plans import clickstream, comments, geo, orders, users
 from storelens.sinks.files import json_lines
 from storelens.sinks.keyed import KeyedTable, read_batches, write_batch
+from storelens.sources.changes import accepted_comments
 from storelens.sources.orders import decode_order_feed
 from storelens.functions.text import clean_order_product_id
 from storelens.streaming.history import EventHistory
+from storelens.streaming.paths import session_paths_as_they_close
 
 CATCH_UP = {"availableNow": True}
 
@@ -146,46 +152,34 @@ def start_session_paths(
 ) -> StreamingQuery:
     """Emit session paths for events the watermark has passed, keep path
     counts per (ds, path) up to date, and log the top paths whenever the
-    ranking changes.  Events behind the watermark are kept in ``late``."""
+    ranking changes.  Later events are left out; Spark's progress reports count
+    them, and the late log job lists them."""
     spark = logs.sparkSession
-    history = EventHistory(spark, f"{work_dir}/history", lateness_seconds)
-    counts = KeyedTable(spark, f"{work_dir}/path_counts", ["ds", "path_sequence"], partition_col="ds")
-
-    def events_of(df: DataFrame) -> DataFrame:
-        return clickstream.business_page_events(df, tz).where("for_paths")
+    counts = _path_counts(spark, work_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        acc = history.accept(events_of(b), "event_time", batch_id)
-        write_batch(acc.late, f"{work_dir}/late", batch_id)
-        if acc.watermark is not None:
-            low = acc.previous_watermark if acc.previous_watermark is not None else -(2**62)
-            hist = history.rows(batch_id)
-            ready = hist.where(F.unix_micros("event_time") <= F.lit(acc.watermark))
-            newly = ready.where(F.unix_micros("event_time") > F.lit(low))
-            keys = newly.select("user_id", "ds").distinct()
-            paths = clickstream.fold_session_paths(ready.join(keys, ["user_id", "ds"], "left_semi"))
-            # Events whose path became final in this batch: those the watermark passed just now.
-            emitted = paths.where(F.unix_micros("event_time") > F.lit(low)).drop("event_time")
-            write_batch(emitted, f"{work_dir}/paths", batch_id)
-            delta = emitted.groupBy("ds", "path_sequence").agg(F.count(F.lit(1)).alias("n"))
-            base = counts.read(below=batch_id)
-            if base is None:
-                merged = delta.select("ds", "path_sequence", F.col("n").alias("visit_count"))
-            else:
-                merged = delta.join(base, ["ds", "path_sequence"], "left").select(
-                    "ds", "path_sequence", (F.coalesce("visit_count", F.lit(0)) + F.col("n")).alias("visit_count")
-                )
-            merged = merged.withColumn("path_length", F.size(F.split("path_sequence", " -> ", -1)).cast("int"))
-            counts.upsert(merged, batch_id)
+        write_batch(batch, f"{work_dir}/paths", batch_id)
+        emitted = spark.read.schema(batch.schema).parquet(f"{work_dir}/paths/batch_id={batch_id}")
+        counts.upsert(clickstream.counts_of_paths(emitted), batch_id)
+        if counts.versions():
             _log_top_change(spark, counts, work_dir, batch_id)
-        b.unpersist()
 
-    return _start(logs, "session_paths", work_dir, handle, trigger)
+    events = clickstream.business_page_events(logs, tz).where("for_paths")
+    paths = session_paths_as_they_close(events, lateness_seconds, tz=tz)
+    return _start(paths, "session_paths", work_dir, handle, trigger)
+
+
+def _path_counts(spark, work_dir: str) -> KeyedTable:
+    """Counts by day and path; a batch adds its own to those of the days it touches."""
+    keys = ["ds", "path_sequence", "path_length"]
+    summed = lambda rows: rows.groupBy(*keys).agg(F.sum("visit_count").alias("visit_count"))
+    return KeyedTable(spark, f"{work_dir}/path_counts", keys, partition_col="ds", merge=summed)
 
 
 def _log_top_change(spark, counts: KeyedTable, work_dir: str, batch_id: int) -> None:
     current = counts.read(below=batch_id + 1)
+    if current is None:
+        return
     order = [F.col("visit_count").desc(), F.col("ds").asc(), F.col("path_sequence").asc()]
     top = current.orderBy(*order).limit(TOP_PATHS)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -200,7 +194,7 @@ def _log_top_change(spark, counts: KeyedTable, work_dir: str, batch_id: int) ->
 
 
 def path_counts_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/path_counts", ["ds", "path_sequence"], partition_col="ds").read()
+    return _path_counts(spark, work_dir).read()
 
 
 def emitted_paths(spark, work_dir: str) -> DataFrame | None:
@@ -362,6 +356,34 @@ def device_windows_table(spark, work_dir: str) -> DataFrame | None:
     return _summed(spark, f"{work_dir}/devices", "device_count")
 
 
+# --------------------------------------------------------- logs with comments
+
+def start_logs_with_comments(
+    logs: DataFrame, changes: DataFrame, work_dir: str, within: int = users.JOIN_WITHIN_SECONDS,
+    lateness_seconds: float = 5.0, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Pair click logs and comments of one user as both arrive.
+
+    Spark keeps a row until the watermarks of both streams say that no partner
+    can come any more; rows that arrive later than ``lateness_seconds`` are left out."""
+    allowed = f"{int(lateness_seconds * 1000)} milliseconds"
+    left = with_epoch(logs.where(clickstream.not_blank("user_id")), "logs", "ts", "log_time").where(F.col("log_time").isNotNull())
+    left = left.select("user_id", "log_id", "log_time").withWatermark("log_time", allowed)
+    right = users.verdict_times(accepted_comments(changes, repeated=True)).where(F.col("comment_time").isNotNull())
+    right = right.select("user_id", "seq", "comment_time").withWatermark("comment_time", allowed).dropDuplicatesWithinWatermark(["seq"])
+    pairs = interval_join(left, right, "user_id", "log_time", "comment_time", within)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("user_id", "log_id", "log_time", "seq", "comment_time"), f"{work_dir}/pairs", batch_id)
+
+    return _start(pairs, "logs_with_comments", work_dir, handle, trigger)
+
+
+def logs_with_comments(spark, work_dir: str) -> DataFrame | None:
+    """The pairs found so far."""
+    return read_batches(spark, f"{work_dir}/pairs")
+
+
 # ------------------------------------------------------------------- comments
 
 def start_comment_moderation(

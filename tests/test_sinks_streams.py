@@ -6,10 +6,11 @@ import json
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.plans import orders as order_plans
-from storelens.sinks.keyed import KeyedTable
+from storelens.sinks.keyed import KeyedTable, newest
 from storelens.streaming import jobs as streams
 
 
@@ -71,6 +72,59 @@ def test_partitioned_upsert_rewrites_touched_days_only(spark):
     assert sorted(map(tuple, t.read(below=1).collect())) == [(d1, 1, "a"), (d2, 1, "b")]
 
 
+def test_keyed_table_keeps_the_newest_in_any_order(spark, tmp_path):
+    batches = [[("a", 1, "old"), ("b", 5, "new")], [("a", 9, "new"), (None, 2, "n")], [("b", 3, "late"), ("a", 1, "old")]]
+    frames = [spark.createDataFrame(b, "k string, at int, v_text string") for b in batches]
+    tables = []
+    for n, order in enumerate(([0, 1, 2], [2, 0, 1, 0, 2])):
+        table = KeyedTable(spark, str(tmp_path / str(n)), ["k"], buckets=3, merge=newest(["k"], "at"))
+        for k in order:
+            table.upsert(frames[k])
+        tables.append(sorted(map(str, table.read().collect())))
+    assert tables[0] == tables[1] and len(tables[0]) == 3 and "late" not in str(tables[0])
+
+
+def test_keyed_table_partitions_with_any_value(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["day", "k"], partition_col="day")
+    values = ["01", "1", "a b:c/d", "é%20", None]
+    for text in ("old", "new"):
+        table.upsert(spark.createDataFrame([(v, 1, text) for v in values], "day string, k int, v_text string"))
+    assert {(r.day, r.v_text) for r in table.read().collect()} == {(v, "new") for v in values} and table.read().count() == 5
+    table.delete(spark.createDataFrame([("01", 1), (None, 1), ("none", 1)], "day string, k int"))
+    assert {r.day for r in table.read().collect()} == {"1", "a b:c/d", "é%20"}
+    table.delete(table.read())
+    assert table.read() is None
+    with pytest.raises(ValueError):
+        KeyedTable(spark, str(tmp_path / "x"), ["k"], partition_col="day")
+
+
+def test_members_and_lines_do_not_change_when_batches_come_again(spark, odd, tmp_path):
+    from storelens.jobs import comments, orders
+    from storelens.plans import comments as plan
+    from storelens.sources.tables import read_table
+
+    changes = read_table(spark, odd, "change_feed")
+    table = KeyedTable(spark, str(tmp_path / "m"), ["user_id"], buckets=4, merge=plan.newest_cells)
+    late_first = [changes.where("seq % 3 = 2"), changes.where("seq % 3 < 2"), changes.where("seq % 3 = 0")]
+    for part in late_first:
+        table.upsert(plan.member_cells(part))
+    whole = plan.member_dimension(changes)
+    assert _rows(plan.members_of(table.read()), whole.columns) == _rows(whole, whole.columns)
+    for job in (comments.member_dimension, orders.order_line_latest):
+        path = str(tmp_path / job.__name__)
+        first = job(spark, odd, path)
+        rows = _rows(first, first.columns)
+        assert rows and _rows(job(spark, odd, path), first.columns) == rows
+
+
+def test_partitioned_table_keeps_other_days(spark, tmp_path):
+    from storelens.sinks.files import write_partitioned_table
+
+    for day, value in (("01", "a"), ("02", "b"), ("02", "c")):
+        write_partitioned_table(spark.createDataFrame([(day, value)], "ds string, v_text string"), str(tmp_path / "t"), "ds")
+    assert sorted(r.v_text for r in spark.read.parquet(str(tmp_path / "t")).collect()) == ["a", "c"]
+
+
 def _fed(start, parts, work):
     """Runs a stream job over each part in turn, the last part's files read by a resumed run."""
     for part in parts:
@@ -126,3 +180,59 @@ def test_comment_stream_ignores_repeated_envelopes(spark, odd):
     assert _rows(streams.comment_rejects_table(spark, job), rejects.columns) == _rows(rejects, rejects.columns)
     published = {json.loads(r.value)["seq"] for r in spark.read.text(f"{job}/published").select("value").collect()}
     assert published == {r.seq for r in verdicts.collect()}
+
+
+FAR = 1956528000  # 2032-01-01
+
+
+def _far_log(logs, user):
+    """A made-up log of a later time, which lets the watermark pass all others."""
+    cells = {"log_id": f"far-{user}", "user_id": user, "ts": str(FAR), "log_type": "home", "opa": "pageview"}
+    return logs.limit(1).select(*[
+        F.timestamp_seconds(F.lit(FAR)).alias(c) if c == "arrival_time" else F.lit(cells.get(c)).cast(logs.schema[c].dataType).alias(c) for c in logs.columns
+    ])
+
+
+def _stored_rows(query):
+    return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
+
+
+def test_stream_join_equals_batch_and_forgets_old_rows(spark, odd, tmp_path):
+    from storelens.plans import users
+    from storelens.sources.tables import read_table
+
+    logs, changes, lexicon = (read_table(spark, odd, t) for t in ("click_logs", "change_feed", "lexicon"))
+    far = '{"id": 1, "user_id": "far", "user_comment": "fine", "ts": %d}' % (FAR + 900)
+    comment = changes.where("source.table = 'user_comment'").limit(1).withColumns({"seq": F.lit(10**9), "op": F.lit("c"), "after": F.lit(far)})
+    halves = [(logs.where("hash(log_id) % 2 = 0"), changes.where("seq % 2 = 0")), (logs.where("not hash(log_id) % 2 <=> 0"), changes.where("seq % 2 = 1"))]
+    before = None
+    for part in [*halves, (_far_log(logs, "other"), comment)]:
+        streamed = []
+        for name, rows, table in zip(("logs", "changes"), part, (logs, changes)):
+            rows.write.mode("append").parquet(str(tmp_path / name))
+            streamed.append(spark.readStream.schema(table.schema).parquet(str(tmp_path / name)))
+        # All rows count, whatever their order: the tables span 45 days.
+        query = streams.start_logs_with_comments(*streamed, str(tmp_path / "job"), lateness_seconds=90 * 86400)
+        query.awaitTermination()
+        before, after = _stored_rows(query) if part in halves else before, _stored_rows(query)
+    batch = users.join_logs_comments(logs, changes, lexicon)
+    assert _rows(streams.logs_with_comments(spark, str(tmp_path / "job")), batch.columns) == _rows(batch, batch.columns) != []
+    assert before > 100 and after < 10
+
+
+def test_session_path_stream_equals_batch_and_forgets_closed_days(spark, odd, tmp_path):
+    from storelens.plans import clickstream
+    from storelens.sources.tables import read_table
+
+    logs = read_table(spark, odd, "click_logs")
+    stored = []
+    for part in (logs.where("hash(log_id) % 2 = 0"), logs.where("not hash(log_id) % 2 <=> 0"), _far_log(logs, "far")):
+        part.write.mode("append").parquet(str(tmp_path / "logs"))
+        stream = spark.readStream.schema(logs.schema).parquet(str(tmp_path / "logs"))
+        query = streams.start_session_paths(stream, str(tmp_path / "job"), lateness_seconds=90 * 86400)
+        query.awaitTermination()
+        stored.append(_stored_rows(query))
+    paths, counts = clickstream.session_paths(logs), clickstream.path_counts(logs)
+    assert _rows(streams.emitted_paths(spark, str(tmp_path / "job")), paths.columns) == _rows(paths, paths.columns) != []
+    assert _rows(streams.path_counts_table(spark, str(tmp_path / "job")), counts.columns) == _rows(counts, counts.columns)
+    assert stored[1] > 10 and stored[2] == 1

@@ -25,16 +25,29 @@ def test_join_window_bounds(spark, sf001):
     assert all(abs((r["comment_time"] - r["log_time"]).total_seconds()) <= 180 for r in rows)
 
 
-def test_throttle_by_doubling_matches_fold(spark, sf001):
+def test_throttle_matches_plain_fold_at_any_density(spark):
+    import random
+
     from storelens.operators.ordered import throttle
 
-    pairs = users.join_logs_comments(spark, sf001).select("user_id", "log_id", "seq", "log_time").distinct()
-    folded = throttle(pairs, "user_id", "log_time", ["log_id", "seq"], 600)
-    doubled = throttle(pairs, "user_id", "log_time", ["log_id", "seq"], 600, fold_limit=0)
-    assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, doubled.collect()))
+    dice, start, rows, expected = random.Random(2), dt.datetime(2026, 1, 1), [], []
+    for user, step in (("dense", 3), ("even", 50), ("thin", 5000), ("mixed", 300)):
+        at, last = 0.0, None
+        times = []
+        for _ in range(1500):
+            at += dice.choice([0, 1, 1, 2]) * step + (dice.random() * 20000 if dice.random() < 0.01 else 0)
+            times.append(round(at, 3))
+        own = sorted((t, n % 7 == 0, f"l{n % 11}", n) for n, t in enumerate(times))
+        rows += [(user, None if blank else log, n, start + dt.timedelta(seconds=t)) for t, blank, log, n in own]
+        for t, log, n in sorted((t, "" if blank else log, n) for t, blank, log, n in own):
+            if last is None or round((t - last) * 1000) >= 600_000:
+                expected.append((user, n))
+                last = t
+    df = spark.createDataFrame(rows, "user_id string, log_id string, seq long, log_time timestamp").repartition(5)
+    assert sorted((r.user_id, r.seq) for r in throttle(df, "user_id", "log_time", ["log_id", "seq"], 600).collect()) == sorted(expected)
 
 
-def test_throttle_by_doubling_long_chain(spark):
+def test_throttle_long_chain(spark):
     import datetime as dt
 
     from storelens.operators.ordered import throttle
@@ -43,7 +56,7 @@ def test_throttle_by_doubling_long_chain(spark):
     secs = list(range(0, 40000, 100))
     df = spark.createDataFrame([("u", f"l{s}", 1, dt.datetime(2026, 1, 1) + dt.timedelta(seconds=s)) for s in secs],
                                "user_id string, log_id string, seq long, log_time timestamp")
-    got = sorted(r["log_id"] for r in throttle(df, "user_id", "log_time", ["log_id", "seq"], 600, fold_limit=0).collect())
+    got = sorted(r["log_id"] for r in throttle(df, "user_id", "log_time", ["log_id", "seq"], 600).collect())
     assert got == sorted(f"l{s}" for s in range(0, 40000, 600))
 
 
