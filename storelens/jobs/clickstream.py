@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import clickstream as plan
 from storelens.plans import geo
+from storelens.session import fresh_dir
 from storelens.sinks.keyed import kept
 from storelens.sources.tables import read_table
 
@@ -18,8 +19,11 @@ def _ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ip_ranges")
 
 
-def valid_click_logs(spark, tables_dir):
-    return plan.valid_click_logs(_logs(spark, tables_dir))
+def valid_click_logs(spark, tables_dir, rejects=None):
+    """Returns the logs that pass; the others are stored with the reason at ``rejects``, by default a new folder."""
+    logs = _logs(spark, tables_dir)
+    plan.invalid_click_logs(logs).write.mode("append").parquet(rejects or fresh_dir(spark, "rejected-logs"))
+    return plan.valid_click_logs(logs)
 
 
 def invalid_click_logs(spark, tables_dir):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from storelens import BUSINESS_TZ
 from storelens.functions.text import hash_bucket
 from storelens.functions.times import parse_local_time
+from storelens.session import fresh_dir
+from storelens.sinks.keyed import KeyedTable
 
 SALT_BUCKETS = 4
 CELL_QUALIFIERS = ["order_id", "create_time", "amount", "status"]
@@ -66,6 +68,17 @@ def delete_by_keys(table: DataFrame, keys: DataFrame, key: str = "id") -> DataFr
     return table.join(keys.select(key).distinct(), key, "left_anti")
 
 
+def delete_from_table(table: DataFrame, keys: DataFrame, key: str = "id", path: str | None = None, buckets: int = 16) -> DataFrame:
+    """Stores ``table`` by key at ``path``, by default a new folder, deletes ``keys`` there and returns what is left.
+
+    Only the buckets that hold deleted keys are written again."""
+    stored = KeyedTable(table.sparkSession, path or fresh_dir(table.sparkSession, "orders"), [key], buckets=buckets)
+    stored.upsert(table)
+    stored.delete(keys)
+    left = stored.read()
+    return table.limit(0) if left is None else left
+
+
 def typed_orders(order_info: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
     """All distinct orders with parsed times (create time may be null) and typed money."""
     o = order_info.dropDuplicates(["id"])

@@ -86,12 +86,16 @@ def member_changes(changes: DataFrame) -> DataFrame:
 
 def flatten_changes(changes: DataFrame) -> DataFrame:
     """(seq, op, table_name, data): each row image with ``op`` and the
-    qualified table name added as fields.  Deletes have no row image."""
+    qualified table name added as fields; they replace fields of these names.
+    Deletes have no row image."""
     env = distinct_envelopes(changes).where(F.col("after").isNotNull())
     env = env.where(F.col("after").rlike(r"^\s*\{[\s\S]*\}\s*$"))
     table_name = F.concat_ws(".", "source.db", "source.schema", "source.table")
     extra = F.to_json(F.struct(F.col("op").alias("op"), table_name.alias("table_name")))
-    body = F.regexp_replace("after", r"\}\s*$", "")
+    added = F.array(F.lit("op"), F.lit("table_name"))
+    others = F.map_filter(F.from_json("after", "map<string,variant>"), lambda name, _: ~F.array_contains(added, name))
+    image = F.when(F.arrays_overlap(F.json_object_keys("after"), added), F.to_json(others, {"ignoreNullFields": "false"})).otherwise(F.col("after"))
+    body = F.regexp_replace(image, r"\}\s*$", "")
     empty = F.regexp_replace(body, r"^\s*\{\s*", "") == ""
     data = F.concat(body, F.when(empty, F.lit("")).otherwise(F.lit(",")), F.expr("substring(extra_json, 2)"))
     return env.withColumn("extra_json", extra).select("seq", "op", table_name.alias("table_name"), data.alias("data"))

@@ -39,6 +39,8 @@ from storelens.streaming.history import EventHistory
 from storelens.streaming.paths import session_paths_as_they_close
 
 CATCH_UP = {"availableNow": True}
+# Parts of the tables by user; a micro-batch rewrites only those of its users.
+USER_BUCKETS = 32
 
 
 def _start(df: DataFrame, name: str, work_dir: str, handler, trigger: dict | None) -> StreamingQuery:
@@ -225,8 +227,8 @@ def start_profiles(
     a batch are folded anew from all their events, and rows that change are
     replaced by their key."""
     spark = logs.sparkSession
-    updates = KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"])
-    profiles = KeyedTable(spark, f"{work_dir}/profiles", ["user_id"])
+    updates = KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"], buckets=USER_BUCKETS)
+    profiles = KeyedTable(spark, f"{work_dir}/profiles", ["user_id"], buckets=USER_BUCKETS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where(clickstream.not_blank("user_id")), f"{work_dir}/events", batch_id)
@@ -242,11 +244,11 @@ def start_profiles(
 
 
 def profile_update_rows(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"]).read()
+    return KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"], buckets=USER_BUCKETS).read()
 
 
 def profiles_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/profiles", ["user_id"]).read()
+    return KeyedTable(spark, f"{work_dir}/profiles", ["user_id"], buckets=USER_BUCKETS).read()
 
 
 # ------------------------------------------------------------------- labels
@@ -410,6 +412,21 @@ def start_comment_moderation(
     return _start(changes, "comment_moderation", work_dir, handle, trigger)
 
 
+def start_flattened_changes(changes: DataFrame, work_dir: str, publish=None, trigger: dict | None = None) -> StreamingQuery:
+    """Publish captured changes as flat rows: ``publish`` gets each batch's rows
+    (for example to write ``data`` to a topic); without one, ``data`` goes to
+    ``published`` as JSON lines.  A replayed batch publishes its rows again."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = comments.flatten_change_feed(batch)
+        if publish is None:
+            write_batch(rows.select("data"), f"{work_dir}/published", batch_id, "text")
+        else:
+            publish(rows)
+
+    return _start(changes, "flattened_changes", work_dir, handle, trigger)
+
+
 def _one_per_envelope(spark, path: str) -> DataFrame | None:
     """Stored rows without those of envelopes that came again in a later batch."""
     rows = read_batches(spark, path)
@@ -441,7 +458,7 @@ def start_activity_association(
     no_log = F.lit(None).cast(logs.select(log.alias("row")).schema["row"].dataType)
     no_change = F.lit(None).cast(changes.select(change.alias("row")).schema["row"].dataType)
     both = logs.select(log.alias("log"), no_change.alias("change")).unionByName(changes.select(no_log.alias("log"), change.alias("change")))
-    snapshots = KeyedTable(spark, f"{work_dir}/snapshots", ["user_id"])
+    snapshots = KeyedTable(spark, f"{work_dir}/snapshots", ["user_id"], buckets=USER_BUCKETS)
     folders = [f"{work_dir}/logs", f"{work_dir}/verdicts"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -459,4 +476,4 @@ def start_activity_association(
 
 
 def activity_snapshots_table(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/snapshots", ["user_id"]).read()
+    return KeyedTable(spark, f"{work_dir}/snapshots", ["user_id"], buckets=USER_BUCKETS).read()

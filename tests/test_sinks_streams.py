@@ -236,3 +236,32 @@ def test_session_path_stream_equals_batch_and_forgets_closed_days(spark, odd, tm
     assert _rows(streams.emitted_paths(spark, str(tmp_path / "job")), paths.columns) == _rows(paths, paths.columns) != []
     assert _rows(streams.path_counts_table(spark, str(tmp_path / "job")), counts.columns) == _rows(counts, counts.columns)
     assert stored[1] > 10 and stored[2] == 1
+
+
+def test_flattened_changes_have_one_op_and_are_published(spark, tmp_path):
+    after = ['{"op": "mine", "n": 1.5, "s": "a\\"b"}', '{"id": 1}', "{}", None, "[1]"]
+    schema = "seq long, op string, source struct<db: string, schema: string, table: string>, before string, after string, ts_ms long"
+    changes = spark.createDataFrame([(n, "c", ("d", "s", "t"), None, a, 0) for n, a in enumerate(after)], schema)
+    job = _fed(streams.start_flattened_changes, [changes], str(tmp_path))
+    found = sorted((r.value for r in spark.read.text(f"{job}/published").select("value").collect()), key=len)
+    tail = {"op": "c", "table_name": "d.s.t"}
+    assert [json.loads(f) for f in found] == [tail, {"id": 1} | tail, {"n": 1.5, "s": 'a"b'} | tail]
+    assert all(f.count('"op"') == 1 for f in found)
+
+
+def test_comment_ids_as_text(spark):
+    from storelens.sources.changes import comment_rejects
+
+    after = ['{"id": "12", %s}', '{"id": "x", %s}', '{"id": 3, %s}', "{%s}"]
+    rows = [(n, "c", ("d", "s", "user_comment"), a % '"user_id": "u", "user_comment": "fine"') for n, a in enumerate(after)]
+    changes = spark.createDataFrame(rows, "seq long, op string, source struct<db: string, schema: string, table: string>, after string")
+    assert {r.seq: r.reject_reason for r in comment_rejects(changes).collect()} == {1: "missing_id", 3: "missing_id"}
+
+
+def test_delete_rewrites_the_table(spark, tmp_path):
+    from storelens.plans.storage import delete_from_table
+
+    table = spark.range(100).withColumn("v_text", F.lit("x"))
+    left = delete_from_table(table, spark.range(0, 100, 7), path=str(tmp_path / "t"))
+    assert sorted(r.id for r in left.collect()) == [n for n in range(100) if n % 7]
+    assert delete_from_table(table, table, path=str(tmp_path / "u")).count() == 0
