@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.tables import saved
 from storelens.llm.words import _BYTE, SPACES, _steps, chunks, mixed, text_bytes
 
 #: Kind, pattern and the group that holds the secret.  Shorter values are no secrets.
@@ -135,8 +136,8 @@ def tokens(raw: np.ndarray, bounds: np.ndarray) -> Tokens:
 def learning_sample(documents: DataFrame, rows: int = 1000, width: int = 48, id: str = "doc_id", text: str = "text") -> list[tuple[np.ndarray, np.ndarray]]:
     """Features and tags of token runs of at most ``width``: around what the rules find, and elsewhere.
 
-    Takes at most ``rows`` runs of each of the two kinds, those with the smallest hashes
-    of their documents and places.
+    Takes at most ``rows`` runs of each of the two kinds, from as many documents with
+    matches and as many of any sort: those with the smallest hashes.
     """
 
     def run(batches):
@@ -166,8 +167,12 @@ def learning_sample(documents: DataFrame, rows: int = 1000, width: int = 48, id:
                 ["secret", "order", "features", "tags"],
             )
 
-    keyed = documents.select(F.xxhash64(id, text).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    runs = keyed.mapInArrow(run, "secret boolean, order long, features binary, tags binary")
+    keyed = documents.where(F.length(text) > 0).select(F.xxhash64(id, text).alias("key"), F.col(text).alias("text"))
+    assigned, *others = [rule[1].pattern for rule in RULES]
+    matching = F.col("text").rlike("|".join(["(?i:" + assigned + ")", *others]))
+    few = keyed.where(matching).select("key").orderBy("key").limit(rows).unionAll(keyed.select("key").orderBy("key").limit(rows))
+    picked = saved(keyed.join(F.broadcast(few.distinct()), "key").dropDuplicates(["key"]), "examples")
+    runs = picked.mapInArrow(run, "secret boolean, order long, features binary, tags binary")
     chosen = runs.where("secret").orderBy("order").limit(rows).unionAll(runs.where("not secret").orderBy("order").limit(rows))
     return [(np.frombuffer(r.features, np.int32).reshape(-1, len(SIZES)), np.frombuffer(r.tags, np.int8)) for r in chosen.select("features", "tags").collect()]
 
