@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import saved
+from storelens.llm.tables import saved, small_side
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -87,22 +87,22 @@ def robust_distances(statistics: DataFrame, by: tuple[str, ...] = ("lang", "sour
         "features",
     )
 
-    middle = rows.groupBy("cell").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}") for x in names])
+    middle = small_side(rows.groupBy("cell").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}") for x in names]), "middle")
     apart = rows.join(middle, "cell").groupBy("cell").agg(*[F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{x}")), 0.5, 1000).alias(f"d_{x}") for x in names])
     start = [F.lit(0.0) if i != j else F.pow(1.4826 * F.col(f"d_x{i}"), F.lit(2.0)) for i in range(n) for j in range(i + 1)]
     shape = middle.join(apart, "cell").select("cell", *[f"m_{x}" for x in names], *[c.alias(f"c_{i}_{j}") for c, (i, j) in zip(start, _pairs(n))])
     for turn in range(turns + 1):
-        shape = saved(_inverted(shape, n), "estimates")
+        shape = small_side(_inverted(shape, n), "estimates")
         judged = rows.join(shape, "cell").withColumn("distance", _distance(n))
         if turn == turns:
             break
-        near = judged.groupBy("cell").agg(F.percentile_approx("distance", core, 1000).alias("reach"))
+        near = small_side(judged.groupBy("cell").agg(F.percentile_approx("distance", core, 1000).alias("reach")), "reach")
         inner = judged.join(near, "cell").where("distance <= reach")
         shape = inner.groupBy("cell").agg(
             *[F.avg(x).alias(f"m_{x}") for x in names], *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c_{i}_{j}") for i, j in _pairs(n)]
         )
     # The core scatters less than its group: widen until the median is that of a normal sample.
-    scale = judged.groupBy("cell").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / 4.35, F.lit(1.0)).alias("scale"))
+    scale = small_side(judged.groupBy("cell").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / 4.35, F.lit(1.0)).alias("scale")), "scale")
     out = judged.join(scale, "cell").withColumn("distance", F.col("distance") / F.col("scale"))
     return out.select(*statistics.columns, "distance")
 
@@ -134,13 +134,13 @@ def _distance(n: int) -> Column:
     return sum((x * x for x in solved[1:]), solved[0] * solved[0])
 
 
-def judge_quality(documents: DataFrame, id: str = "doc_id", text: str = "text", by: tuple[str, ...] = ("lang", "source"), least_words: int = 10, most_repeated: float = 0.2, bound: float = 40.0) -> DataFrame:
+def judge_quality(documents: DataFrame, id: str = "doc_id", text: str = "text", by: tuple[str, ...] = ("lang", "source"), least_words: int = 10, most_repeated: float = 0.2, bound: float = 20.5) -> DataFrame:
     """The statistics of every document with ``base_failed``, ``distance`` and ``kept``.
 
     Texts under ``least_words`` words or with more than ``most_repeated`` of them in
     repeated runs fail outright and don't shape the estimates.  Of the others, those
     further than ``bound`` from their language and source are rejected; with five
-    features a normal sample passes 40 about once in seven million rows.
+    features one row in a thousand of a normal sample lies beyond 20.5.
     """
     counted = saved(text_statistics(documents, id, text, by), "statistics")
     repeated = F.col("n_repeat_words") > F.lit(most_repeated).cast("decimal(9,6)") * F.col("n_words")
