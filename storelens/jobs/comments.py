@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.plans import comment_table
 from storelens.plans import comments as plan
+from storelens.session import fresh_dir
 from storelens.sinks.keyed import kept
 from storelens.sources.tables import read_table
 
-# Parts of the member table; an update rewrites only those it touches.
+# Parts of the member and comment tables; an update rewrites only those it touches.
 MEMBER_BUCKETS = 16
 
 
@@ -68,3 +70,13 @@ def stale_member_keys(spark, tables_dir):
 
 def user_blacklist(spark, tables_dir):
     return plan.user_blacklist(comment_moderation(spark, tables_dir))
+
+
+def current_comments(spark, tables_dir, table=None, rejects=None):
+    """Brings the comment table at ``table``, by default a new one, up to date and returns its rows.
+
+    Changes that can't be applied are stored at ``rejects``, by default a new folder."""
+    changes = _changes(spark, tables_dir)
+    comment_table.inapplicable_changes(changes).write.mode("append").parquet(rejects or fresh_dir(spark, "rejected-changes"))
+    states = comment_table.comment_states(changes)
+    return comment_table.comments_of(kept(states, "comments", ["id"], table, buckets=MEMBER_BUCKETS, merge=comment_table.newest_row))

@@ -29,7 +29,7 @@ from storelens import BUSINESS_TZ
 from storelens.functions.times import local_midnight, with_epoch
 from storelens.operators.cumulative import with_slice
 from storelens.operators.joins import interval_join
-from storelens.plans import clickstream, comments, geo, orders, users
+from storelens.plans import clickstream, comment_table, comments, geo, orders, users
 from storelens.sinks.files import json_lines
 from storelens.sinks.keyed import KeyedTable, read_batches, write_batch
 from storelens.sources.changes import accepted_comments
@@ -412,6 +412,27 @@ def start_comment_moderation(
     return _start(changes, "comment_moderation", work_dir, handle, trigger)
 
 
+def start_current_comments(changes: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the comment table as the changes come; those that can't be applied go to ``rejects``.
+
+    To begin with a copy of the source, let ``comment_table.load_snapshot`` fill ``comments_state``
+    first, and read the log from the position noted before that."""
+    table = comments_state(changes.sparkSession, work_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        write_batch(comment_table.inapplicable_changes(b), f"{work_dir}/rejects", batch_id)
+        table.upsert(comment_table.comment_states(b))
+        b.unpersist()
+
+    return _start(changes, "current_comments", work_dir, handle, trigger)
+
+
+def comments_state(spark, work_dir: str) -> KeyedTable:
+    """The newest change of each comment.  It may get a change twice, so a replayed batch simply adds a version."""
+    return KeyedTable(spark, f"{work_dir}/comments", ["id"], buckets=USER_BUCKETS, merge=comment_table.newest_row)
+
+
 def start_flattened_changes(changes: DataFrame, work_dir: str, publish=None, trigger: dict | None = None) -> StreamingQuery:
     """Publish captured changes as flat rows: ``publish`` gets each batch's rows
     (for example to write ``data`` to a topic); without one, ``data`` goes to
