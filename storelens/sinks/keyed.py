@@ -81,9 +81,9 @@ class KeyedTable:
                 best[part] = max(best.get(part, (-1, "")), (version, folder))
         return {part: folder for part, (_, folder) in best.items()}
 
-    def read(self, below: int | None = None) -> DataFrame | None:
-        """Rows of the latest committed version (below ``below`` if given)."""
-        return self._rows(self._latest(below))
+    def read(self, below: int | None = None, parts: Callable[[str | None], bool] | None = None) -> DataFrame | None:
+        """Rows of the latest committed version (below ``below`` if given), of all partitions or those that ``parts`` accepts."""
+        return self._rows({part: folder for part, folder in self._latest(below).items() if parts is None or parts(part)})
 
     def _rows(self, folders: dict[str | None, str]) -> DataFrame | None:
         try:

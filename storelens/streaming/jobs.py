@@ -12,21 +12,23 @@ checkpoint leaves them unchanged.
 - Session paths keep each user-day's last pages and waiting events in keyed
   state, which goes once the day is over; logs and comments meet in Spark's
   own stream join.
-- Other order-dependent jobs (GMV windows, labels) keep a
-  watermarked history of accepted rows and recompute only the affected days
-  or user-days with the same plans as the batch jobs, so the stream's final
-  state equals the batch result.  Profiles keep all events, without a
-  watermark, and recompute the users of each batch.
+- GMV windows are built from stored sums of the days that a batch closes.
+- Labels, profiles and activity snapshots store what came in by the hash of its
+  user, and recompute the users of each batch with the plans of the batch jobs,
+  so the stream's final state equals the batch result.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens import BUSINESS_TZ
-from storelens.functions.times import local_midnight, with_epoch
+from storelens.functions.times import with_epoch
 from storelens.operators.cumulative import with_slice
 from storelens.operators.joins import interval_join
 from storelens.plans import clickstream, comment_table, comments, geo, orders, users
@@ -35,7 +37,7 @@ from storelens.sinks.keyed import KeyedTable, read_batches, write_batch
 from storelens.sources.changes import accepted_comments
 from storelens.sources.orders import decode_order_feed
 from storelens.functions.text import clean_order_product_id
-from storelens.streaming.history import EventHistory
+from storelens.streaming.history import Progress, UserHistory
 from storelens.streaming.paths import session_paths_as_they_close
 
 CATCH_UP = {"availableNow": True}
@@ -60,11 +62,20 @@ def start_gmv_dashboard(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Maintain the GMV dashboard from the order feed, publishing windows
-    once the watermark passes their end (upserted by ds and bounds)."""
+    once the watermark passes their end (upserted by ds and bounds).
+
+    What is kept of the lines are their sums by day, slice, line and product.  A
+    batch reads those of the days whose windows it closes, and no others."""
     spark = feed.sparkSession
-    history = EventHistory(spark, f"{work_dir}/history", lateness_seconds)
+    progress = Progress(spark, f"{work_dir}/progress", lateness_seconds)
+    keys = ["ds", "slice", "id", "product"]
+    summed = lambda rows: rows.groupBy(*keys).agg(F.sum("amount").cast("decimal(38,2)").alias("amount"))
+    sums = KeyedTable(spark, f"{work_dir}/sums", keys, partition_col="ds", merge=summed)
     table = KeyedTable(spark, f"{work_dir}/dashboard", ["ds", "window_start", "window_end"], partition_col="ds")
 
+    def day_of(time_us: int) -> str:
+        return (datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=time_us)).astimezone(ZoneInfo(tz)).date().isoformat()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         decoded = decode_order_feed(b, tz)
@@ -74,20 +85,20 @@ def start_gmv_dashboard(
             "feed_offset", "id", clean_order_product_id("product_id").alias("product"),
             F.col("total_amount").cast("decimal(18,2)").alias("amount"), "event_time",
         )
-        acc = history.accept(lines, "event_time", batch_id)
-        write_batch(acc.late, f"{work_dir}/late", batch_id)
-        if acc.watermark is not None:
-            sliced = with_slice(history.rows(batch_id), "event_time", step, tz)
-            touched = with_slice(acc.rows, "event_time", step, tz).select("ds").distinct()
-            mid = F.unix_micros(local_midnight("ds", tz))
-            day = 86_400_000_000
-            low = acc.previous_watermark if acc.previous_watermark is not None else -(2**62)
-            closing = sliced.select("ds").distinct().where((mid + day > F.lit(low)) & (mid + step * 60_000_000 <= F.lit(acc.watermark)))
-            days = touched.unionByName(closing).distinct()
-            rows = sliced.join(days, "ds", "left_semi").select("ds", "slice", "id", "product", "amount")
-            dash = orders.gmv_dashboard_from_lines(rows, n, step, tz, closed_until_us=acc.watermark)
-            table.upsert(dash, batch_id)
+        before = progress.watermark(batch_id)
+        late = F.lit(False) if before is None else F.unix_micros("event_time") < F.lit(before)
+        write_batch(lines.where(late), f"{work_dir}/late", batch_id)
+        sums.upsert(with_slice(lines.where(~late), "event_time", step, tz).select(*keys, "amount"), batch_id)
+        now = progress.advance(lines, "event_time", batch_id)
         b.unpersist()
+        if now is None or now == before:
+            return
+        # Accepted lines lie behind the old watermark, so they change no window that was published.
+        first, last = "" if before is None else day_of(before), day_of(now)
+        stored = sums.read(batch_id + 1, lambda day: day is not None and first <= day <= last)
+        if stored is not None:
+            closed = orders.gmv_dashboard_from_lines(stored, n, step, tz, closed_until_us=now)
+            table.upsert(closed, batch_id)
 
     return _start(feed, "gmv_dashboard", work_dir, handle, trigger)
 
@@ -229,14 +240,12 @@ def start_profiles(
     spark = logs.sparkSession
     updates = KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"], buckets=USER_BUCKETS)
     profiles = KeyedTable(spark, f"{work_dir}/profiles", ["user_id"], buckets=USER_BUCKETS)
+    events = UserHistory(spark, f"{work_dir}/events", logs.schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(clickstream.not_blank("user_id")), f"{work_dir}/events", batch_id)
-        events = read_batches(spark, f"{work_dir}/events")
-        if events is None:
-            return
-        users = events.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        whole = events.where(F.col("batch_id") <= batch_id).drop("batch_id").join(users, "user_id", "left_semi")
+        events.add(batch.where(clickstream.not_blank("user_id")), batch_id)
+        users = events.batch(batch_id).select("user_id").distinct()
+        whole = events.upto(batch_id, events.parts(batch_id)).join(users, "user_id", "left_semi")
         updates.upsert(clickstream.profile_updates(whole, every, tz), batch_id)
         profiles.upsert(clickstream.user_profiles(whole, tz), batch_id)
 
@@ -271,18 +280,18 @@ def start_label_updates(
         changes.select(F.lit("change").alias("kind"), F.to_json(F.struct(*CHANGE_COLUMNS)).alias("row"))
     )
     labels = KeyedTable(spark, f"{work_dir}/labels", ["user_id", "ds"], partition_col="ds")
-    log_hist, change_hist = f"{work_dir}/logs", f"{work_dir}/changes"
+    log_hist = UserHistory(spark, f"{work_dir}/logs", log_schema)
+    change_hist = UserHistory(spark, f"{work_dir}/changes", change_schema, F.get_json_object("after", "$.user_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         new_logs = b.where(F.col("kind") == "log").select(F.from_json("row", log_schema).alias("r")).select("r.*")
         new_changes = b.where(F.col("kind") == "change").select(F.from_json("row", change_schema).alias("r")).select("r.*")
-        write_batch(new_logs, log_hist, batch_id)
-        write_batch(new_changes, change_hist, batch_id)
-        all_logs = spark.read.parquet(log_hist).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        all_changes = spark.read.parquet(change_hist).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        stored_logs = spark.read.parquet(f"{log_hist}/batch_id={batch_id}")
-        stored_changes = spark.read.parquet(f"{change_hist}/batch_id={batch_id}")
+        log_hist.add(new_logs, batch_id)
+        change_hist.add(new_changes, batch_id)
+        parts = log_hist.parts(batch_id) | change_hist.parts(batch_id)
+        all_logs, all_changes = log_hist.upto(batch_id, parts), change_hist.upto(batch_id, parts)
+        stored_logs, stored_changes = log_hist.batch(batch_id), change_hist.batch(batch_id)
         touched = users.strict_logs(stored_logs, tz).select("user_id", "ds")
         verdicts = users.verdict_times(users.comment_moderation(stored_changes, lexicon)).select("user_id", F.col("cds").alias("ds"))
         from storelens.sources.changes import member_changes
@@ -480,17 +489,19 @@ def start_activity_association(
     no_change = F.lit(None).cast(changes.select(change.alias("row")).schema["row"].dataType)
     both = logs.select(log.alias("log"), no_change.alias("change")).unionByName(changes.select(no_log.alias("log"), change.alias("change")))
     snapshots = KeyedTable(spark, f"{work_dir}/snapshots", ["user_id"], buckets=USER_BUCKETS)
-    folders = [f"{work_dir}/logs", f"{work_dir}/verdicts"]
+    stored = [
+        UserHistory(spark, f"{work_dir}/logs", logs.select(log.alias("row")).select("row.*").schema),
+        UserHistory(spark, f"{work_dir}/verdicts", comments.comment_moderation(changes, lexicon).schema),
+    ]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
-        write_batch(b.where("log is not null").select("log.*"), folders[0], batch_id)
-        write_batch(comments.comment_moderation(b.where("change is not null").select("change.*"), lexicon), folders[1], batch_id)
+        stored[0].add(b.where("log is not null").select("log.*"), batch_id)
+        stored[1].add(comments.comment_moderation(b.where("change is not null").select("change.*"), lexicon), batch_id)
         b.unpersist()
-        stored = [spark.read.parquet(folder).where(F.col("batch_id") <= batch_id) for folder in folders]
-        new = [rows.where(F.col("batch_id") == batch_id).select("user_id") for rows in stored]
-        touched = new[0].unionAll(new[1]).distinct()
-        their_logs, verdicts = [rows.drop("batch_id").join(touched, "user_id", "left_semi") for rows in stored]
+        touched = stored[0].batch(batch_id).select("user_id").unionAll(stored[1].batch(batch_id).select("user_id")).distinct()
+        parts = stored[0].parts(batch_id) | stored[1].parts(batch_id)
+        their_logs, verdicts = [rows.upto(batch_id, parts).join(touched, "user_id", "left_semi") for rows in stored]
         snapshots.upsert(users.association_states(their_logs, verdicts.dropDuplicates(["seq"]), gap, tz), batch_id)
 
     return _start(both, "activity_association", work_dir, handle, trigger)

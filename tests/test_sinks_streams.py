@@ -265,3 +265,18 @@ def test_delete_rewrites_the_table(spark, tmp_path):
     left = delete_from_table(table, spark.range(0, 100, 7), path=str(tmp_path / "t"))
     assert sorted(r.id for r in left.collect()) == [n for n in range(100) if n % 7]
     assert delete_from_table(table, table, path=str(tmp_path / "u")).count() == 0
+
+
+def test_user_history_reads_the_parts_of_a_batch_only(spark, tmp_path):
+    from storelens.streaming.history import UserHistory
+
+    rows = [spark.createDataFrame(part, "user_id string, n int") for part in ([(f"u{n}", n) for n in range(300)], [("u7", 1000), (None, 1001)], [])]
+    history = UserHistory(spark, str(tmp_path / "h"), rows[0].schema)
+    for batch_id in (0, 1, 2, 1):  # the second batch comes again at the end
+        history.add(rows[batch_id], batch_id)
+    parts = history.parts(1)
+    assert len(parts) == 2 and history.parts(2) == set() and history.upto(2, set()).count() == 0
+    found = history.upto(1, parts)
+    assert {7, 1000, 1001} <= {r.n for r in found.collect()} and found.count() < 60
+    assert "PartitionFilters: [isnotnull(batch_id" in found._jdf.queryExecution().toString()
+    assert {r.n for r in history.batch(1).collect()} == {1000, 1001}
