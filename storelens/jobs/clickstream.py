@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import clickstream as plan
-from storelens.plans import geo
+from storelens.plans import geo, shoppers
 from storelens.session import fresh_dir
 from storelens.sinks.keyed import kept
 from storelens.sources.tables import read_table
@@ -139,3 +139,7 @@ def province_heat(spark, tables_dir):
 
 def carrier_distribution(spark, tables_dir):
     return geo.carrier_distribution(_logs(spark, tables_dir), _ranges(spark, tables_dir))
+
+
+def search_conversion(spark, tables_dir):
+    return shoppers.search_conversion(_logs(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import comment_table
 from storelens.plans import comments as plan
+from storelens.plans import orders, shoppers
 from storelens.session import fresh_dir
 from storelens.sinks.keyed import kept
 from storelens.sources.tables import read_table
@@ -80,3 +81,8 @@ def current_comments(spark, tables_dir, table=None, rejects=None):
     comment_table.inapplicable_changes(changes).write.mode("append").parquet(rejects or fresh_dir(spark, "rejected-changes"))
     states = comment_table.comment_states(changes)
     return comment_table.comments_of(kept(states, "comments", ["id"], table, buckets=MEMBER_BUCKETS, merge=comment_table.newest_row))
+
+
+def product_feedback(spark, tables_dir):
+    lines = orders.order_line_latest(read_table(spark, tables_dir, "order_feed"))
+    return shoppers.product_feedback(lines, comment_table.current_comments(_changes(spark, tables_dir)), _lexicon(spark, tables_dir))

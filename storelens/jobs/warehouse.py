@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from storelens.plans import adhoc, products, quotes, reports, storage
+from storelens.plans import adhoc, audit, products, quotes, reports, shoppers, storage
 from storelens.session import fresh_dir
 from storelens.sinks.files import read_partition, write_partitioned_table
 from storelens.sources.tables import Tables
@@ -14,6 +14,7 @@ from storelens.sources.warehouse import explode_impressions as _impressions
 # partition and scan window of the storage jobs.
 SKU_RANKING_DAY = "2026-03-20"
 EXPORT_PARTITION = "20260310"
+CARTS_AS_OF = "2026-04-14 00:00:00"
 SCAN_BUCKET, SCAN_FROM, SCAN_TO = 1, "2026-03-10 00:00:00", "2026-03-20 23:59:59"
 
 
@@ -212,3 +213,25 @@ def order_lines_wide(spark, tables_dir):
     path = fresh_dir(spark, "order-lines-wide")
     write_partitioned_table(lines.hint("rebalance", "order_date"), path, "order_date")
     return spark.read.schema(lines.schema).parquet(path).select(lines.columns)
+
+
+def warehouse_audit(spark, tables_dir, failing=None):
+    """Counts the rows that fail each check and stores them at ``failing``, by default a new folder."""
+    t = _t(spark, tables_dir)
+    findings = audit.audit_findings(t.order_info, t.order_detail, t.shop_actions, t.sku_info, t.provinces)
+    audit.failing_rows(findings).write.mode("append").parquet(failing or fresh_dir(spark, "failing-rows"))
+    return audit.audit_counts(findings)
+
+
+def abandoned_carts(spark, tables_dir, as_of=CARTS_AS_OF):
+    t = _t(spark, tables_dir)
+    return shoppers.abandoned_carts(t.shop_actions, t.order_detail, t.order_info, t.sku_info, as_of)
+
+
+def bought_together(spark, tables_dir):
+    return shoppers.bought_together(_t(spark, tables_dir).order_detail)
+
+
+def channel_attribution(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return shoppers.channel_attribution(t.app_logs, t.order_info)
