@@ -65,28 +65,35 @@ def _features() -> list[Column]:
     ]
 
 
-def robust_distances(statistics: DataFrame, by: tuple[str, ...] = ("lang", "source"), least_rows: int = 200, core: float = 0.75, turns: int = 4) -> DataFrame:
+def robust_distances(statistics: DataFrame, by: tuple[str, ...] = ("lang", "source"), steady: int = 50, core: float = 0.75, turns: int = 4) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance of a row from its group.
 
-    Centre and covariance are minimum-covariance-determinant estimates: from
-    medians and median deviations as a start, each turn re-estimates both on the
-    ``core`` share of the group that lies nearest.  Groups under ``least_rows`` rows
-    are judged with others of the same first ``by`` column, or with all.  Nulls in
-    ``by`` form groups.
+    A few rows say little about their group, so the distance is shrunk towards that from
+    all rows with the same first ``by`` column, and this one towards that from all rows: with
+    n rows in a group, its own distance weighs n / (n + ``steady``).  Nulls in ``by`` form groups.
     """
-    n, names = len(FEATURES), [f"x{i}" for i in range(len(FEATURES))]
+    names = [f"x{i}" for i in range(len(FEATURES))]
     key = lambda cols: F.to_json(F.struct(*[F.col(c).alias(c) for c in cols]), {"ignoreNullFields": "false"})
     rows = statistics.select("*", *[x.alias(c) for x, c in zip(_features(), names)])
-    rows = rows.withColumn("narrow", key(by)).withColumn("wide", key(by[:1]))
-    narrow = rows.groupBy("wide", "narrow").count()
-    wide = narrow.groupBy("wide").agg(F.sum("count").alias("count"))
-    large = narrow.where(F.col("count") >= least_rows).select("narrow", F.col("narrow").alias("own"))
-    larger = wide.where(F.col("count") >= least_rows).select("wide", F.col("wide").alias("shared"))
-    rows = saved(
-        rows.join(large, "narrow", "left").join(larger, "wide", "left").withColumn("cell", F.coalesce("own", "shared", F.lit(""))).drop("own", "shared", "narrow", "wide"),
-        "features",
-    )
+    levels = {"all": F.lit(""), "wide": key(by[:1]), "narrow": key(by)}
+    rows = saved(rows.withColumns(levels).withColumn("distance", F.lit(0.0)), "features")
+    for level in levels:
+        sizes = rows.groupBy(F.col(level).alias("cell")).agg((F.count(F.lit(1)) / (F.count(F.lit(1)) + steady)).alias("weight"))
+        own = F.lit(1.0) if level == "all" else F.col("weight")
+        judged = _group_distances(rows.withColumnRenamed("distance", "outer").withColumn("cell", F.col(level)), core, turns)
+        judged = judged.join(small_side(sizes, "sizes"), "cell").withColumn("distance", own * F.col("distance") + (1 - own) * F.col("outer"))
+        rows = saved(judged.select(*rows.columns), "distances")
+    return rows.select(*statistics.columns, "distance")
+
 
+def _group_distances(rows: DataFrame, core: float, turns: int) -> DataFrame:
+    """Adds ``distance``, that of a row from the rows with the same ``cell``.
+
+    Centre and covariance are minimum-covariance-determinant estimates: from
+    medians and median deviations as a start, each turn re-estimates both on the
+    ``core`` share of the group that lies nearest.
+    """
+    n, names = len(FEATURES), [f"x{i}" for i in range(len(FEATURES))]
     middle = small_side(rows.groupBy("cell").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"m_{x}") for x in names]), "middle")
     apart = rows.join(middle, "cell").groupBy("cell").agg(*[F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{x}")), 0.5, 1000).alias(f"d_{x}") for x in names])
     start = [F.lit(0.0) if i != j else F.pow(1.4826 * F.col(f"d_x{i}"), F.lit(2.0)) for i in range(n) for j in range(i + 1)]
@@ -103,8 +110,7 @@ def robust_distances(statistics: DataFrame, by: tuple[str, ...] = ("lang", "sour
         )
     # The core scatters less than its group: widen until the median is that of a normal sample.
     scale = small_side(judged.groupBy("cell").agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / 4.35, F.lit(1.0)).alias("scale")), "scale")
-    out = judged.join(scale, "cell").withColumn("distance", F.col("distance") / F.col("scale"))
-    return out.select(*statistics.columns, "distance")
+    return judged.join(scale, "cell").withColumn("distance", F.col("distance") / F.col("scale"))
 
 
 def _pairs(n: int) -> list[tuple[int, int]]:

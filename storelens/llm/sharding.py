@@ -14,26 +14,43 @@ GROUP_BITS = 16
 PART_ROWS = 50_000
 
 
-def cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """Where to cut ordered groups into ``shards`` runs whose largest total is least.
-
-    Binary search finds the smallest capacity that a greedy filling accepts.
-    Within it, each cut lies as near as it may to an even share.  Returns
-    ``shards + 1`` bounds; runs may be empty.
-    """
+def capacity(sizes: np.ndarray, shards: int) -> int:
+    """The least that the largest of ``shards`` runs of ordered groups can hold, by binary search."""
     total = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-    n = len(sizes)
 
-    def filled(capacity: int) -> list[int]:
-        at = [0]
+    def fits(most: int) -> bool:
+        at = 0
         for _ in range(shards):
-            at.append(int(np.searchsorted(total, total[at[-1]] + capacity, "right")) - 1)
-        return at
+            at = int(np.searchsorted(total, total[at] + most, "right")) - 1
+        return at == len(sizes)
 
     low, high = max(int(sizes.max(initial=0)), -(-int(total[-1]) // shards)), int(total[-1])
     while low < high:
         middle = (low + high) // 2
-        low, high = (low, middle) if filled(middle)[-1] == n else (middle + 1, high)
+        low, high = (low, middle) if fits(middle) else (middle + 1, high)
+    return low
+
+
+def cuts(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """Where to cut ordered groups into ``shards`` runs whose largest total is least.
+
+    A group beyond an even share gets a run of its own if the largest total allows
+    it, and the other runs share what lies on its two sides.  Else each cut lies as
+    near as it may to an even share.  Returns ``shards + 1`` bounds; runs may be empty.
+    """
+    total = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    n, low = len(sizes), capacity(sizes, shards)
+    if shards > 1 and n > 1 and sizes.max() * shards > total[-1]:
+        at = int(sizes.argmax())
+        sides = sizes[:at], sizes[at + 1 :]
+        # A side without groups takes no run, any other at least one.
+        ways = [k for k in range(shards) if (k > 0) == (at > 0) and (k < shards - 1) == (at < n - 1)]
+        largest = {k: max(capacity(s, m) if m else 0 for s, m in zip(sides, (k, shards - 1 - k))) for k in ways}
+        k = min(largest, key=largest.get, default=None)
+        if k is not None and largest[k] <= low:
+            before = cuts(sides[0], k) if k else np.array([0])
+            behind = cuts(sides[1], shards - 1 - k) if k < shards - 1 else np.array([0])
+            return np.concatenate((before, behind + at + 1))
     first = [n]  # the earliest place of each cut that leaves the rest feasible
     for _ in range(shards):
         first.append(int(np.searchsorted(total, total[first[-1]] - low, "left")))

@@ -202,3 +202,26 @@ def test_encoder_drops_extra_spaces_like_the_library():
     encoder = Encoder(proto.SerializeToString())
     texts = ["a  b", "  a b ", "a", " ", "", "x   y  z"]
     assert [ids for ids, _ in encoder.encode(texts)] == library.encode(texts)
+
+
+def test_no_shard_stays_empty_beside_a_large_group():
+    rng = np.random.default_rng(3)
+    for share in (0.05, 0.3, 0.5):
+        for at in (0, 300, 999):
+            sizes = rng.integers(1, 50, 1000)
+            sizes[at] = int(sizes.sum() * share / (1 - share))
+            bounds = cuts(sizes, 24)
+            totals = np.add.reduceat(sizes, bounds[:-1])
+            assert len(bounds) == 25 and (np.diff(bounds) > 0).all()
+            others = np.sort(totals)[:-1]
+            assert others.max() - others.min() < 0.35 * others.mean()
+
+
+def test_a_small_source_is_judged_with_its_language(spark):
+    """Made-up texts: one of ten rows of a source stands out, however few they are."""
+    plain = [(n, " ".join(["plain", "words", "of", "usual", "length"][(n + k) % 5] + str(k) for k in range(40 + n % 7)), "en", "web") for n in range(400)]
+    few = [(1000 + n, plain[n][1], "en", "small") for n in range(9)] + [(2000, "# | & < > " * 3 + " ".join(f"{k}$%" for k in range(30)), "en", "small")]
+    alone = [(3000, few[-1][1], "en", "single"), (3001, plain[5][1], "en", None)]
+    rows = spark.createDataFrame(plain + few + alone, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in judge_quality(rows).collect()}
+    assert {k for k, v in kept.items() if not v} == {2000, 3000} and len(kept) == len(plain) + 12
