@@ -1,9 +1,14 @@
-"""Session paths of a stream of page events, with state per user and day."""
+"""Session paths of a stream of page events, with state per day and part of its users.
+
+Handing a group to Python costs far more than an event does, so the users of a
+part share their group and state."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
+from itertools import groupby
+from operator import itemgetter
 from zoneinfo import ZoneInfo
 
 import pandas as pd
@@ -14,43 +19,49 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from storelens import BUSINESS_TZ
 from storelens.operators.sessions import walk
 
-#: Events that the watermark hasn't passed, the last event's time and the last pages of its session.
-STATE = "times array<long>, ids array<string>, pages array<string>, last long, path array<string>"
+#: Parts that the users of a day are divided into.
+PARTS = 64
+#: Events that the watermark hasn't passed, then each user's last event time and the last pages of their session.
+STATE = """owners array<string>, times array<long>, ids array<string>, pages array<string>,
+    users array<string>, last array<long>, paths array<array<string>>"""
 
 
 def session_paths_as_they_close(
     events: DataFrame, lateness_seconds: float, gap_seconds: int = 7200, max_pages: int = 15, separator: str = " -> ", tz: str = BUSINESS_TZ
 ) -> DataFrame:
-    """(user_id, ds, log_id, path_sequence) of page events, in their order of time.
+    """(user_id, ds, log_id, path_sequence) of page events, each user's in their order of time.
 
     An event waits until the watermark passes it, so that earlier ones can still
-    come.  A user-day's state is removed once its day is over for the watermark."""
+    come.  A day's state is removed once the day is over for the watermark."""
     gap = gap_seconds * 1_000_000
 
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, ids, pages, last, path = state.get if state.exists else ([], [], [], None, [])
-        waiting = list(zip(times, ids, pages))
+        ds = key[0]
+        *columns, users, last, paths = state.get if state.exists else [[]] * 7
+        events, walked = list(zip(*columns)), dict(zip(users, zip(last, paths)))
         for frame in frames:
-            waiting += zip(frame["time"].tolist(), frame["log_id"].tolist(), frame["log_type"].tolist())
-        # The order of the batch job: time, then id, a missing one first.
-        waiting.sort(key=lambda e: (e[0], e[1] is not None, e[1] or ""))
+            events += zip(*[frame[c].tolist() for c in ("user_id", "time", "log_id", "log_type")])
         watermark = state.getCurrentWatermarkMs()
-        n = sum(e[0] <= watermark * 1000 for e in waiting)
-        ready, waiting = waiting[:n], waiting[n:]
-        before = None if last is None else [last, list(path)]
-        (last, path), found = walk(before, [e[0] for e in ready], [e[2] for e in ready], gap, max_pages)
-        over = int(datetime.combine(key[1] + timedelta(days=1), time(), ZoneInfo(tz)).timestamp() * 1000)
+        waiting = [e for e in events if e[1] > watermark * 1000]
+        # The order of the batch job: time, then id, a missing one first.
+        ready = sorted((e for e in events if e[1] <= watermark * 1000), key=lambda e: (e[0], e[1], e[2] is not None, e[2] or ""))
+        rows = []
+        for user, own in groupby(ready, itemgetter(0)):
+            _, times, ids, pages = zip(*own)
+            walked[user], found = walk(walked.get(user), times, pages, gap, max_pages)
+            rows += [(user, ds, id, separator.join(path)) for id, path in zip(ids, found) if len(path) > 1]
+        over = int(datetime.combine(ds + timedelta(days=1), time(), ZoneInfo(tz)).timestamp() * 1000)
         if waiting or watermark < over:
-            times, ids, pages = [list(column) for column in zip(*waiting)] or [[], [], []]
-            state.update((times, ids, pages, last, path))
-            state.setTimeoutTimestamp(waiting[0][0] // 1000 + 1 if waiting else over)
+            columns = [list(c) for c in zip(*waiting)] or [[]] * 4
+            state.update((*columns, list(walked), [w[0] for w in walked.values()], [list(w[1]) for w in walked.values()]))
+            state.setTimeoutTimestamp(min(e[1] for e in waiting) // 1000 + 1 if waiting else over)
         elif state.exists:
             state.remove()
-        rows = [(*key, e[1], separator.join(p)) for e, p in zip(ready, found) if len(p) > 1]
         yield pd.DataFrame(rows, columns=["user_id", "ds", "log_id", "path_sequence"])
 
     timed = events.withWatermark("event_time", f"{int(lateness_seconds * 1000)} milliseconds")
-    timed = timed.select("user_id", "ds", "log_id", "log_type", "event_time", F.unix_micros("event_time").alias("time"))
-    return timed.groupBy("user_id", "ds").applyInPandasWithState(
+    part = F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).alias("part")
+    timed = timed.select("ds", part, "user_id", "log_id", "log_type", "event_time", F.unix_micros("event_time").alias("time"))
+    return timed.groupBy("ds", "part").applyInPandasWithState(
         run, "user_id string, ds date, log_id string, path_sequence string", STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

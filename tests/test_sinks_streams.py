@@ -238,6 +238,19 @@ def test_session_path_stream_equals_batch_and_forgets_closed_days(spark, odd, tm
     assert stored[1] > 10 and stored[2] == 1
 
 
+def test_session_path_state_is_shared_by_users_of_a_day(spark, tmp_path):
+    start = int(dt.datetime(2026, 3, 2, 4, tzinfo=dt.timezone.utc).timestamp())
+    rows = [(f"l{n}-{k}", f"u{n}", str(start + 60 * k), page) for n in range(300) for k, page in enumerate(["home", "search"])]
+    logs = spark.createDataFrame(rows, "log_id string, user_id string, ts string, log_type string")
+    logs.write.parquet(str(tmp_path / "logs"))
+    stream = spark.readStream.schema(logs.schema).parquet(str(tmp_path / "logs"))
+    query = streams.start_session_paths(stream, str(tmp_path / "job"), lateness_seconds=0)
+    query.awaitTermination()
+    found = streams.emitted_paths(spark, str(tmp_path / "job")).select("user_id", "path_sequence").collect()
+    assert sorted(map(tuple, found)) == sorted((f"u{n}", "home -> search") for n in range(300))
+    assert 1 < _stored_rows(query) <= 64
+
+
 def test_flattened_changes_have_one_op_and_are_published(spark, tmp_path):
     after = ['{"op": "mine", "n": 1.5, "s": "a\\"b"}', '{"id": 1}', "{}", None, "[1]"]
     schema = "seq long, op string, source struct<db: string, schema: string, table: string>, before string, after string, ts_ms long"
