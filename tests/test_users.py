@@ -94,3 +94,27 @@ def test_association_states_match_a_walk_over_the_pairs(spark, sf001):
                 assert (row.login_time, row.device_count, row.product_ids, row.total_spend, row.sensitive_level) == want
                 n += 1
     assert n == len(got) > 0
+
+
+def test_busy_users_pairs_are_reduced_to_first_activities(spark):
+    import json
+
+    from storelens.operators.ordered import throttle
+    from storelens.plans import comments, users
+    from storelens.sources.changes import accepted_comments
+
+    # Comments and logs of one account, made up for the test: all of an hour's lie within three minutes.
+    logs = [(f"l{n % 290}" if n % 7 else None, "u", str(1772300000 + 3600 * (n // 100) + n % 100), (None, None, f"b{n % 9}", "d"), f"p{n % 31}") for n in range(300)]
+    logs = spark.createDataFrame(logs, "log_id string, user_id string, ts string, device struct<plat: string, platv: string, brand: string, device: string>, product_id string")
+    after = [json.dumps({"id": n, "order_id": f"o{n % 170}", "user_id": "u", "user_comment": "fine", "total_amount": n, "ds": "2026-03-01", "ts": 1772300000 + 3600 * (n // 100) + n % 90})
+             for n in range(300)]
+    changes = spark.createDataFrame([(n, "c", ("d", "s", "user_comment"), a) for n, a in enumerate(after)],
+                                    "seq long, op string, source struct<db: string, schema: string, table: string>, after string")
+    lexicon = spark.createDataFrame([("awful", "P0")], "word string, level string")
+    assert users.join_logs_comments(logs, changes, lexicon).count() == 3 * 100 * 100
+    first = users.first_activities(logs, accepted_comments(changes), comments.comment_moderation(changes, lexicon))
+    assert [rows.count() for rows in first] == [300, 300]
+    want = throttle(users.activity_snapshots(logs, changes, lexicon), "user_id", "log_time", ["log_id", "seq"], 600)
+    got = users.activity_association(logs, changes, lexicon)
+    assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.count() == 3
