@@ -228,6 +228,9 @@ def top_path_changes(spark, work_dir: str) -> DataFrame | None:
 
 # ----------------------------------------------------------------- profiles
 
+PROFILE_COLUMNS = ["log_id", "user_id", "ts", "log_type", "opa", "product_id", "order_id", "keywords"]
+
+
 def start_profiles(
     logs: DataFrame, work_dir: str, every: int = 5, tz: str = BUSINESS_TZ, trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -238,9 +241,10 @@ def start_profiles(
     a batch are folded anew from all their events, and rows that change are
     replaced by their key."""
     spark = logs.sparkSession
-    updates = KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"], buckets=USER_BUCKETS)
+    # A user's updates are all replaced together, as later events only add to them.
+    updates = KeyedTable(spark, f"{work_dir}/updates", ["user_id"], buckets=USER_BUCKETS)
     profiles = KeyedTable(spark, f"{work_dir}/profiles", ["user_id"], buckets=USER_BUCKETS)
-    events = UserHistory(spark, f"{work_dir}/events", logs.schema)
+    events = UserHistory(spark, f"{work_dir}/events", logs.select(*PROFILE_COLUMNS).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events.add(batch.where(clickstream.not_blank("user_id")), batch_id)
@@ -253,7 +257,7 @@ def start_profiles(
 
 
 def profile_update_rows(spark, work_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{work_dir}/updates", ["user_id", "event_number"], buckets=USER_BUCKETS).read()
+    return KeyedTable(spark, f"{work_dir}/updates", ["user_id"], buckets=USER_BUCKETS).read()
 
 
 def profiles_table(spark, work_dir: str) -> DataFrame | None:
