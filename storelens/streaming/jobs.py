@@ -173,8 +173,9 @@ def start_session_paths(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work_dir}/paths", batch_id)
         emitted = spark.read.schema(batch.schema).parquet(f"{work_dir}/paths/batch_id={batch_id}")
-        counts.upsert(clickstream.counts_of_paths(emitted), batch_id)
-        if counts.versions():
+        # Without new paths, the counts and the ranking stay as they are.
+        if not emitted.isEmpty():
+            counts.upsert(clickstream.counts_of_paths(emitted), batch_id)
             _log_top_change(spark, counts, work_dir, batch_id)
 
     events = clickstream.business_page_events(logs, tz).where("for_paths")

@@ -7,23 +7,57 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
-from itertools import groupby
-from operator import itemgetter
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storelens import BUSINESS_TZ
-from storelens.operators.sessions import walk
 
 #: Parts that the users of a day are divided into.
 PARTS = 64
-#: Events that the watermark hasn't passed, then each user's last event time and the last pages of their session.
-STATE = """owners array<string>, times array<long>, ids array<string>, pages array<string>,
-    users array<string>, last array<long>, paths array<array<string>>"""
+#: Events that the watermark hasn't passed, and the last pages of each user's session: those have
+#: the session's last time and, as their step, their place in the path; events have a later step.
+EVENTS = pa.schema({"user_id": pa.string(), "step": pa.int32(), "time": pa.int64(), "log_id": pa.string(), "log_type": pa.string()})
+
+
+def _packed(events: pa.Table) -> bytes:
+    """A table as one value of the state: far cheaper to hand over than a list for each column."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, events.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(events)
+    return out.getvalue().to_pybytes()
+
+
+def _walk(events: pa.Table, gap: int, max_pages: int, separator: str) -> tuple[pd.DataFrame, pa.Table]:
+    """The paths at each event, and the last pages of each user's session; as ``operators.sessions.walk``, for many users at once."""
+    # The order of the batch job: time, then id, a missing one first.
+    order = [(c, "ascending") for c in ("user_id", "step", "time", "log_id", "log_type")]
+    events = events.take(pc.sort_indices(events, sort_keys=order, null_placement="at_start")).combine_chunks()
+    user, page = (events[c].chunk(0).dictionary_encode().indices.to_numpy() for c in ("user_id", "log_type"))
+    times = events["time"].to_numpy()
+    starts, changes = np.ones(len(times), bool), np.ones(len(times), bool)
+    starts[1:] = (user[1:] != user[:-1]) | (np.diff(times) > gap)
+    changes[1:] = starts[1:] | (page[1:] != page[:-1])
+    # Each event's path goes from page ``first`` to page ``last`` of those that differ from the one before.
+    last = np.cumsum(changes) - 1
+    first = np.maximum(np.maximum.accumulate(np.where(starts, last, 0)), last - max_pages + 1)
+    pages = events["log_type"].filter(pa.array(changes))
+    names = pages.to_pylist()
+    paths = pa.array([separator.join(names[a : b + 1]) for b, a in enumerate(first[changes].tolist())], pa.string())
+    shown = np.flatnonzero((events["step"].to_numpy() == max_pages) & (last > first))
+    found = pd.DataFrame({c: events[c].take(shown).to_pandas() for c in ("user_id", "log_id")} | {"path_sequence": paths.take(last[shown]).to_pandas()})
+    ends = np.flatnonzero(np.append(user[1:] != user[:-1], True))
+    lengths = (last - first + 1)[ends]
+    steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    of = np.repeat(ends, lengths)
+    left = [events["user_id"].take(of), pa.array(steps, pa.int32()), times[of], pa.nulls(len(of), pa.string()), pages.take(first[of] + steps)]
+    return found, pa.table(left, schema=EVENTS)
 
 
 def session_paths_as_they_close(
@@ -37,31 +71,25 @@ def session_paths_as_they_close(
 
     def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         ds = key[0]
-        *columns, users, last, paths = state.get if state.exists else [[]] * 7
-        events, walked = list(zip(*columns)), dict(zip(users, zip(last, paths)))
-        for frame in frames:
-            events += zip(*[frame[c].tolist() for c in ("user_id", "time", "log_id", "log_type")])
+        known = [pa.ipc.open_stream(state.get[0]).read_all()] if state.exists else []
+        new = [pa.Table.from_pandas(frame.assign(step=max_pages), EVENTS, preserve_index=False) for frame in frames]
+        events = pa.concat_tables([*known, *new]) if known or new else EVENTS.empty_table()
         watermark = state.getCurrentWatermarkMs()
-        waiting = [e for e in events if e[1] > watermark * 1000]
-        # The order of the batch job: time, then id, a missing one first.
-        ready = sorted((e for e in events if e[1] <= watermark * 1000), key=lambda e: (e[0], e[1], e[2] is not None, e[2] or ""))
-        rows = []
-        for user, own in groupby(ready, itemgetter(0)):
-            _, times, ids, pages = zip(*own)
-            walked[user], found = walk(walked.get(user), times, pages, gap, max_pages)
-            rows += [(user, ds, id, separator.join(path)) for id, path in zip(ids, found) if len(path) > 1]
+        passed = pc.less_equal(events["time"], watermark * 1000)
+        ready, waiting = events.filter(passed), events.filter(pc.invert(passed))
+        if pc.any(pc.equal(ready["step"], max_pages)).as_py():
+            found, ready = _walk(ready, gap, max_pages, separator)
+            yield found.assign(ds=ds)[["user_id", "ds", "log_id", "path_sequence"]]
         over = int(datetime.combine(ds + timedelta(days=1), time(), ZoneInfo(tz)).timestamp() * 1000)
-        if waiting or watermark < over:
-            columns = [list(c) for c in zip(*waiting)] or [[]] * 4
-            state.update((*columns, list(walked), [w[0] for w in walked.values()], [list(w[1]) for w in walked.values()]))
-            state.setTimeoutTimestamp(min(e[1] for e in waiting) // 1000 + 1 if waiting else over)
+        if len(waiting) or watermark < over:
+            state.update((_packed(pa.concat_tables([ready, waiting])),))
+            state.setTimeoutTimestamp(pc.min(waiting["time"]).as_py() // 1000 + 1 if len(waiting) else over)
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(rows, columns=["user_id", "ds", "log_id", "path_sequence"])
 
     timed = events.withWatermark("event_time", f"{int(lateness_seconds * 1000)} milliseconds")
     part = F.pmod(F.xxhash64("user_id"), F.lit(PARTS)).alias("part")
     timed = timed.select("ds", part, "user_id", "log_id", "log_type", "event_time", F.unix_micros("event_time").alias("time"))
     return timed.groupBy("ds", "part").applyInPandasWithState(
-        run, "user_id string, ds date, log_id string, path_sequence string", STATE, "append", GroupStateTimeout.EventTimeTimeout
+        run, "user_id string, ds date, log_id string, path_sequence string", "events binary", "append", GroupStateTimeout.EventTimeTimeout
     )

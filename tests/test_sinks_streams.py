@@ -251,6 +251,37 @@ def test_session_path_state_is_shared_by_users_of_a_day(spark, tmp_path):
     assert 1 < _stored_rows(query) <= 64
 
 
+def test_users_of_a_part_walk_as_each_does_alone():
+    import random
+
+    import pyarrow as pa
+
+    from storelens.operators.sessions import walk
+    from storelens.streaming.paths import EVENTS, _walk
+
+    draw, known, alone = random.Random(5), EVENTS.empty_table(), {}
+    for day in range(3):
+        rows = [(f"u{draw.randrange(9)}", 4, 1000 * day + draw.randrange(900), draw.choice([None, "a", "b"]), draw.choice("xyz")) for _ in range(200)]
+        found, known = _walk(pa.concat_tables([known, pa.table(list(zip(*rows)), schema=EVENTS)]), 30, 4, ">")
+        want = []
+        for user in sorted({r[0] for r in rows}):
+            own = sorted((r[2:] for r in rows if r[0] == user), key=lambda r: (r[0], r[1] or "", r[2]))
+            alone[user], paths = walk(alone.get(user), [r[0] for r in own], [r[2] for r in own], 30, 4)
+            want += [(user, r[1], ">".join(path)) for r, path in zip(own, paths) if len(path) > 1]
+        assert list(found.itertuples(index=False, name=None)) == want != []
+
+
+def test_counts_are_written_only_for_new_paths(spark, odd, tmp_path):
+    from storelens.sources.tables import read_table
+
+    logs = read_table(spark, odd, "click_logs")
+    logs.write.parquet(str(tmp_path / "logs"))
+    stream = spark.readStream.schema(logs.schema).parquet(str(tmp_path / "logs"))
+    streams.start_session_paths(stream, str(tmp_path / "job"), lateness_seconds=900 * 86400).awaitTermination()
+    assert streams.emitted_paths(spark, str(tmp_path / "job")).count() == 0
+    assert not (tmp_path / "job" / "path_counts").exists()
+
+
 def test_flattened_changes_have_one_op_and_are_published(spark, tmp_path):
     after = ['{"op": "mine", "n": 1.5, "s": "a\\"b"}', '{"id": 1}', "{}", None, "[1]"]
     schema = "seq long, op string, source struct<db: string, schema: string, table: string>, before string, after string, ts_ms long"
