@@ -118,3 +118,15 @@ def test_busy_users_pairs_are_reduced_to_first_activities(spark):
     got = users.activity_association(logs, changes, lexicon)
     assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert got.count() == 3
+
+
+def test_first_activities_join_the_logs_once(spark, odd, monkeypatch):
+    from storelens.plans import comments, users
+    from storelens.sources.changes import accepted_comments
+    from storelens.sources.tables import read_table
+
+    joins, join = [], users.interval_join
+    monkeypatch.setattr(users, "interval_join", lambda *args: joins.append(args) or join(*args))
+    logs, changes, lexicon = (read_table(spark, odd, t) for t in ("click_logs", "change_feed", "lexicon"))
+    users.first_activities(logs, accepted_comments(changes), comments.comment_moderation(changes, lexicon))
+    assert len(joins) == 1
